@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import shared_dir
+
 DEFAULT_BLOCK = 1 << 14
 
 
@@ -43,3 +45,29 @@ def running_count(
         .withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))
         .drop(blk, flagged, "_local", "_offset")
     )
+
+
+def global_positions(df: DataFrame, order: str, positions: list[int]) -> list:
+    """The rows at the given 0-based positions of ``df`` sorted by ``order`` (unique values).
+
+    The data is range-partitioned by ``order``; each partition numbers its own rows,
+    and the offsets come from per-partition counts, one row per partition.  Only
+    the requested rows reach the driver.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    # A reliable checkpoint pins the partition of every row, so the counts and the
+    # numbering below agree even if executors are lost and tasks rerun.
+    ranged = df.repartitionByRange(order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    counts = sorted((r["_pid"], r["_c"]) for r in ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c")).collect())
+    offsets, total = [], 0
+    for pid, c in counts:
+        offsets.append((pid, total))
+        total += c
+    off = spark.createDataFrame(offsets or [(0, 0)], "_pid int, _off long")
+    local = Window.partitionBy("_pid").orderBy(order)
+    indexed = ranged.withColumn("_local", F.row_number().over(local) - 1).join(F.broadcast(off), "_pid")
+    wanted = sorted(set(positions))
+    picked = indexed.withColumn("_pos", F.col("_off") + F.col("_local")).filter(F.col("_pos").isin(wanted)).collect()
+    by_pos = {r["_pos"]: r for r in picked}
+    return [by_pos[p] for p in positions]

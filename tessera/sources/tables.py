@@ -63,6 +63,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def table_pattern(root: str, name: str) -> str:
+    """A path pattern matching exactly the file of table ``name``.
+
+    The file stream source lists a folder or a pattern, not a single file; a
+    one-character class turns the table's path into a pattern that matches only it.
+    """
+    return f"{root.rstrip('/')}/{name}.[p]arquet"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` under ``root`` with its declared schema."""
     reader = spark.read

@@ -80,31 +80,44 @@ def project(centered: DataFrame, bases: DataFrame) -> DataFrame:
     )
 
 
-def _minus_scaled(coef: Column):
-    return lambda a, b: a - coef * b
-
-
 def reconstruction(projected: DataFrame) -> DataFrame:
-    """sse1..sse3: squared residuals after removing the first 1, 2 and 3 components."""
-    out = projected
-    residual = F.col("centered")
+    """sse1..sse3: squared residuals after removing the first 1, 2 and 3 components.
+
+    The basis is orthonormal and coeff_k = y . v_k for the centred series y, so the
+    residual of the rank-r rebuild has squared length |y|^2 - sum_{k<=r} coeff_k^2.
+    That needs one pass over the days instead of one per rank, and keeps the
+    coefficients out of per-day lambdas.  Rounding can only push a zero residual a
+    hair below zero, which is clamped.  A missing day makes all three null.
+    """
+    sq = F.aggregate(F.col("centered"), F.lit(0.0), lambda acc, x: acc + x * x)
+    out = projected.withColumn("_sq", sq)
+    explained = F.lit(0.0)
     for r in range(1, PROJECTED + 1):
-        residual = F.zip_with(residual, F.col("basis")[r - 1], _minus_scaled(F.col("coeff")[r - 1]))
-        out = out.withColumn(f"sse{r}", F.aggregate(residual, F.lit(0.0), lambda acc, x: acc + x * x))
-    return out
+        c = F.col("coeff")[r - 1]
+        explained = explained + c * c
+        rest = F.col("_sq") - explained
+        out = out.withColumn(f"sse{r}", F.when(rest.isNotNull(), F.greatest(rest, F.lit(0.0))))
+    return out.drop("_sq")
 
 
 def extremes(errors: DataFrame, k: int = EXTREMES) -> DataFrame:
+    """The ``k`` smallest and ``k`` largest non-null sse3 per measurement, ties to the
+    smaller (station, year).  Both rankings run over one pass of the errors."""
     scored = errors.filter(F.col("sse3").isNotNull())
-    parts = []
-    for kind, order in (("low", F.col("sse3").asc()), ("high", F.col("sse3").desc())):
-        w = Window.partitionBy("measurement").orderBy(order, F.col("station").asc(), F.col("year").asc())
-        parts.append(
-            scored.withColumn("rnk", F.row_number().over(w))
-            .filter(F.col("rnk") <= k)
-            .select("measurement", F.lit(kind).alias("kind"), F.col("rnk").cast("int").alias("rnk"), "station", "year", "sse3")
-        )
-    return parts[0].unionByName(parts[1])
+    by = Window.partitionBy("measurement")
+    low = by.orderBy(F.col("sse3").asc(), F.col("station").asc(), F.col("year").asc())
+    high = by.orderBy(F.col("sse3").desc(), F.col("station").asc(), F.col("year").asc())
+    ranked = scored.withColumn("low", F.row_number().over(low)).withColumn("high", F.row_number().over(high))
+    kinds = F.array(
+        F.struct(F.lit("low").alias("kind"), F.col("low").alias("rnk")),
+        F.struct(F.lit("high").alias("kind"), F.col("high").alias("rnk")),
+    )
+    return (
+        ranked.filter((F.col("low") <= k) | (F.col("high") <= k))
+        .select("measurement", "station", "year", "sse3", F.explode(kinds).alias("x"))
+        .filter(F.col("x.rnk") <= k)
+        .select("measurement", F.col("x.kind").alias("kind"), F.col("x.rnk").cast("int").alias("rnk"), "station", "year", "sse3")
+    )
 
 
 def station_coefficients(projected: DataFrame, stations: DataFrame, measurements=STATION_MEASUREMENTS) -> DataFrame:

@@ -96,3 +96,57 @@ def approx_top_phrases(spark: SparkSession, data_dir: str, k: int = TOP_K, items
     return sketch.select("n", F.inline("top")).select(
         "n", F.col("item").alias("ngram"), F.col("count").cast("long").alias("est_cnt")
     )
+
+
+# Reference SQL (DuckDB) over the book_lines table ------------------------------------
+
+_PARAGRAPHS_CTE = """
+lines AS (
+  SELECT book_id, line_no, text,
+         SUM(CASE WHEN text = '' THEN 1 ELSE 0 END)
+           OVER (PARTITION BY book_id ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS para_key
+  FROM book_lines
+),
+runs AS (
+  SELECT book_id, para_key, string_agg(text, chr(13) || chr(10) ORDER BY line_no) AS text
+  FROM lines WHERE text <> '' GROUP BY book_id, para_key
+),
+paragraphs AS (
+  SELECT book_id, CAST(ROW_NUMBER() OVER (PARTITION BY book_id ORDER BY para_key) - 1 AS INTEGER) AS para_no, text
+  FROM runs
+)"""
+
+_SENTENCES_CTE = _PARAGRAPHS_CTE + """,
+pieces AS (
+  SELECT book_id, para_no, list_filter(string_split(text, '. '), lambda x: x <> '') AS ps FROM paragraphs
+),
+numbered AS (
+  SELECT book_id, para_no, ps, unnest(range(1, len(ps) + 1)) AS i FROM pieces
+),
+sentences AS (
+  SELECT book_id, para_no, CAST(i - 1 AS INTEGER) AS sent_no, regexp_extract_all(lower(ps[i]), '[a-z0-9]+') AS words
+  FROM numbered
+)"""
+
+_NGRAMS_CTE = _SENTENCES_CTE + """,
+orders AS (
+  SELECT words, unnest(range(1, 6)) AS n FROM sentences
+),
+starts AS (
+  SELECT words, n, unnest(range(1, len(words) - n + 2)) AS i FROM orders WHERE len(words) >= n
+),
+ngram_counts AS (
+  SELECT CAST(n AS INTEGER) AS n, array_to_string(list_slice(words, i, i + n - 1), ' ') AS ngram, COUNT(*) AS cnt
+  FROM starts GROUP BY ALL
+)"""
+
+BOOK_PARAGRAPHS_SQL = "WITH " + _PARAGRAPHS_CTE + "\nSELECT book_id, para_no, text FROM paragraphs"
+BOOK_SENTENCES_SQL = "WITH " + _SENTENCES_CTE + "\nSELECT book_id, para_no, sent_no, words FROM sentences"
+NGRAM_COUNTS_SQL = "WITH " + _NGRAMS_CTE + "\nSELECT n, ngram, cnt FROM ngram_counts"
+TOP_PHRASES_SQL = "WITH " + _NGRAMS_CTE + """
+SELECT n, rnk, ngram, cnt FROM (
+  SELECT n, CAST(ROW_NUMBER() OVER (PARTITION BY n ORDER BY cnt DESC, ngram) AS INTEGER) AS rnk, ngram, cnt FROM ngram_counts
+) WHERE rnk <= 5"""
+DISTINCT_NGRAMS_PER_ORDER_SQL = "WITH " + _NGRAMS_CTE + """
+SELECT CAST(o.n AS INTEGER) AS n, COALESCE(COUNT(c.ngram), 0) AS distinct_ngrams, CAST(COALESCE(SUM(c.cnt), 0) AS BIGINT) AS total_ngrams
+FROM range(1, 6) o(n) LEFT JOIN ngram_counts c ON c.n = o.n GROUP BY o.n"""

@@ -93,3 +93,47 @@ def post_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posts_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts_per_group_of(parse_posts(spark, data_dir), read_table(spark, data_dir, "user_groups"))
+
+
+# Reference SQL (DuckDB) over the post tables -------------------------------------------
+
+POSTS_CTE = """
+parsed AS (
+  SELECT line_id, source_file, received_at, value, CASE WHEN json_valid(value) THEN value END AS js FROM post_lines
+),
+typed AS (
+  SELECT *, json_type(js) AS t, json_type(js, '$.id_str') AS t_id, json_type(js, '$.user.id_str') AS t_user,
+         json_type(js, '$.text') AS t_text
+  FROM parsed
+),
+posts AS (
+  SELECT line_id, source_file, received_at, js->>'$.id_str' AS post_id, js->>'$.user.id_str' AS user_id,
+         js->>'$.text' AS text, js->>'$.created_at' AS created_at
+  FROM typed WHERE t = 'OBJECT' AND t_id = 'VARCHAR' AND t_user = 'VARCHAR' AND t_text = 'VARCHAR'
+)"""
+
+MANIFEST_CTE = """
+manifest_paths AS (
+  SELECT DISTINCT manifest, regexp_replace(path, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g') AS path FROM post_manifests
+)"""
+
+PARSE_POSTS_SQL = "WITH " + POSTS_CTE + "\nSELECT line_id, post_id, user_id, text FROM posts"
+POST_MANIFEST_FILES_SQL = "WITH " + MANIFEST_CTE + """
+SELECT m.manifest, m.path, COALESCE(c.n, 0) AS n_lines
+FROM manifest_paths m LEFT JOIN (SELECT source_file, COUNT(*) AS n FROM post_lines GROUP BY source_file) c ON c.source_file = m.path"""
+POST_LINE_COUNTS_SQL = "WITH " + POSTS_CTE + "," + MANIFEST_CTE + """,
+per_file AS (
+  SELECT l.source_file, COUNT(*) AS lines, COUNT(p.line_id) AS posts
+  FROM post_lines l LEFT JOIN posts p ON p.line_id = l.line_id GROUP BY l.source_file
+)
+SELECT m.manifest, COUNT(*) AS files, CAST(SUM(CASE WHEN f.lines IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS missing_files,
+       CAST(COALESCE(SUM(f.lines), 0) AS BIGINT) AS lines, CAST(COALESCE(SUM(f.posts), 0) AS BIGINT) AS posts,
+       CAST(COALESCE(SUM(f.lines), 0) - COALESCE(SUM(f.posts), 0) AS BIGINT) AS dropped
+FROM manifest_paths m LEFT JOIN per_file f ON f.source_file = m.path GROUP BY m.manifest"""
+DISTINCT_POST_USERS_SQL = "WITH " + POSTS_CTE + "\nSELECT COUNT(DISTINCT user_id) AS users, COUNT(*) AS posts FROM posts"
+POST_GROUPS_SQL = "WITH " + POSTS_CTE + """
+SELECT p.line_id, p.user_id, CAST(COALESCE(g.group_id, 7) AS INTEGER) AS group_id
+FROM posts p LEFT JOIN user_groups g ON g.user_id = p.user_id"""
+POSTS_PER_GROUP_SQL = "WITH " + POSTS_CTE + """
+SELECT CAST(COALESCE(g.group_id, 7) AS INTEGER) AS group_id, COUNT(*) AS posts
+FROM posts p LEFT JOIN user_groups g ON g.user_id = p.user_id GROUP BY 1"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans.vocabulary import DEFAULT_GROUP, with_groups
 from tessera.sources import posts as P
+from tessera.sources.posts import MANIFEST_CTE, POSTS_CTE
 from tessera.sources.tables import read_table
 
 USERS_RSD = 0.01
@@ -97,26 +98,6 @@ def posts_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) over the post tables -------------------------------------------
 
-POSTS_CTE = """
-parsed AS (
-  SELECT line_id, source_file, received_at, value, CASE WHEN json_valid(value) THEN value END AS js FROM post_lines
-),
-typed AS (
-  SELECT *, json_type(js) AS t, json_type(js, '$.id_str') AS t_id, json_type(js, '$.user.id_str') AS t_user,
-         json_type(js, '$.text') AS t_text
-  FROM parsed
-),
-posts AS (
-  SELECT line_id, source_file, received_at, js->>'$.id_str' AS post_id, js->>'$.user.id_str' AS user_id,
-         js->>'$.text' AS text, js->>'$.created_at' AS created_at
-  FROM typed WHERE t = 'OBJECT' AND t_id = 'VARCHAR' AND t_user = 'VARCHAR' AND t_text = 'VARCHAR'
-)"""
-
-MANIFEST_CTE = """
-manifest_paths AS (
-  SELECT DISTINCT manifest, regexp_replace(path, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g') AS path FROM post_manifests
-)"""
-
 PARSE_POSTS_SQL = "WITH " + POSTS_CTE + "\nSELECT line_id, post_id, user_id, text FROM posts"
 POST_MANIFEST_FILES_SQL = "WITH " + MANIFEST_CTE + """
 SELECT m.manifest, m.path, COALESCE(c.n, 0) AS n_lines

@@ -20,6 +20,7 @@ from tessera.functions.entities import decode_entities
 from tessera.functions.tokens import post_tokens
 from tessera.operators.topk import top_k, top_k_per_group
 from tessera.sources import posts as P
+from tessera.sources.posts import MANIFEST_CTE, POSTS_CTE
 from tessera.sources.tables import read_table
 
 # Group of users missing from the registry.
@@ -152,3 +153,98 @@ def group_vocabulary(
     """The whole job: only the manifest's files, each once, then the ranked vocabulary."""
     lines = P.manifest_lines(read_table(spark, data_dir, "post_lines"), read_table(spark, data_dir, "post_manifests"), manifest)
     return vocabulary(P.posts(lines), _groups(spark, data_dir), min_users, k)
+
+
+# Reference SQL (DuckDB) over the post tables -------------------------------------------
+
+def _sql_text(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+def _entity_map_sql() -> str:
+    import html.entities
+
+    pairs = sorted(html.entities.name2codepoint.items())
+    return "MAP {" + ", ".join(f"{_sql_text(n)}: {_sql_text(chr(cp))}" for n, cp in pairs) + "}"
+
+
+def _tokens_cte(posts_source: str) -> str:
+    from tessera.functions import entities as E
+    from tessera.functions.tokens import TOKEN_PATTERN, URL_PATTERN
+
+    code = "(CASE WHEN ltrim(d, '0') = '' THEN 0 WHEN length(ltrim(d, '0')) <= 7 THEN CAST(ltrim(d, '0') AS INTEGER) END)"
+    valid = f"({code} IS NOT NULL AND {code} <= 1114111 AND NOT ({code} BETWEEN 55296 AND 57343))"
+    decimal_char = f"(CASE WHEN {valid} THEN chr({code}) ELSE '&#' || d || ';' END)"
+    return f"""
+src AS ({posts_source}),
+dec_a AS (
+  SELECT line_id, user_id, text,
+         regexp_split_to_array(text, {_sql_text(E.DECIMAL_REF)}) AS parts,
+         regexp_extract_all(text, {_sql_text(E.DECIMAL_DIGITS)}, 1) AS digits
+  FROM src
+),
+dec_b AS (
+  SELECT line_id, user_id,
+         CASE WHEN NOT contains(text, '&#') THEN text ELSE array_to_string(list_transform(range(1, len(parts) + 1),
+           lambda i: parts[i] || COALESCE(CASE WHEN i <= len(digits) THEN list_transform([digits[i]], lambda d: {decimal_char})[1] END, '')), '')
+         END AS text
+  FROM dec_a
+),
+named_a AS (
+  SELECT line_id, user_id, text,
+         regexp_extract_all(text, {_sql_text(E.NAMED_NAME)}, 1) AS names,
+         regexp_split_to_array(text, {_sql_text(E.NAMED_REF)}) AS parts
+  FROM dec_b
+),
+decoded AS (
+  SELECT line_id, user_id,
+         CASE WHEN contains(text, '&') AND len(list_filter(names, lambda n: n <> 'amp')) > 0 THEN
+           array_to_string(list_transform(range(1, len(parts) + 1), lambda i: parts[i] || COALESCE(CASE WHEN i <= len(names) THEN
+             (CASE WHEN names[i] = 'amp' THEN {_sql_text(E.AMP_WORD)}
+                   ELSE COALESCE(map_extract_value({_entity_map_sql()}, names[i]), '&' || names[i] || ';') END) END, '')), '')
+         ELSE text END AS text
+  FROM named_a
+),
+tokenized AS (
+  SELECT line_id, user_id,
+         list_transform(regexp_extract_all(text, {_sql_text(TOKEN_PATTERN)}),
+           lambda t: CASE WHEN regexp_matches(t, {_sql_text(URL_PATTERN)}) THEN t ELSE lower(t) END) AS tokens
+  FROM decoded
+),
+exploded AS (SELECT unnest(tokens) AS token, user_id FROM tokenized),
+mentions AS (SELECT DISTINCT token, user_id FROM exploded),
+reach AS (SELECT token, COUNT(*) AS users FROM mentions GROUP BY token),
+group_reach AS (
+  SELECT CAST(COALESCE(g.group_id, 7) AS INTEGER) AS group_id, m.token, COUNT(*) AS users
+  FROM mentions m LEFT JOIN user_groups g ON g.user_id = m.user_id GROUP BY 1, 2
+),
+popularity AS (
+  SELECT group_id, token, users AS group_users, SUM(users) OVER (PARTITION BY token) AS all_users,
+         log2(users / SUM(users) OVER (PARTITION BY token)) AS popularity
+  FROM group_reach
+)"""
+
+
+def _with_tokens(posts_source: str, body: str) -> str:
+    return "WITH " + POSTS_CTE + "," + MANIFEST_CTE + "," + _tokens_cte(posts_source) + "\n" + body
+
+
+_ALL_POSTS = "SELECT line_id, user_id, text FROM posts"
+_LARGE_POSTS = "SELECT line_id, user_id, text FROM posts WHERE source_file IN (SELECT path FROM manifest_paths WHERE manifest = 'large')"
+
+DECODE_ENTITIES_SQL = _with_tokens(_ALL_POSTS, "SELECT line_id, text FROM decoded")
+TOKENIZE_POSTS_SQL = _with_tokens(_ALL_POSTS, "SELECT line_id, tokens FROM tokenized")
+POST_MENTIONS_SQL = _with_tokens(_ALL_POSTS, "SELECT token, user_id FROM mentions")
+TOKEN_REACH_SQL = _with_tokens(_ALL_POSTS, "SELECT token, users FROM reach")
+TOP_TOKENS_BY_REACH_SQL = _with_tokens(_ALL_POSTS, """SELECT * FROM (
+  SELECT CAST(ROW_NUMBER() OVER (ORDER BY users DESC, token) AS INTEGER) AS rnk, token, users FROM reach WHERE users >= 100
+) WHERE rnk <= 20""")
+SUPPORTED_TOKEN_COUNT_SQL = _with_tokens(_ALL_POSTS, "SELECT COUNT(*) AS tokens, CAST(SUM(CASE WHEN users >= 100 THEN 1 ELSE 0 END) AS BIGINT) AS supported FROM reach")
+GROUP_TOKEN_REACH_SQL = _with_tokens(_ALL_POSTS, "SELECT group_id, token, users FROM group_reach")
+GROUP_TOKEN_POPULARITY_SQL = _with_tokens(_ALL_POSTS, "SELECT group_id, token, group_users, all_users, popularity FROM popularity WHERE all_users >= 100")
+_RANKED = """SELECT * FROM (
+  SELECT group_id, CAST(ROW_NUMBER() OVER (PARTITION BY group_id ORDER BY popularity DESC, token) AS INTEGER) AS rnk, token, popularity
+  FROM popularity WHERE all_users >= 100
+) WHERE rnk <= 10"""
+GROUP_VOCABULARY_SQL = _with_tokens(_LARGE_POSTS, _RANKED)
+ALL_LINES_VOCABULARY_SQL = _with_tokens(_ALL_POSTS, _RANKED)

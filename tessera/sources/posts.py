@@ -101,3 +101,26 @@ def posts(lines: DataFrame) -> DataFrame:
             F.col("j.text").alias("text"),
         )
     )
+
+
+# Reference SQL (DuckDB): posts and manifest paths as common table expressions ---------
+
+POSTS_CTE = """
+parsed AS (
+  SELECT line_id, source_file, received_at, value, CASE WHEN json_valid(value) THEN value END AS js FROM post_lines
+),
+typed AS (
+  SELECT *, json_type(js) AS t, json_type(js, '$.id_str') AS t_id, json_type(js, '$.user.id_str') AS t_user,
+         json_type(js, '$.text') AS t_text
+  FROM parsed
+),
+posts AS (
+  SELECT line_id, source_file, received_at, js->>'$.id_str' AS post_id, js->>'$.user.id_str' AS user_id,
+         js->>'$.text' AS text, js->>'$.created_at' AS created_at
+  FROM typed WHERE t = 'OBJECT' AND t_id = 'VARCHAR' AND t_user = 'VARCHAR' AND t_text = 'VARCHAR'
+)"""
+
+MANIFEST_CTE = """
+manifest_paths AS (
+  SELECT DISTINCT manifest, regexp_replace(path, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g') AS path FROM post_manifests
+)"""

@@ -206,3 +206,48 @@ def tree_model_roundtrip(spark: SparkSession, data_dir: str, depth: int = 20) ->
     test = as_vectors(examples.filter(F.col("split") == "test"))
     both = reloaded.transform(model.transform(test).withColumnRenamed("prediction", "before").drop("rawPrediction", "probability"))
     return both.select("row_id", "before", "after")
+
+
+# Reference SQL (DuckDB) over the CSV line tables ---------------------------------------
+
+def _examples_sql(table: str, fields: int, label_at: int, labels: tuple[float, ...]) -> str:
+    from tessera.sources.labeled_csv import FIELD
+
+    label_list = ", ".join(repr(x) for x in labels)
+    keep = [i for i in range(1, fields + 1) if i != label_at + 1]
+    features = "[" + ", ".join(f"CAST(trim(f[{i}], ' \t') AS DOUBLE)" for i in keep) + "]"
+    return f"""WITH split_lines AS (
+  SELECT row_id, string_split(regexp_replace(line, '\\r$', ''), ',') AS f FROM {table}
+),
+valid AS (
+  SELECT * FROM split_lines
+  WHERE len(f) = {fields} AND list_bool_and(list_transform(f, lambda x: regexp_full_match(x, '{FIELD[1:-1]}')))
+    AND TRY_CAST(trim(f[{label_at + 1}], ' \t') AS DOUBLE) IN ({label_list})
+),
+examples AS (
+  SELECT row_id, CAST(trim(f[{label_at + 1}], ' \t') AS DOUBLE) AS label, {features} AS features FROM valid
+)"""
+
+
+def _distribution_sql(base: str, names: dict[float, str]) -> str:
+    cases = " ".join(f"WHEN label = {k!r} THEN '{v}'" for k, v in sorted(names.items()))
+    return base + f"""
+SELECT label, CASE {cases} END AS name, COUNT(*) AS cnt, 100.0 * COUNT(*) / SUM(COUNT(*)) OVER () AS pct FROM examples GROUP BY label"""
+
+
+_COVER_BASE = _examples_sql("forest_cells", 55, 54, COVER.labels)
+_COLLISION_BASE = _examples_sql("collisions", 29, 0, COLLISION.labels)
+COVER_EXAMPLES_SQL = _COVER_BASE + "\nSELECT row_id, label, features FROM examples"
+COLLISION_EXAMPLES_SQL = _COLLISION_BASE + "\nSELECT row_id, label, features FROM examples"
+COVER_CLASS_DISTRIBUTION_SQL = _distribution_sql(_COVER_BASE, COVER_NAMES)
+COLLISION_CLASS_DISTRIBUTION_SQL = _distribution_sql(_COLLISION_BASE, COLLISION_NAMES)
+
+
+def _uniform(salt: str) -> str:
+    from tessera.functions.random import uniform_sql
+
+    return uniform_sql(SEED, salt, "row_id")
+
+
+SAMPLE_EXAMPLES_SQL = _COVER_BASE + f"\nSELECT row_id, label, features FROM examples WHERE {_uniform(SAMPLE_SALT)} < {SAMPLE_FRACTION}"
+TRAIN_TEST_SPLIT_SQL = _COVER_BASE + f"\nSELECT row_id, CASE WHEN {_uniform(SPLIT_SALT)} < {TRAIN_FRACTION} THEN 'train' ELSE 'test' END AS split FROM examples"

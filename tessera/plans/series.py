@@ -214,3 +214,76 @@ def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def center_series(spark: SparkSession, data_dir: str) -> DataFrame:
     s = all_series(_history(spark, data_dir))
     return center(s, profile_arrays(profile(s))).select("station", "measurement", "year", "centered")
+
+
+# Reference SQL (DuckDB) over station_history --------------------------------------------
+
+_FLAT_CTE = """
+stations_once AS (SELECT station, any_value(obs) AS obs FROM station_history GROUP BY station),
+items AS (SELECT station, unnest(obs) AS item, unnest(range(1, len(obs) + 1)) AS pos FROM stations_once),
+firsts AS (
+  SELECT station, item.measurement AS measurement, item.year AS year, arg_min(item."values", pos) AS vals
+  FROM items GROUP BY ALL
+),
+flat AS (
+  SELECT station, measurement, year, list_transform(vals, lambda v: CASE WHEN isnan(v) THEN NULL ELSE v END) AS "values"
+  FROM firsts WHERE len(vals) = 365
+),
+pairs AS (
+  SELECT station, year, max(CASE WHEN measurement = 'TMAX' THEN "values" END) AS hi, max(CASE WHEN measurement = 'TMIN' THEN "values" END) AS lo
+  FROM flat WHERE measurement IN ('TMAX', 'TMIN') GROUP BY station, year
+),
+derived AS (
+  SELECT station, 'TAVG' AS measurement, year, list_transform(range(1, 366), lambda i: (hi[i] + lo[i]) / 2) AS "values" FROM pairs WHERE hi IS NOT NULL AND lo IS NOT NULL
+  UNION ALL
+  SELECT station, 'TRANGE' AS measurement, year, list_transform(range(1, 366), lambda i: hi[i] - lo[i]) AS "values" FROM pairs WHERE hi IS NOT NULL AND lo IS NOT NULL
+),
+series AS (SELECT * FROM flat UNION ALL SELECT * FROM derived),
+days AS (SELECT station, measurement, year, unnest(range(1, 366)) AS slot, "values" FROM series),
+day_values AS (SELECT station, measurement, year, CAST(slot AS INTEGER) AS slot, "values"[slot] AS value FROM days),
+present AS (SELECT * FROM day_values WHERE value IS NOT NULL),
+counts AS (SELECT measurement, value, COUNT(*) AS c FROM present GROUP BY ALL),
+cum AS (
+  SELECT measurement, value, SUM(c) OVER (PARTITION BY measurement ORDER BY value) AS cum, SUM(c) OVER (PARTITION BY measurement) AS total
+  FROM counts
+),
+bounds AS (
+  SELECT measurement,
+         min(CASE WHEN cum * 1000 >= total * 1 THEN value END) AS low1000,
+         min(CASE WHEN cum * 100 >= total * 1 THEN value END) AS low100,
+         min(CASE WHEN cum * 100 >= total * 99 THEN value END) AS high100,
+         min(CASE WHEN cum * 1000 >= total * 999 THEN value END) AS high1000
+  FROM cum GROUP BY measurement
+),
+profile AS (
+  SELECT measurement, slot, COUNT(value) AS n, avg(value) AS mean, var_pop(value) AS var FROM day_values GROUP BY measurement, slot
+)"""
+
+
+def _series_sql(body: str) -> str:
+    return "WITH " + _FLAT_CTE + "\n" + body
+
+
+FLATTEN_SERIES_SQL = _series_sql('SELECT station, measurement, year, "values" FROM flat')
+DERIVE_TAVG_TRANGE_SQL = _series_sql('SELECT station, measurement, year, "values" FROM derived')
+SERIES_LONG_SQL = _series_sql(
+    "SELECT station, measurement, year, slot, value FROM (SELECT station, measurement, year, CAST(unnest(range(1, 366)) AS INTEGER) AS slot, \"values\" FROM flat) s, "
+    "LATERAL (SELECT s.\"values\"[s.slot] AS value) v WHERE value IS NOT NULL"
+)
+COMPLETE_SERIES_COUNTS_SQL = _series_sql(
+    'SELECT measurement, COUNT(*) AS series, CAST(SUM(CASE WHEN list_count("values") = 365 THEN 1 ELSE 0 END) AS BIGINT) AS complete FROM series GROUP BY measurement'
+)
+SERIES_VALUE_SUMMARY_SQL = _series_sql("SELECT measurement, COUNT(*) AS n, avg(value) AS mean, stddev_pop(value) AS std FROM present GROUP BY measurement")
+SERIES_TAIL_BOUNDS_SQL = _series_sql("SELECT measurement, low1000, low100, high100, high1000 FROM bounds")
+RESTRICTED_HISTOGRAM_SQL = _series_sql("""SELECT b.measurement, CAST(g.bin AS INTEGER) AS bin, b.low100 + 5 * g.bin AS lower, COALESCE(c.cnt, 0) AS cnt
+FROM bounds b, LATERAL (SELECT unnest(range(0, CAST(floor((b.high100 - b.low100) / 5) AS BIGINT) + 1)) AS bin) g
+LEFT JOIN (
+  SELECT p.measurement, CAST(least(floor((p.value - b.low100) / 5), floor((b.high100 - b.low100) / 5)) AS BIGINT) AS bin, COUNT(*) AS cnt
+  FROM present p JOIN bounds b USING (measurement) WHERE p.value BETWEEN b.low100 AND b.high100 GROUP BY ALL
+) c ON c.measurement = b.measurement AND c.bin = g.bin""")
+SEASONAL_PROFILE_SQL = _series_sql(
+    "SELECT measurement, slot, n, mean, var, mean - sqrt(var) AS lo, mean + sqrt(var) AS hi FROM profile"
+)
+CENTER_SERIES_SQL = _series_sql("""SELECT s.station, s.measurement, s.year,
+  list_transform(range(1, 366), lambda i: s."values"[i] - m.mu[i]) AS centered
+FROM series s JOIN (SELECT measurement, list(mean ORDER BY slot) AS mu FROM profile GROUP BY measurement) m USING (measurement)""")

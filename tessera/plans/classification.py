@@ -211,17 +211,17 @@ def tree_model_roundtrip(spark: SparkSession, data_dir: str, depth: int = 20) ->
 # Reference SQL (DuckDB) over the CSV line tables ---------------------------------------
 
 def _examples_sql(table: str, fields: int, label_at: int, labels: tuple[float, ...]) -> str:
-    from tessera.sources.labeled_csv import FIELD
+    from tessera.sources.labeled_csv import FIELD_BODY
 
     label_list = ", ".join(repr(x) for x in labels)
     keep = [i for i in range(1, fields + 1) if i != label_at + 1]
     features = "[" + ", ".join(f"CAST(trim(f[{i}], ' \t') AS DOUBLE)" for i in keep) + "]"
     return f"""WITH split_lines AS (
-  SELECT row_id, string_split(regexp_replace(line, '\\r$', ''), ',') AS f FROM {table}
+  SELECT row_id, string_split(regexp_replace(line, '\\r\\z', ''), ',') AS f FROM {table}
 ),
 valid AS (
   SELECT * FROM split_lines
-  WHERE len(f) = {fields} AND list_bool_and(list_transform(f, lambda x: regexp_full_match(x, '{FIELD[1:-1]}')))
+  WHERE len(f) = {fields} AND list_bool_and(list_transform(f, lambda x: regexp_full_match(x, '{FIELD_BODY}')))
     AND TRY_CAST(trim(f[{label_at + 1}], ' \t') AS DOUBLE) IN ({label_list})
 ),
 examples AS (

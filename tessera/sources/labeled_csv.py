@@ -18,7 +18,11 @@ from pyspark.sql import types as T
 # A decimal number: optional sign, digits, optional fraction, optional exponent.
 NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 BLANKS = "[ \t]*"
-FIELD = f"^{BLANKS}{NUMBER}{BLANKS}$"
+FIELD_BODY = f"{BLANKS}{NUMBER}{BLANKS}"
+# Anchored with \A and \z: Java's $ would also match before a final line break.
+FIELD = rf"\A{FIELD_BODY}\z"
+# One carriage return at the very end of a line.
+TRAILING_CR = r"\r\z"
 
 
 @dataclass(frozen=True)
@@ -67,7 +71,7 @@ COLLISION = CsvLayout(
 
 
 def _fields(line: Column) -> Column:
-    return F.split(F.regexp_replace(line, "\r$", ""), ",", -1)
+    return F.split(F.regexp_replace(line, TRAILING_CR, ""), ",", -1)
 
 
 def reject_reason(line: Column, layout: CsvLayout) -> Column:
@@ -90,7 +94,7 @@ def parse(lines: DataFrame, layout: CsvLayout) -> tuple[DataFrame, DataFrame]:
     good = checked.filter(F.col("reason").isNull()).select(
         "row_id",
         F.from_csv(
-            F.regexp_replace(F.col("line"), "\r$", ""),
+            F.regexp_replace(F.col("line"), TRAILING_CR, ""),
             layout.ddl,
             {"ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true", "mode": "FAILFAST"},
         ).alias("r"),

@@ -3,9 +3,9 @@
 For each key (a measurement) and items i, j of the vectors, the job needs the sum of
 x_i * x_j over the rows where both are present, and that number of rows.  Exploding
 pairs would make d * d rows per input row, so each task folds its Arrow batches into
-two d x d matrices per key with NumPy (``mapInArrow``).  Tasks then emit one row per
-key and matrix row; a grouped sum adds the partial rows, so each reducer holds
-at most one partial row per input task for one (key, i).
+two d x d matrices per key with NumPy (``mapInArrow``).  Tasks then emit the matrices
+in blocks of rows; a grouped sum per (key, block) adds the partial blocks, so each
+reducer holds one block per input task, never a whole matrix per task.
 """
 
 from __future__ import annotations
@@ -31,20 +31,32 @@ MOMENT_SCHEMA = T.StructType(
 )
 
 
-def _partial_moments(batches, key_col: str, vec_col: str, dim: int):
+BLOCK_SCHEMA = T.StructType(
+    [
+        T.StructField("key", T.StringType()),
+        T.StructField("block", T.IntegerType()),
+        T.StructField("s", T.ArrayType(T.DoubleType())),
+        T.StructField("n", T.ArrayType(T.LongType())),
+    ]
+)
+# Matrix rows per partial row: bounds the size of each partial row and of each group
+# that adds them up.
+ROWS_PER_BLOCK = 32
+
+
+def _partial_moments(batches, dim: int, rows_per_block: int):
     sums: dict[str, np.ndarray] = {}
     counts: dict[str, np.ndarray] = {}
     for batch in batches:
         if batch.num_rows == 0:
             continue
-        keys = batch.column(key_col).to_pylist()
-        flat = pc.list_flatten(batch.column(vec_col)).to_numpy(zero_copy_only=False).astype(np.float64)
+        keys = batch.column("key").to_pylist()
+        flat = pc.list_flatten(batch.column("vec")).to_numpy(zero_copy_only=False).astype(np.float64)
         x = flat.reshape(-1, dim)
         present = ~np.isnan(x)
         x0 = np.where(present, x, 0.0)
         m = present.astype(np.float64)
-        frame = pd.Series(np.arange(len(keys))).groupby(keys)
-        for key, idx in frame.groups.items():
+        for key, idx in pd.Series(np.arange(len(keys))).groupby(keys).groups.items():
             rows = np.asarray(idx)
             xs, ms = x0[rows], m[rows]
             if key not in sums:
@@ -52,34 +64,44 @@ def _partial_moments(batches, key_col: str, vec_col: str, dim: int):
                 counts[key] = np.zeros((dim, dim))
             sums[key] += xs.T @ xs
             counts[key] += ms.T @ ms
+    schema = pa.schema([("key", pa.string()), ("block", pa.int32()), ("s", pa.list_(pa.float64())), ("n", pa.list_(pa.int64()))])
     for key in sums:
+        starts = range(0, dim, rows_per_block)
         yield pa.RecordBatch.from_pydict(
             {
-                "key": [key] * dim,
-                "i": list(range(1, dim + 1)),
-                "s": [row.tolist() for row in sums[key]],
-                "n": [row.round().astype(np.int64).tolist() for row in counts[key]],
+                "key": [key] * len(starts),
+                "block": [b // rows_per_block for b in starts],
+                "s": [sums[key][b : b + rows_per_block].ravel().tolist() for b in starts],
+                "n": [counts[key][b : b + rows_per_block].round().astype(np.int64).ravel().tolist() for b in starts],
             },
-            schema=pa.schema(
-                [("key", pa.string()), ("i", pa.int32()), ("s", pa.list_(pa.float64())), ("n", pa.list_(pa.int64()))]
-            ),
+            schema=schema,
         )
 
 
-def _sum_rows(pdf: pd.DataFrame) -> pd.DataFrame:
-    s = np.sum(np.stack(pdf["s"].to_numpy()), axis=0)
-    n = np.sum(np.stack(pdf["n"].to_numpy()), axis=0)
-    return pd.DataFrame({"key": [pdf["key"].iloc[0]], "i": [int(pdf["i"].iloc[0])], "s": [s.tolist()], "n": [n.tolist()]})
+def _sum_block(pdf: pd.DataFrame, dim: int, rows_per_block: int) -> pd.DataFrame:
+    s = np.sum(np.stack(pdf["s"].to_numpy()), axis=0).reshape(-1, dim)
+    n = np.sum(np.stack(pdf["n"].to_numpy()), axis=0).reshape(-1, dim)
+    first = int(pdf["block"].iloc[0]) * rows_per_block
+    return pd.DataFrame(
+        {
+            "key": [pdf["key"].iloc[0]] * len(s),
+            "i": list(range(first + 1, first + len(s) + 1)),
+            "s": [row.tolist() for row in s],
+            "n": [row.tolist() for row in n],
+        }
+    )
 
 
-def cross_moments(df: DataFrame, key_col: str, vec_col: str, dim: int) -> DataFrame:
+def cross_moments(df: DataFrame, key_col: str, vec_col: str, dim: int, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """(key, i, s, n): s[j-1] sums x_i * x_j and n[j-1] counts rows with both present.
 
     ``vec_col`` holds arrays of exactly ``dim`` items; nulls mark missing items.
+    Each task emits one partial row per key and block of matrix rows; a grouped sum
+    per (key, block) adds them, so a group holds one partial row per input task.
     """
     slim = df.select(F.col(key_col).cast("string").alias("key"), F.col(vec_col).alias("vec"))
-    partial = slim.mapInArrow(lambda it: _partial_moments(it, "key", "vec", dim), MOMENT_SCHEMA)
-    return partial.groupBy("key", "i").applyInPandas(_sum_rows, MOMENT_SCHEMA)
+    partial = slim.mapInArrow(lambda it: _partial_moments(it, dim, rows_per_block), BLOCK_SCHEMA)
+    return partial.groupBy("key", "block").applyInPandas(lambda p: _sum_block(p, dim, rows_per_block), MOMENT_SCHEMA)
 
 
 EIGEN_SCHEMA = T.StructType(

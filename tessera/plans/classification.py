@@ -10,6 +10,7 @@ aggregation.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import (
     GBTClassifier,
@@ -34,6 +35,8 @@ GBT_ITERATIONS = 10
 FOREST_TREES = 10
 GBT_DEPTHS = (1, 3, 6, 10)
 FOREST_DEPTHS = (1, 3, 6, 10, 15, 20)
+# Models of a sweep trained at the same time.
+PARALLEL_FITS = 4
 # Cover type treated as the positive class: Lodgepole Pine.
 POSITIVE_COVER = 2.0
 COVER_STEP = 0.4
@@ -103,18 +106,25 @@ def errors(scored: DataFrame) -> DataFrame:
     )
 
 
-def sweep(spark: SparkSession, examples: DataFrame, step: float, seed: int = SEED) -> DataFrame:
-    """Train and test error of boosted trees and forests at each depth, one split for all."""
+def sweep(spark: SparkSession, examples: DataFrame, step: float, seed: int = SEED, parallelism: int = PARALLEL_FITS) -> DataFrame:
+    """Train and test error of boosted trees and forests at each depth, one split for all.
+
+    The models are independent, so up to ``parallelism`` of them train at once as
+    concurrent Spark jobs over the same cached examples.
+    """
     data = as_vectors(examples).persist()
     try:
         train = data.filter(F.col("split") == "train")
-        rows = []
         grid = [("gbt", d, gbt(d, step, seed)) for d in GBT_DEPTHS] + [("forest", d, forest(d, seed)) for d in FOREST_DEPTHS]
-        for name, depth, estimator in grid:
+
+        def run(item):
+            name, depth, estimator = item
             started = time.time()
             model = estimator.fit(train)
-            for r in errors(model.transform(data)).collect():
-                rows.append((name, depth, r["split"], int(r["n"]), float(r["error"]), time.time() - started))
+            return [(name, depth, r["split"], int(r["n"]), float(r["error"]), time.time() - started) for r in errors(model.transform(data)).collect()]
+
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            rows = [row for result in pool.map(run, grid) for row in result]
     finally:
         data.unpersist()
     return spark.createDataFrame(rows, "model string, depth int, split string, n bigint, error double, seconds double").select(

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.entities import decode_entities
+from tessera.functions.entities import decode_decimal, decode_named
 from tessera.functions.tokens import post_tokens
 from tessera.operators.topk import top_k, top_k_per_group
 from tessera.sources import posts as P
@@ -36,7 +36,10 @@ DEFAULT_MANIFEST = "large"
 # DataFrame-level steps ------------------------------------------------------------
 
 def decoded_posts(posts: DataFrame) -> DataFrame:
-    return posts.select("line_id", "user_id", decode_entities(F.col("text")).alias("text"))
+    """Post text with character references decoded; each pass is its own projection, so
+    the named pass reads the decimal pass's result instead of recomputing it."""
+    first = posts.select("line_id", "user_id", decode_decimal(F.col("text")).alias("text"))
+    return first.select("line_id", "user_id", decode_named(F.col("text")).alias("text"))
 
 
 def tokenized(posts: DataFrame) -> DataFrame:

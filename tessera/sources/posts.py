@@ -49,8 +49,13 @@ def manifest_lines(lines: DataFrame, manifests: DataFrame, manifest: str) -> Dat
 
 
 def with_parsed(lines: DataFrame) -> DataFrame:
-    """Add ``j``, the parsed post fields of ``value`` (all null for malformed lines)."""
-    return lines.withColumn("j", F.from_json(F.col("value"), POST_SCHEMA))
+    """Add ``j``, the parsed post fields of ``value`` (all null for malformed lines).
+
+    The parse sits in a one-element generator: filters on ``j`` cannot be pushed
+    below it, so the optimizer never copies the JSON parse into each condition and
+    every line is parsed once.
+    """
+    return lines.select("*", F.explode(F.array(F.from_json(F.col("value"), POST_SCHEMA))).alias("j"))
 
 
 def is_post() -> Column:

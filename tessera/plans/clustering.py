@@ -198,3 +198,18 @@ def best_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_clustering(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Whole job: 25 k-means++ runs of five clusters; the cheapest run's centres and cost."""
     return cluster(spark, _points(spark, data_dir, "station_clustering"), seed=seed).best
+
+
+def station_clustering_costs(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Per-run cost of the k-means++ clustering job."""
+    return cluster(spark, _points(spark, data_dir, "station_clustering_costs"), seed=seed).costs
+
+
+def station_clustering_summary(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """log2 of the largest, smallest and mean cost over the k-means++ runs."""
+    return cluster(spark, _points(spark, data_dir, "station_clustering_summary"), seed=seed).summary
+
+
+def station_clustering_entropy(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Disagreement of the k-means++ runs: entropy of joint labels over the first i runs."""
+    return cluster(spark, _points(spark, data_dir, "station_clustering_entropy"), seed=seed).entropy

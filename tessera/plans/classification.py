@@ -218,7 +218,7 @@ def tree_model_roundtrip(spark: SparkSession, data_dir: str, depth: int = 20) ->
     return both.select("row_id", "before", "after")
 
 
-# Reference SQL (DuckDB) over the CSV line tables ---------------------------------------
+# The same results as DuckDB SQL over the CSV line tables ---------------------------------------
 
 def _examples_sql(table: str, fields: int, label_at: int, labels: tuple[float, ...]) -> str:
     from tessera.sources.labeled_csv import FIELD_BODY

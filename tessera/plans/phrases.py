@@ -98,7 +98,7 @@ def approx_top_phrases(spark: SparkSession, data_dir: str, k: int = TOP_K, items
     )
 
 
-# Reference SQL (DuckDB) over the book_lines table ------------------------------------
+# The same results as DuckDB SQL over the book_lines table ------------------------------------
 
 _PARAGRAPHS_CTE = """
 lines AS (

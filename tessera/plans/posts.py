@@ -96,7 +96,7 @@ def posts_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts_per_group_of(parse_posts(spark, data_dir), read_table(spark, data_dir, "user_groups"))
 
 
-# Reference SQL (DuckDB) over the post tables -------------------------------------------
+# The same results as DuckDB SQL over the post tables -------------------------------------------
 
 PARSE_POSTS_SQL = "WITH " + POSTS_CTE + "\nSELECT line_id, post_id, user_id, text FROM posts"
 POST_MANIFEST_FILES_SQL = "WITH " + MANIFEST_CTE + """

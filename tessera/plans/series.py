@@ -216,7 +216,7 @@ def center_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return center(s, profile_arrays(profile(s))).select("station", "measurement", "year", "centered")
 
 
-# Reference SQL (DuckDB) over station_history --------------------------------------------
+# The same results as DuckDB SQL over station_history --------------------------------------------
 
 _FLAT_CTE = """
 stations_once AS (SELECT station, any_value(obs) AS obs FROM station_history GROUP BY station),

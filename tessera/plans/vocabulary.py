@@ -158,7 +158,7 @@ def group_vocabulary(
     return vocabulary(P.posts(lines), _groups(spark, data_dir), min_users, k)
 
 
-# Reference SQL (DuckDB) over the post tables -------------------------------------------
+# The same results as DuckDB SQL over the post tables -------------------------------------------
 
 def _sql_text(s: str) -> str:
     return "'" + s.replace("'", "''") + "'"

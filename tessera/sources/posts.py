@@ -108,7 +108,7 @@ def posts(lines: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB): posts and manifest paths as common table expressions ---------
+# The same results as DuckDB SQL: posts and manifest paths as common table expressions ---------
 
 POSTS_CTE = """
 parsed AS (

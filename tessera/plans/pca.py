@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.moments import cross_moments, leading_components
+from tessera.operators.topk import top_k_per_group
 from tessera.plans import series as S
 from tessera.session import run_dir, shared_dir
 from tessera.sources.tables import read_table, write_table
@@ -102,22 +103,18 @@ def reconstruction(projected: DataFrame) -> DataFrame:
 
 def extremes(errors: DataFrame, k: int = EXTREMES) -> DataFrame:
     """The ``k`` smallest and ``k`` largest non-null sse3 per measurement, ties to the
-    smaller (station, year).  Both rankings run over one pass of the errors."""
-    scored = errors.filter(F.col("sse3").isNotNull())
-    by = Window.partitionBy("measurement")
-    low = by.orderBy(F.col("sse3").asc(), F.col("station").asc(), F.col("year").asc())
-    high = by.orderBy(F.col("sse3").desc(), F.col("station").asc(), F.col("year").asc())
-    ranked = scored.withColumn("low", F.row_number().over(low)).withColumn("high", F.row_number().over(high))
-    kinds = F.array(
-        F.struct(F.lit("low").alias("kind"), F.col("low").alias("rnk")),
-        F.struct(F.lit("high").alias("kind"), F.col("high").alias("rnk")),
-    )
-    return (
-        ranked.filter((F.col("low") <= k) | (F.col("high") <= k))
-        .select("measurement", "station", "year", "sse3", F.explode(kinds).alias("x"))
-        .filter(F.col("x.rnk") <= k)
-        .select("measurement", F.col("x.kind").alias("kind"), F.col("x.rnk").cast("int").alias("rnk"), "station", "year", "sse3")
-    )
+    smaller (station, year).
+
+    Each ranking is a ``row_number`` filtered to ``<= k``, which Spark plans with a
+    partial ``WindowGroupLimit`` before the shuffle: a measurement with millions of
+    series sends only ``k`` rows per task.
+    """
+    scored = errors.filter(F.col("sse3").isNotNull()).select("measurement", "station", "year", "sse3")
+    parts = []
+    for kind, order in (("low", F.col("sse3").asc()), ("high", F.col("sse3").desc())):
+        ranked = top_k_per_group(scored, ["measurement"], [order, F.col("station").asc(), F.col("year").asc()], k)
+        parts.append(ranked.select("measurement", F.lit(kind).alias("kind"), F.col("rnk").cast("int").alias("rnk"), "station", "year", "sse3"))
+    return parts[0].unionByName(parts[1])
 
 
 def station_coefficients(projected: DataFrame, stations: DataFrame, measurements=STATION_MEASUREMENTS) -> DataFrame:

@@ -12,11 +12,7 @@ from __future__ import annotations
 import time
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.classification import (
-    GBTClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +20,7 @@ from pyspark.sql import functions as F
 from tessera.functions.random import uniform
 from tessera.session import run_dir
 from tessera.sources.labeled_csv import COLLISION, COVER, CsvLayout, parse
+from tessera.sources.models import load_model, save_model
 from tessera.sources.tables import read_table, write_table
 
 SEED = 255
@@ -209,9 +206,8 @@ def tree_model_roundtrip(spark: SparkSession, data_dir: str, depth: int = 20) ->
     out = run_dir(spark, "tree_model_roundtrip")
     examples = _binary_cover(spark, data_dir, "tree_model_roundtrip")
     model = forest(depth).fit(as_vectors(examples.filter(F.col("split") == "train")))
-    model.write().overwrite().save(f"{out}/model")
-    fresh = spark.newSession()
-    reloaded = RandomForestClassificationModel.read().session(fresh).load(f"{out}/model")
+    save_model(model, f"{out}/model")
+    reloaded = load_model(spark.newSession(), f"{out}/model", "forest")
     reloaded.setPredictionCol("after").setRawPredictionCol("after_raw").setProbabilityCol("after_prob")
     test = as_vectors(examples.filter(F.col("split") == "test"))
     both = reloaded.transform(model.transform(test).withColumnRenamed("prediction", "before").drop("rawPrediction", "probability"))

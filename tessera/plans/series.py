@@ -46,6 +46,11 @@ def flatten(history: DataFrame, days: int = DAYS) -> DataFrame:
     )
 
 
+def select_measurements(series: DataFrame, names) -> DataFrame:
+    """Keep the series of the named measurement types."""
+    return series.filter(F.col("measurement").isin(*names))
+
+
 def derive_mid_range(series: DataFrame, high: str = HIGH, low: str = LOW) -> DataFrame:
     """TAVG = (high + low) / 2 and TRANGE = high - low per station-year with both series."""
     pairs = (

@@ -106,3 +106,12 @@ def parse(lines: DataFrame, layout: CsvLayout) -> tuple[DataFrame, DataFrame]:
     )
     quarantine = checked.filter(F.col("reason").isNotNull())
     return examples, quarantine
+
+
+def read_labeled_csv(spark, path: str, layout: CsvLayout) -> tuple[DataFrame, DataFrame]:
+    """(examples, quarantine) from headerless CSV text files at ``path``.
+
+    row_id numbers lines by input split and position within it.
+    """
+    raw = spark.read.text(path).select(F.col("value").alias("line"))
+    return parse(raw.select(F.monotonically_increasing_id().alias("row_id"), "line"), layout)

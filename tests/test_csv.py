@@ -57,3 +57,18 @@ def test_sample_is_reproducible(spark):
     b = sorted(r.row_id for r in sample(df.repartition(9), 0.1, 255).collect())
     assert a == b and len(set(a)) == len(a)
     assert abs(len(a) - 2000) <= 4 * (20000 * 0.1 * 0.9) ** 0.5
+
+
+def test_read_labeled_csv_files(spark, scratch):
+    import os
+
+    path = os.path.join(scratch, "cells.csv")
+    with open(path, "w") as f:
+        f.write(",".join(["1"] * 54 + ["3"]) + "\n")
+        f.write("1,2,3\n")
+        f.write(",".join(["2.5"] * 54 + ["1"]) + "\r\n")
+    from tessera.sources.labeled_csv import read_labeled_csv
+
+    examples, quarantine = read_labeled_csv(spark, path, COVER)
+    assert sorted(r.label for r in examples.collect()) == [1.0, 3.0]
+    assert quarantine.count() == 1

@@ -150,7 +150,12 @@ def _seed_keys(batches, chosen: list[np.ndarray], dim: int):
 
 
 def seed_plus_plus(points: DataFrame, k: int, runs: int, seed: int, key: str = "station") -> np.ndarray:
-    """k-means++ starting centres for ``runs`` runs at once: (runs, k, d)."""
+    """k-means++ starting centres for ``runs`` runs at once: (runs, k, d).
+
+    With fewer than k distinct points a run can run out of points at positive
+    distance; it then takes a uniform point, so it has a repeated centre whose
+    cluster stays empty.
+    """
     first = points.agg(*[F.min_by("features", uniform(seed, f"kmeans++:{r}:0", F.col(key))).alias(f"r{r}") for r in range(runs)]).collect()[0]
     chosen = [np.array([first[f"r{r}"]], dtype=float) for r in range(runs)]
     dim = chosen[0].shape[1]
@@ -160,10 +165,19 @@ def seed_plus_plus(points: DataFrame, k: int, runs: int, seed: int, key: str = "
         snapshot = [c.copy() for c in chosen]
         keyed = points.select("features", u.alias("u")).mapInArrow(lambda it, s=snapshot: _seed_keys(it, s, dim), schema)
         picked = keyed.agg(*[F.min_by("features", F.col("keys")[r]).alias(f"r{r}") for r in range(runs)]).collect()[0]
+        fallback = None
         for r in range(runs):
-            if picked[f"r{r}"] is None:
-                raise ValueError(f"run {r}: fewer than {k} distinct points to seed from")
-            chosen[r] = np.vstack([chosen[r], np.array(picked[f"r{r}"], dtype=float)])
+            point = picked[f"r{r}"]
+            if point is None:
+                # Every point already coincides with a chosen centre: draw uniformly.
+                if fallback is None:
+                    fallback = points.agg(
+                        *[F.min_by("features", uniform(seed, f"kmeans++:{q}:{step}:uniform", F.col(key))).alias(f"r{q}") for q in range(runs)]
+                    ).collect()[0]
+                point = fallback[f"r{r}"]
+            if point is None:
+                raise ValueError("no points to seed from")
+            chosen[r] = np.vstack([chosen[r], np.array(point, dtype=float)])
     return np.stack(chosen)
 
 

@@ -46,8 +46,9 @@ def test_seeding_draws_distinct_points_and_repeats(spark):
     assert np.array_equal(a, b)
     for run in a:
         assert len({tuple(c) for c in run}) == 4
-    with pytest.raises(ValueError):
-        kmeans.seed_plus_plus(_points(spark, [(1, 1), (1, 1), (2, 2)]), k=3, runs=1, seed=1)
+    few = kmeans.seed_plus_plus(_points(spark, [(1, 1), (1, 1), (2, 2)]), k=3, runs=2, seed=1)
+    for run in few:
+        assert {tuple(c) for c in run} == {(1.0, 1.0), (2.0, 2.0)}
 
 
 def test_seeding_follows_squared_distance(spark):

@@ -2,40 +2,82 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.scan import running_count
+from tessera.operators.scan import DEFAULT_BLOCK
 
 # Lines of a paragraph are joined by the record separator of the source files.
 LINE_BREAK = "\r\n"
 
 
+def paragraph_keys(lines: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Non-empty lines (book_id, line_no, text) with para_key and para_no.
+
+    para_key counts the empty lines before a line, so the lines of one paragraph
+    share it; para_no counts the paragraph starts (non-empty lines after an empty
+    line or at the start of the book) up to the line, minus one.  Both are running
+    counts within a book, computed in one blocked pass: windows over fixed blocks
+    of line numbers, plus the totals of earlier blocks, with each block's first and
+    last line carried across block edges.  No book is ever one task.
+    """
+    blk = F.floor(F.col("line_no") / F.lit(block))
+    d = lines.select("book_id", "line_no", "text", blk.alias("blk"), (F.col("text") == F.lit("")).cast("int").alias("e"))
+    inside = Window.partitionBy("book_id", "blk").orderBy("line_no")
+    before = inside.rowsBetween(Window.unboundedPreceding, -1)
+    d = (
+        d.withColumn("prev_e", F.lag("e").over(inside))
+        .withColumn("e_before", F.coalesce(F.sum("e").over(before), F.lit(0)))
+        .withColumn("s", F.when(F.col("prev_e").isNotNull() & (F.col("e") == 0) & (F.col("prev_e") == 1), 1).otherwise(0))
+        .withColumn("s_before", F.coalesce(F.sum("s").over(before), F.lit(0)))
+    )
+    totals = d.groupBy("book_id", "blk").agg(
+        F.sum("e").alias("t_e"),
+        F.sum("s").alias("t_s"),
+        F.min_by("e", "line_no").alias("first_e"),
+        F.max_by("e", "line_no").alias("last_e"),
+    )
+    blocks = Window.partitionBy("book_id").orderBy("blk")
+    earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
+    totals = (
+        totals.withColumn("first_s", ((F.col("first_e") == 0) & F.coalesce(F.lag("last_e").over(blocks) == 1, F.lit(True))).cast("int"))
+        .withColumn("all_s", F.col("t_s") + F.col("first_s"))
+        .withColumn("off_e", F.coalesce(F.sum("t_e").over(earlier), F.lit(0)))
+        .withColumn("off_s", F.coalesce(F.sum("all_s").over(earlier), F.lit(0)))
+        .select("book_id", "blk", "first_s", "off_e", "off_s")
+    )
+    first_row = F.col("prev_e").isNull()
+    own_start = F.when(first_row, F.col("first_s")).otherwise(F.col("s"))
+    starts_through = F.col("off_s") + F.when(first_row, F.lit(0)).otherwise(F.col("first_s")) + F.col("s_before") + own_start
+    return (
+        d.join(totals, ["book_id", "blk"])
+        .filter(F.col("e") == 0)
+        .select(
+            "book_id",
+            "line_no",
+            "text",
+            (F.col("off_e") + F.col("e_before")).cast("long").alias("para_key"),
+            (starts_through - 1).cast("int").alias("para_no"),
+        )
+    )
+
+
 def paragraphs(lines: DataFrame) -> DataFrame:
     """Paragraphs of ``lines`` (book_id, line_no, text): maximal runs of non-empty lines.
 
     A line of blanks is not empty and stays in its paragraph.  Returns book_id,
     para_no (0, 1, ... within the book) and text (lines joined by CRLF).
     """
-    keyed = running_count(
-        lines.select("book_id", "line_no", "text"),
-        by=["book_id"],
-        order="line_no",
-        flag=F.col("text") == F.lit(""),
-        out="para_key",
-    )
-    paras = (
-        keyed.filter(F.col("text") != F.lit(""))
-        .groupBy("book_id", "para_key")
+    keyed = paragraph_keys(lines)
+    return (
+        keyed.groupBy("book_id", "para_key", "para_no")
         .agg(F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("_lines"))
         .select(
             "book_id",
-            "para_key",
+            "para_no",
             F.array_join(F.transform("_lines", lambda x: x["text"]), LINE_BREAK).alias("text"),
         )
     )
-    numbered = running_count(paras, by=["book_id"], order="para_key", flag=F.lit(True), out="para_no")
-    return numbered.select("book_id", F.col("para_no").cast("int").alias("para_no"), "text")
 
 
 def read_records(spark: SparkSession, path: str, delimiter: str = LINE_BREAK + LINE_BREAK) -> DataFrame:

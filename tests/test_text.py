@@ -59,3 +59,31 @@ def test_running_count_matches_brute_force_across_blocks(spark):
     got = {(r.g, r.pos): r.before for r in running_count(df, ["g"], "pos", F.col("f"), "before", block=4).collect()}
     for g, pos, _ in rows:
         assert got[(g, pos)] == sum(1 for g2, p2, f2 in rows if g2 == g and p2 < pos and f2)
+
+
+def test_paragraph_keys_across_small_blocks(spark):
+    import random
+
+    from tessera.sources.text import paragraph_keys
+
+    rnd = random.Random(4)
+    rows = []
+    for book in range(3):
+        for no in range(60):
+            rows.append((book, no, rnd.choice(["", "", "x", "y", " "])))
+    lines = spark.createDataFrame(rows, "book_id long, line_no int, text string")
+    got = {(r.book_id, r.line_no): r.para_no for r in paragraph_keys(lines, block=7).collect()}
+    expected = {}
+    for book in range(3):
+        para, prev_empty = -1, True
+        for b, no, text in rows:
+            if b != book:
+                continue
+            if text == "":
+                prev_empty = True
+                continue
+            if prev_empty:
+                para += 1
+            prev_empty = False
+            expected[(book, no)] = para
+    assert got == expected

@@ -68,9 +68,26 @@ def derive_mid_range(series: DataFrame, high: str = HIGH, low: str = LOW) -> Dat
 
 
 def all_series(history: DataFrame) -> DataFrame:
-    """Raw series plus the derived TAVG and TRANGE series."""
-    raw = flatten(history)
-    return raw.unionByName(derive_mid_range(raw))
+    """Raw series plus the derived TAVG and TRANGE series, from one pass over the history.
+
+    The flattened series are grouped per (station, year), a grouping the station
+    partitioning already satisfies, and each group appends its derived pair when it
+    has both a TMAX and a TMIN series.
+    """
+    per_year = flatten(history).groupBy("station", "year").agg(F.collect_list(F.struct("measurement", "values")).alias("items"))
+
+    def series_of(name: str) -> Column:
+        return F.get(F.filter("items", lambda x: x["measurement"] == F.lit(name)), 0)["values"]
+
+    hi, lo = series_of(HIGH), series_of(LOW)
+    derived = F.when(
+        hi.isNotNull() & lo.isNotNull(),
+        F.array(
+            F.struct(F.lit(MID).alias("measurement"), F.zip_with(hi, lo, lambda a, b: (a + b) / 2).alias("values")),
+            F.struct(F.lit(SPREAD).alias("measurement"), F.zip_with(hi, lo, lambda a, b: a - b).alias("values")),
+        ),
+    ).otherwise(F.array().cast("array<struct<measurement:string,values:array<double>>>"))
+    return per_year.select("station", "year", F.inline(F.concat("items", derived))).select("station", "measurement", "year", "values")
 
 
 def long_form(series: DataFrame, keep_missing: bool = False) -> DataFrame:

@@ -9,6 +9,7 @@ decomposition runs once per measurement on its 365 x 365 matrix.
 from __future__ import annotations
 
 import hashlib
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -137,17 +138,45 @@ def station_coefficients(projected: DataFrame, stations: DataFrame, measurements
     )
 
 
+@dataclass
+class SeriesModel:
+    """Fitted daily means and leading components per measurement.
+
+    Both are model-sized (measurements x 365 values, and x k vectors), so they are
+    collected once and re-created as small tables that later steps broadcast.
+    """
+
+    slot_means: DataFrame
+    components: DataFrame
+
+
+COMPONENT_DDL = "measurement string, component int, eigval double, share double, vector array<double>"
+
+
+def fit_model(series: DataFrame, days: int = S.DAYS, k: int = COMPONENTS) -> SeriesModel:
+    spark = series.sparkSession
+    means = [(r["measurement"], list(r["slot_mean"])) for r in S.profile_arrays(S.profile(series)).select("measurement", "slot_mean").collect()]
+    slot_means = spark.createDataFrame(means, "measurement string, slot_mean array<double>")
+    centered = S.center(series, slot_means)
+    mom = cross_moments(centered, "measurement", "centered", days).withColumnRenamed("key", "measurement")
+    comps = [tuple(r) for r in components(mom, k).select("measurement", "component", "eigval", "share", "vector").collect()]
+    return SeriesModel(slot_means, spark.createDataFrame(comps, COMPONENT_DDL))
+
+
+def projected(series: DataFrame, model: SeriesModel, complete_only: bool) -> DataFrame:
+    target = S.complete(series) if complete_only else series
+    return project(S.center(target, model.slot_means), basis(model.components))
+
+
 def projections(history: DataFrame, stations: DataFrame) -> DataFrame:
     series = S.all_series(history)
-    comps = components(moments(series))
-    centered = S.center(S.complete(series), S.profile_arrays(S.profile(series)))
-    return station_coefficients(project(centered, basis(comps)), stations)
+    return station_coefficients(projected(series, fit_model(series), True), stations)
 
 
 def statistics(series: DataFrame, k: int = COMPONENTS) -> DataFrame:
     """One row per measurement: summary, tail bounds, daily profile arrays, leading components."""
     long = S.long_form(series)
-    comps = components(moments(series), k)
+    comps = fit_model(series, k=k).components
     comp_arrays = (
         comps.groupBy("measurement")
         .agg(F.array_sort(F.collect_list(F.struct("component", "eigval", "vector"))).alias("c"))
@@ -192,7 +221,7 @@ def series_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    return components(moments(_series(spark, data_dir)))
+    return fit_model(_series(spark, data_dir)).components
 
 
 def explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,9 +230,7 @@ def explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _projected(spark: SparkSession, data_dir: str, complete_only: bool) -> DataFrame:
     s = _series(spark, data_dir)
-    comps = components(moments(s))
-    target = S.complete(s) if complete_only else s
-    return project(S.center(target, S.profile_arrays(S.profile(s))), basis(comps))
+    return projected(s, fit_model(s), complete_only)
 
 
 def series_projection(spark: SparkSession, data_dir: str) -> DataFrame:

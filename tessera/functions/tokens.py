@@ -44,9 +44,13 @@ def tokenize(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)
 
 
-def fold_case(tokens: Column, keep_pattern: str = URL_PATTERN) -> Column:
-    """Lower-case every token except those matching ``keep_pattern`` somewhere."""
-    return F.transform(tokens, lambda t: F.when(t.rlike(keep_pattern), t).otherwise(F.lower(t)))
+def fold_case(tokens: Column, keep_pattern: str = URL_PATTERN, marker: str = "://") -> Column:
+    """Lower-case every token except those matching ``keep_pattern`` somewhere.
+
+    ``marker`` is a substring every match contains; testing it first spares the
+    regex for the tokens that cannot match.
+    """
+    return F.transform(tokens, lambda t: F.when(t.contains(marker) & t.rlike(keep_pattern), t).otherwise(F.lower(t)))
 
 
 def post_tokens(text: Column) -> Column:

@@ -1,9 +1,10 @@
 """Seasonal series: yearly daily series per station, their profile and tail statistics.
 
-Station rows are hash-partitioned by station once; flattening, de-duplication and the
-TMAX/TMIN pairing all group by keys that start with station, so they reuse that
-partitioning without another shuffle.  A station's history is bounded (a few
-measurements times the years recorded), so no station is a hot key.
+Copies of a station row are dropped with a map-side combined de-duplication, so even
+a row copied into a third of the table leaves each task once.  The result is
+hash-partitioned by station; flattening and the TMAX/TMIN pairing group by keys that
+start with station, so they reuse that partitioning without another shuffle.  A
+station's history is bounded (a few measurements times the years recorded).
 """
 
 from __future__ import annotations
@@ -37,7 +38,8 @@ def flatten(history: DataFrame, days: int = DAYS) -> DataFrame:
     (measurement, year) wins; items without exactly ``days`` values are dropped;
     NaN becomes null.
     """
-    items = history.repartition("station").select("station", F.posexplode("obs").alias("pos", "item"))
+    stations = history.dropDuplicates(["station"])
+    items = stations.select("station", F.posexplode("obs").alias("pos", "item"))
     firsts = items.groupBy("station", F.col("item.measurement").alias("measurement"), F.col("item.year").alias("year")).agg(
         F.min_by(F.col("item.values"), F.col("pos")).alias("values")
     )

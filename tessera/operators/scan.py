@@ -71,3 +71,30 @@ def global_positions(df: DataFrame, order: str, positions: list[int]) -> list:
     picked = indexed.withColumn("_pos", F.col("_off") + F.col("_local")).filter(F.col("_pos").isin(wanted)).collect()
     by_pos = {r["_pos"]: r for r in picked}
     return [by_pos[p] for p in positions]
+
+
+def ordered_cumsum(df: DataFrame, by: str, order: str, weight: str, out: str = "cum", total: str = "total") -> DataFrame:
+    """Add ``out``, the running sum of ``weight`` up to each row within its ``by`` group in
+    ``order``, and ``total``, the group's sum.
+
+    Rows are range-partitioned by (by, order), so a group may span partitions but no
+    partition is larger than the range partitioner makes it.  Each partition sums its
+    own rows with a bounded window; the offsets of earlier partitions come from one
+    small row per (partition, group).  A reliable checkpoint pins the partition of
+    every row, so the two uses of it agree even if tasks rerun.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    ranged = df.repartitionByRange(by, order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    parts = ranged.groupBy(by, "_pid").agg(F.sum(weight).alias("_part"))
+    earlier = Window.partitionBy(by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("_off", F.coalesce(F.sum("_part").over(earlier), F.lit(0))).withColumn(
+        total, F.sum("_part").over(Window.partitionBy(by))
+    )
+    inside = Window.partitionBy("_pid", by).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        ranged.withColumn("_local", F.sum(weight).over(inside))
+        .join(F.broadcast(parts.select(by, "_pid", "_off", total)), [by, "_pid"])
+        .withColumn(out, F.col("_off") + F.col("_local"))
+        .drop("_pid", "_local", "_off")
+    )

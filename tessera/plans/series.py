@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.scan import ordered_cumsum
 from tessera.sources.tables import read_table
 
 DAYS = 365
@@ -114,11 +115,11 @@ def tail_bounds(long: DataFrame, tails=TAILS) -> DataFrame:
     """Exact tail quantiles: the smallest value whose cumulative share reaches q.
 
     Values are first counted per (measurement, value) with map-side partial
-    aggregation, so the ordered pass per measurement walks distinct values only.
+    aggregation; the cumulative counts then come from a range-partitioned prefix
+    sum, so no task holds all distinct values of a measurement.
     """
     counts = long.groupBy("measurement", "value").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("measurement").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = counts.withColumn("cum", F.sum("c").over(w)).withColumn("total", F.sum("c").over(Window.partitionBy("measurement")))
+    cum = ordered_cumsum(counts, "measurement", "value", "c")
     aggs = []
     for name, q in tails:
         share = Fraction(str(q))

@@ -87,3 +87,14 @@ def test_paragraph_keys_across_small_blocks(spark):
             prev_empty = False
             expected[(book, no)] = para
     assert got == expected
+
+
+def test_ordered_cumsum_matches_brute_force(spark):
+    from tessera.operators.scan import ordered_cumsum
+
+    rows = [(g, float(v), (v * 3) % 5 + 1) for g in ("a", "b", "c") for v in range(0, 90, 1 if g == "a" else 7)]
+    df = spark.createDataFrame(rows, "g string, v double, w long").repartition(5)
+    got = {(r.g, r.v): (r.cum, r.total) for r in ordered_cumsum(df, "g", "v", "w").collect()}
+    for g, v, _ in rows:
+        mine = [w for g2, v2, w in rows if g2 == g]
+        assert got[(g, v)] == (sum(w for g2, v2, w in rows if g2 == g and v2 <= v), sum(mine))

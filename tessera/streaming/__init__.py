@@ -1 +1 @@
-"""Package."""
+"""Structured Streaming versions of the post jobs."""

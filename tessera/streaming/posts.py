@@ -79,34 +79,53 @@ def current_posts(spark: SparkSession, out: str) -> DataFrame:
 
 
 # Running aggregates -----------------------------------------------------------------
-
-def _overwrite(path: str):
+#
+# Counts are additive, so each micro-batch writes only its own increments under
+# increments/batch_id=<n> (replacing them if the batch is replayed); readers add the
+# increments up.  Per-batch work is proportional to the batch, not to the running
+# result.  Distinctness across batches (users, token-user pairs) is kept by
+# dropDuplicates in the state store.
+
+def _write_increments(path: str, aggregate):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        aggregate(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     return handle
 
 
+def _increments(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return I.read_if_present(spark, path, schema + ", batch_id long")
+
+
 def posts_per_group_stream(lines: DataFrame, groups: DataFrame, out: str) -> None:
     """Running posts per user group; users missing from the registry count in group 7."""
-    posts = P.posts(lines)
-    counts = V.with_groups(posts.select("user_id"), groups).groupBy("group_id").agg(F.count(F.lit(1)).alias("posts"))
-    run_to_end(counts.writeStream.outputMode("complete").foreachBatch(_overwrite(f"{out}/result")), f"{out}/checkpoint")
+    posts = V.with_groups(P.posts(lines).select("user_id"), groups)
+    count = lambda b: b.groupBy("group_id").agg(F.count(F.lit(1)).alias("posts"))
+    run_to_end(posts.writeStream.foreachBatch(_write_increments(f"{out}/increments", count)), f"{out}/checkpoint")
 
 
-def _user_totals(path: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.agg(F.count(F.lit(1)).alias("users"), F.coalesce(F.sum("posts"), F.lit(0)).cast("long").alias("posts")).write.mode(
-            "overwrite"
-        ).parquet(path)
-
-    return handle
+def posts_per_group_result(spark: SparkSession, out: str) -> DataFrame:
+    inc = _increments(spark, f"{out}/increments", "group_id int, posts bigint")
+    return inc.groupBy("group_id").agg(F.sum("posts").cast("long").alias("posts"))
 
 
 def distinct_users_stream(lines: DataFrame, out: str) -> None:
-    """Running distinct authors and posts; the state holds one counter per author."""
-    per_user = P.posts(lines).groupBy("user_id").agg(F.count(F.lit(1)).alias("posts"))
-    run_to_end(per_user.writeStream.outputMode("complete").foreachBatch(_user_totals(f"{out}/result")), f"{out}/checkpoint")
+    """Running distinct authors and posts: one stream counts posts, another the authors
+    not seen before."""
+    posts = P.posts(lines).select("user_id")
+    count = lambda b: b.agg(F.count(F.lit(1)).alias("n"))
+    run_to_end(posts.writeStream.foreachBatch(_write_increments(f"{out}/posts", count)), f"{out}/checkpoint_posts")
+    first_seen = posts.dropDuplicates(["user_id"])
+    run_to_end(first_seen.writeStream.foreachBatch(_write_increments(f"{out}/users", count)), f"{out}/checkpoint_users")
+
+
+def distinct_users_result(spark: SparkSession, out: str) -> DataFrame:
+    users = _increments(spark, f"{out}/users", "n bigint").select(F.col("n").alias("users"), F.lit(0).cast("long").alias("posts"))
+    posts = _increments(spark, f"{out}/posts", "n bigint").select(F.lit(0).cast("long").alias("users"), F.col("n").alias("posts"))
+    both = users.unionByName(posts)
+    return both.agg(
+        F.coalesce(F.sum("users"), F.lit(0)).cast("long").alias("users"), F.coalesce(F.sum("posts"), F.lit(0)).cast("long").alias("posts")
+    )
 
 
 def _stream_mentions(lines: DataFrame) -> DataFrame:
@@ -116,23 +135,26 @@ def _stream_mentions(lines: DataFrame) -> DataFrame:
 
 def token_reach_stream(lines: DataFrame, out: str) -> None:
     """Running distinct-user reach per token; the state holds the seen (token, user) pairs."""
-    reach = _stream_mentions(lines).groupBy("token").agg(F.count(F.lit(1)).alias("users"))
-    run_to_end(reach.writeStream.outputMode("complete").foreachBatch(_overwrite(f"{out}/result")), f"{out}/checkpoint")
+    count = lambda b: b.groupBy("token").agg(F.count(F.lit(1)).alias("users"))
+    run_to_end(_stream_mentions(lines).writeStream.foreachBatch(_write_increments(f"{out}/increments", count)), f"{out}/checkpoint")
 
 
-def _vocabulary_batch(path: str, min_users: int, k: int):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        V.rank_vocabulary(V.popularity(batch, min_users), k).write.mode("overwrite").parquet(path)
+def token_reach_result(spark: SparkSession, out: str) -> DataFrame:
+    inc = _increments(spark, f"{out}/increments", "token string, users bigint")
+    return inc.groupBy("token").agg(F.sum("users").cast("long").alias("users"))
 
-    return handle
 
+def vocabulary_stream(lines: DataFrame, groups: DataFrame, out: str) -> None:
+    """Keep the (group, token) user counts behind each group's vocabulary current."""
+    pairs = V.with_groups(_stream_mentions(lines), groups)
+    count = lambda b: b.groupBy("group_id", "token").agg(F.count(F.lit(1)).alias("users"))
+    run_to_end(pairs.writeStream.foreachBatch(_write_increments(f"{out}/increments", count)), f"{out}/checkpoint")
 
-def vocabulary_stream(lines: DataFrame, groups: DataFrame, out: str, min_users: int = V.MIN_USERS, k: int = V.TOP_PER_GROUP) -> None:
-    """Keep each group's most characteristic tokens current as posts arrive."""
-    counts = V.with_groups(_stream_mentions(lines), groups).groupBy("group_id", "token").agg(F.count(F.lit(1)).alias("users"))
-    run_to_end(
-        counts.writeStream.outputMode("complete").foreachBatch(_vocabulary_batch(f"{out}/result", min_users, k)), f"{out}/checkpoint"
-    )
+
+def vocabulary_result(spark: SparkSession, out: str, min_users: int = V.MIN_USERS, k: int = V.TOP_PER_GROUP) -> DataFrame:
+    inc = _increments(spark, f"{out}/increments", "group_id int, token string, users bigint")
+    counts = inc.groupBy("group_id", "token").agg(F.sum("users").cast("long").alias("users"))
+    return V.rank_vocabulary(V.popularity(counts, min_users), k)
 
 
 # Queries over a folder of tables ----------------------------------------------------
@@ -141,10 +163,6 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return post_line_stream(spark, table_pattern(data_dir, "post_lines"))
 
 
-def _result(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    return I.read_if_present(spark, f"{out}/result", schema)
-
-
 def stream_post_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_post_ingest")
     ingest_stream(_lines(spark, data_dir), out)
@@ -154,22 +172,22 @@ def stream_post_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_posts_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_posts_per_group")
     posts_per_group_stream(_lines(spark, data_dir), read_table(spark, data_dir, "user_groups"), out)
-    return _result(spark, out, "group_id int, posts bigint")
+    return posts_per_group_result(spark, out)
 
 
 def stream_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_distinct_users")
     distinct_users_stream(_lines(spark, data_dir), out)
-    return _result(spark, out, "users bigint, posts bigint")
+    return distinct_users_result(spark, out)
 
 
 def stream_token_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_token_reach")
     token_reach_stream(_lines(spark, data_dir), out)
-    return _result(spark, out, "token string, users bigint")
+    return token_reach_result(spark, out)
 
 
 def stream_group_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_group_vocabulary")
     vocabulary_stream(_lines(spark, data_dir), read_table(spark, data_dir, "user_groups"), out)
-    return _result(spark, out, "group_id int, rnk int, token string, popularity double")
+    return vocabulary_result(spark, out)

@@ -112,7 +112,7 @@ def test_stream_counts_survive_restart(spark, scratch):
     lines.filter(F.col("line_id") > 5).coalesce(1).write.parquet(f"{landing}/part=1")
     ST.posts_per_group_stream(ST.post_line_stream(spark, f"{landing}/*"), groups, os.path.join(scratch, "ppg"))
     ST.distinct_users_stream(ST.post_line_stream(spark, f"{landing}/*"), os.path.join(scratch, "users"))
-    got = {r.group_id: r.posts for r in spark.read.parquet(os.path.join(scratch, "ppg", "result")).collect()}
+    got = {r.group_id: r.posts for r in ST.posts_per_group_result(spark, os.path.join(scratch, "ppg")).collect()}
     assert got == {0: 2, 3: 2, 7: 2}
-    users = spark.read.parquet(os.path.join(scratch, "users", "result")).collect()[0]
+    users = ST.distinct_users_result(spark, os.path.join(scratch, "users")).collect()[0]
     assert (users.users, users.posts) == (4, 6)

@@ -154,12 +154,21 @@ COMPONENT_DDL = "measurement string, component int, eigval double, share double,
 
 
 def fit_model(series: DataFrame, days: int = S.DAYS, k: int = COMPONENTS) -> SeriesModel:
+    """Two passes over ``series`` (daily means, then centred moments), kept in memory
+    between them and released once the model is collected, unless the caller had
+    already cached it."""
     spark = series.sparkSession
-    means = [(r["measurement"], list(r["slot_mean"])) for r in S.profile_arrays(S.profile(series)).select("measurement", "slot_mean").collect()]
-    slot_means = spark.createDataFrame(means, "measurement string, slot_mean array<double>")
-    centered = S.center(series, slot_means)
-    mom = cross_moments(centered, "measurement", "centered", days).withColumnRenamed("key", "measurement")
-    comps = [tuple(r) for r in components(mom, k).select("measurement", "component", "eigval", "share", "vector").collect()]
+    owned = not series.is_cached
+    cached = series.persist() if owned else series
+    try:
+        means = [(r["measurement"], list(r["slot_mean"])) for r in S.profile_arrays(S.profile(cached)).select("measurement", "slot_mean").collect()]
+        slot_means = spark.createDataFrame(means, "measurement string, slot_mean array<double>")
+        centered = S.center(cached, slot_means)
+        mom = cross_moments(centered, "measurement", "centered", days).withColumnRenamed("key", "measurement")
+        comps = [tuple(r) for r in components(mom, k).select("measurement", "component", "eigval", "share", "vector").collect()]
+    finally:
+        if owned:
+            cached.unpersist()
     return SeriesModel(slot_means, spark.createDataFrame(comps, COMPONENT_DDL))
 
 

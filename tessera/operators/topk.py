@@ -24,5 +24,6 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rnk") ->
     keeps ``k`` rows per task instead of sorting everything.
     """
     limited = df.orderBy(*order).limit(k)
-    w = Window.orderBy(*order)
+    # Only the k kept rows are numbered, so one window partition is enough.
+    w = Window.partitionBy(F.lit(0)).orderBy(*order)
     return limited.withColumn(rank_col, F.row_number().over(w))

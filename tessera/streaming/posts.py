@@ -94,7 +94,33 @@ def _write_increments(path: str, aggregate):
 
 
 def _increments(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return I.read_if_present(spark, path, schema + ", batch_id long")
+    """The increments under ``path`` not yet folded into its latest compaction, plus that
+    compaction; callers add them up by key."""
+    inc = I.read_if_present(spark, f"{path}", schema + ", batch_id long")
+    folded = I.read_if_present(spark, f"{path}_compacted", schema + ", upto long")
+    latest = folded.agg(F.max("upto").alias("upto")).collect()[0]["upto"]
+    if latest is None:
+        return inc.drop("batch_id")
+    return folded.filter(F.col("upto") == latest).drop("upto").unionByName(inc.filter(F.col("batch_id") > latest).drop("batch_id"))
+
+
+def compact_increments(spark: SparkSession, path: str, schema: str, keys: list[str]) -> None:
+    """Fold every increment under ``path`` into one new folder ``<path>_compacted/upto=<n>``.
+
+    Readers then use that folder and only the increments of later batches, so reading
+    costs work in proportion to the keys, not to the number of batches.  Nothing is
+    deleted; older increments are just no longer read.
+    """
+    inc = I.read_if_present(spark, f"{path}", schema + ", batch_id long")
+    upto = inc.agg(F.max("batch_id").alias("m")).collect()[0]["m"]
+    if upto is None:
+        return
+    values = [c.strip().split(" ")[0] for c in schema.split(",") if c.strip().split(" ")[0] not in keys]
+    current = _increments(spark, path, schema)
+    folded = current.groupBy(*keys).agg(*[F.sum(v).cast("long").alias(v) for v in values]) if keys else current.agg(
+        *[F.sum(v).cast("long").alias(v) for v in values]
+    )
+    folded.write.mode("overwrite").parquet(f"{path}_compacted/upto={upto}")
 
 
 def posts_per_group_stream(lines: DataFrame, groups: DataFrame, out: str) -> None:

@@ -116,3 +116,20 @@ def test_stream_counts_survive_restart(spark, scratch):
     assert got == {0: 2, 3: 2, 7: 2}
     users = ST.distinct_users_result(spark, os.path.join(scratch, "users")).collect()[0]
     assert (users.users, users.posts) == (4, 6)
+
+
+def test_compacted_increments_give_the_same_counts(spark, scratch):
+    lines = _lines(spark)
+    landing = os.path.join(scratch, "landing")
+    out = os.path.join(scratch, "reach")
+    lines.filter(F.col("line_id") <= 5).coalesce(1).write.parquet(f"{landing}/part=0")
+    ST.token_reach_stream(ST.post_line_stream(spark, f"{landing}/*"), out)
+    before = sorted(tuple(r) for r in ST.token_reach_result(spark, out).collect())
+    ST.compact_increments(spark, f"{out}/increments", "token string, users bigint", ["token"])
+    assert sorted(tuple(r) for r in ST.token_reach_result(spark, out).collect()) == before
+    lines.filter(F.col("line_id") > 5).coalesce(1).write.parquet(f"{landing}/part=1")
+    ST.token_reach_stream(ST.post_line_stream(spark, f"{landing}/*"), out)
+    whole = sorted(tuple(r) for r in ST.token_reach_result(spark, out).collect())
+    assert dict(whole)["hello"] == 1 and dict(whole)["first"] == 1
+    ST.compact_increments(spark, f"{out}/increments", "token string, users bigint", ["token"])
+    assert sorted(tuple(r) for r in ST.token_reach_result(spark, out).collect()) == whole

@@ -86,6 +86,14 @@ def read_records(spark: SparkSession, path: str, delimiter: str = LINE_BREAK + L
 
 
 def read_manifest(spark: SparkSession, manifest_path: str) -> DataFrame:
-    """The lines of every file named in a manifest file, one trimmed path per line."""
-    paths = [r.path for r in spark.read.text(manifest_path).select(F.trim("value").alias("path")).collect() if r.path]
+    """The lines of every file named in a manifest file, one path per line.
+
+    Paths lose surrounding blanks, tabs and line breaks, and a path listed twice is
+    read once; the list of paths (not their lines) is held by the driver to plan the
+    scan.
+    """
+    from tessera.sources.posts import clean_path
+
+    listed = spark.read.text(manifest_path).select(clean_path(F.col("value")).alias("path")).distinct()
+    paths = sorted(r.path for r in listed.collect() if r.path)
     return spark.read.text(paths) if paths else spark.createDataFrame([], "value string")

@@ -98,3 +98,21 @@ def test_ordered_cumsum_matches_brute_force(spark):
     for g, v, _ in rows:
         mine = [w for g2, v2, w in rows if g2 == g]
         assert got[(g, v)] == (sum(w for g2, v2, w in rows if g2 == g and v2 <= v), sum(mine))
+
+
+def test_manifest_and_record_readers(spark, scratch):
+    import os
+
+    from tessera.sources.text import read_manifest, read_records
+
+    a, b, m, book = (os.path.join(scratch, n) for n in ("a.txt", "b.txt", "m.txt", "book.txt"))
+    with open(a, "w") as f:
+        f.write("x\ny\n")
+    with open(b, "w") as f:
+        f.write("z\n")
+    with open(m, "w") as f:
+        f.write(f" {a}\t\n{b}  \n{a}\n\n")
+    assert sorted(r.value for r in read_manifest(spark, m).collect()) == ["x", "y", "z"]
+    with open(book, "w", newline="") as f:
+        f.write("One\r\ntwo\r\n\r\nThree\r\n\r\n")
+    assert [r.value for r in read_records(spark, book).collect()] == ["One\r\ntwo", "Three"]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -56,9 +55,5 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
-    """A new folder, unique to this run of ``job``, under the shared folder."""
-    base = shared_dir(spark)
-    path = f"{base}/tessera/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The path of a new folder, unique to this run of ``job``, under the shared folder; Spark creates it on writing."""
+    return f"{shared_dir(spark)}/tessera/{job}/{uuid.uuid4().hex}"

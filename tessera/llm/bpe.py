@@ -160,7 +160,10 @@ class WordBpe:
         return " ".join(map(self.names.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-_load = cache(WordBpe)
+@cache
+def _load(vocabulary: str) -> WordBpe:
+    """One encoder for each worker and vocabulary, with the words it remembers."""
+    return WordBpe(vocabulary)
 
 
 def _in_slices(texts: pa.Array, most_bytes: int = 4 << 20) -> Iterator[list]:

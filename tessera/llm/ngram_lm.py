@@ -27,6 +27,8 @@ from tessera.sources.tables import read_table
 
 #: Bytes of training text for each bucket of the model; a bucket is counted in one task's memory.
 BUCKET_BYTES = 24 << 20
+#: Tokens whose bigrams a task adds up before it passes them on.
+COUNTED_TOKENS = 2_000_000
 HELD_OUT_FOLD, FOLDS = 2, 7
 _START, _END = np.uint64(0x6C62272E07BB0142), np.uint64(0x27D4EB2F165667C5)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -125,13 +127,22 @@ def train(texts: DataFrame, text: str = "text", bucket_bytes: int = BUCKET_BYTES
     path = _mounted(shared) + "/arrays"
     os.makedirs(path)
 
+    def summed(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        word, before = (np.concatenate(x) for x in zip(*found))
+        (before, word), (n,) = _sum_equal((before, word), (np.ones(len(word), np.uint32),))
+        return _packed(_bucket(before, buckets), {"before": before, "word": word, "n": n.astype(np.uint32)})
+
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
         for batch in batches:
-            found = [_tokens(w)[:2] for w in word_blocks(batch.column(0), SPACES, True)]
-            if found:
-                word, before = (np.concatenate(x) for x in zip(*found))
-                (before, word), (n,) = _sum_equal((before, word), (np.ones(len(word), np.uint32),))
-                yield _packed(_bucket(before, buckets), {"before": before, "word": word, "n": n.astype(np.uint32)})
+            for words in word_blocks(batch.column(0), SPACES, True):
+                found.append(_tokens(words)[:2])
+                size += len(found[-1][0])
+                if size >= COUNTED_TOKENS:
+                    yield summed(found)
+                    found, size = [], 0
+        if found:
+            yield summed(found)
 
     def count(table: pa.Table) -> pa.Table:
         at = table["bucket"][0].as_py()

@@ -24,7 +24,7 @@ from tessera.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 #: Distinct words and pieces after which a worker forgets those that it hasn't met lately.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
 #: Words up to this many bytes are merged many at a time.
 _SHORT = 64
 _NEVER = np.int32(2**31 - 1)
@@ -166,7 +166,7 @@ def _load(vocabulary: str) -> WordBpe:
     return WordBpe(vocabulary)
 
 
-def _in_slices(texts: pa.Array, most_bytes: int = 4 << 20) -> Iterator[list]:
+def _in_slices(texts: pa.Array, most_bytes: int = 2 << 20) -> Iterator[list]:
     """The array's values in lists of a few megabytes, whatever the length of each."""
     part, size = [], 0
     for value in texts:
@@ -176,7 +176,8 @@ def _in_slices(texts: pa.Array, most_bytes: int = 4 << 20) -> Iterator[list]:
         if size > most_bytes:
             yield part
             part, size = [], 0
-    yield part
+    if part:
+        yield part
 
 
 def encode(text: Column | str, vocabulary: str) -> Column:
@@ -190,7 +191,8 @@ def encode(text: Column | str, vocabulary: str) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = _load(vocabulary)
         for texts in batches:
-            yield pa.array([ids for part in _in_slices(texts) for ids in bpe.encode([t or "" for t in part])], pa.binary())
+            for part in _in_slices(texts):
+                yield pa.array(bpe.encode([t or "" for t in part]), pa.binary())
 
     return arrow_udf(run, "binary").asNondeterministic()(text)
 
@@ -202,11 +204,26 @@ def decode(ids: Column | str, vocabulary: str) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = _load(vocabulary)
         for rows in batches:
-            yield pa.array([bpe.decode(ids or b"") for part in _in_slices(rows) for ids in part], pa.string())
+            for part in _in_slices(rows):
+                yield pa.array([bpe.decode(ids or b"") for ids in part], pa.string())
 
     return arrow_udf(run, "string").asNondeterministic()(ids)
 
 
+def round_trip(text: Column | str, vocabulary: str) -> Column:
+    """Struct of a text's ``ids``, as ``encode`` gives them, and ``decoded``, as ``decode`` reads them."""
+    from pyspark.sql.pandas.functions import arrow_udf
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = _load(vocabulary)
+        for texts in batches:
+            for part in _in_slices(texts):
+                ids = bpe.encode([t or "" for t in part])
+                yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(bpe.decode, ids), pa.string())], names=["ids", "decoded"])
+
+    return arrow_udf(run, "ids: binary, decoded: string").asNondeterministic()(text)
+
+
 def read_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> str:
     """The vocabulary file's content, read on the driver (a few megabytes); ``folder``
     defaults to the environment variable TOKENIZER_DIR."""
@@ -214,18 +231,14 @@ def read_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> str:
         return f.read()
 
 
-def with_tokens(docs: DataFrame, text: str = "text", ids: str = "ids", decoded: str = "decoded", folder: str | None = None) -> DataFrame:
-    """Add a text's token ids and the text decoded from them (replacing columns of those names)."""
-    vocabulary = read_vocabulary(folder)
-    return docs.withColumn(ids, encode(text, vocabulary)).withColumn(decoded, decode(ids, vocabulary))
-
-
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of tokens of every document, with digests of its ids and its decoded text."""
     return token_digests(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
-def token_digests(docs: DataFrame) -> DataFrame:
-    return with_tokens(docs).select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256")
+def token_digests(docs: DataFrame, text: str = "text", folder: str | None = None) -> DataFrame:
+    """``doc_id``, ``n_tokens``, and SHA-256 of a text's token ids and of the text decoded from them."""
+    t = F.col("_tokens")
+    return docs.select("doc_id", round_trip(text, read_vocabulary(folder)).alias("_tokens")).select(
+        "doc_id", (F.octet_length(t.ids) / 4).cast("long").alias("n_tokens"), F.sha2(t.ids, 256).alias("ids_sha256"), F.sha2(t.decoded.cast("binary"), 256).alias("decoded_sha256")
     )

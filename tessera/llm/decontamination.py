@@ -23,6 +23,8 @@ from tessera.sources.tables import read_table
 WINDOW_WORDS = 13
 #: Benchmark text searched in one pass over the documents; more text takes more passes.
 PHRASE_BYTES = 8 << 20
+#: Training text under one index.
+INDEX_BYTES = 2 << 20
 MIN_SHARE_OF_WORDS = 20  # contaminated from one hit word in twenty
 
 SEPARATORS = bytes(b for b in range(256) if b not in LETTERS_AND_DIGITS)
@@ -106,7 +108,7 @@ def _search(phrases: Phrases) -> Callable[[Iterator[tuple[pa.Array, pa.Array]]],
     def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, before in batches:
             before, out = before.to_pylist(), []
-            for words in word_blocks(texts, SEPARATORS, True):
+            for words in word_blocks(texts, SEPARATORS, True, INDEX_BYTES):
                 out += block(words, before[len(out) : len(out) + len(words)])
             yield pa.array(out, _FOUND)
 

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 SPACES = b" \t\n\x0b\x0c\r"
 LETTERS_AND_DIGITS = bytes(range(0x30, 0x3A)) + bytes(range(0x41, 0x5B)) + bytes(range(0x61, 0x7B)) + bytes(range(0x80, 0x100))
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 512 << 10
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0x2545F4914F6CDD1D
@@ -105,7 +105,7 @@ def _words(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray, fold_case:
     return Words(data, bounds, starts, ends, np.searchsorted(starts, bounds), hashes, sums)
 
 
-def word_blocks(texts: pa.Array, separators: bytes = SPACES, fold_case: bool = False, block_bytes: int = BLOCK_BYTES) -> Iterator[Words]:
+def word_blocks(texts: pa.Array, separators: bytes = SPACES, fold_case: bool = False, block_bytes: int | None = None) -> Iterator[Words]:
     """Cut ``texts`` into blocks of whole texts and find the words of each block.
 
     Words are the longest runs of bytes that aren't ``separators``.  With
@@ -116,7 +116,7 @@ def word_blocks(texts: pa.Array, separators: bytes = SPACES, fold_case: bool = F
     inside = ~byte_mask(separators)
     at = 0
     while at < len(bounds) - 1:
-        to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + block_bytes, "right")) - 1)
+        to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + (block_bytes or BLOCK_BYTES), "right")) - 1)
         yield _words(data[bounds[at] : bounds[to]], bounds[at : to + 1] - bounds[at], inside, fold_case)
         at = to
 

@@ -20,6 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.text_udf import apply_to_texts
 from tessera.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
@@ -186,34 +187,28 @@ def encode(text: Column | str, vocabulary: str) -> Column:
     ``vocabulary`` is the content of the vocabulary file.  A null text has no tokens.
     The names of special tokens inside a text become those tokens.
     """
-    from pyspark.sql.pandas.functions import arrow_udf
-
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = _load(vocabulary)
         for texts in batches:
             for part in _in_slices(texts):
                 yield pa.array(bpe.encode([t or "" for t in part]), pa.binary())
 
-    return arrow_udf(run, "binary").asNondeterministic()(text)
+    return apply_to_texts(run, "binary", text)
 
 
 def decode(ids: Column | str, vocabulary: str) -> Column:
     """Text of binary token ids: the tokens' names joined by spaces (null: empty)."""
-    from pyspark.sql.pandas.functions import arrow_udf
-
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = _load(vocabulary)
         for rows in batches:
             for part in _in_slices(rows):
                 yield pa.array([bpe.decode(ids or b"") for ids in part], pa.string())
 
-    return arrow_udf(run, "string").asNondeterministic()(ids)
+    return apply_to_texts(run, "string", ids)
 
 
 def round_trip(text: Column | str, vocabulary: str) -> Column:
     """Struct of a text's ``ids``, as ``encode`` gives them, and ``decoded``, as ``decode`` reads them."""
-    from pyspark.sql.pandas.functions import arrow_udf
-
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = _load(vocabulary)
         for texts in batches:
@@ -221,7 +216,7 @@ def round_trip(text: Column | str, vocabulary: str) -> Column:
                 ids = bpe.encode([t or "" for t in part])
                 yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(bpe.decode, ids), pa.string())], names=["ids", "decoded"])
 
-    return arrow_udf(run, "ids: binary, decoded: string").asNondeterministic()(text)
+    return apply_to_texts(run, "ids: binary, decoded: string", text)
 
 
 def read_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> str:

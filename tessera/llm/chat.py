@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, processors
 
+from tessera.llm.text_udf import apply_to_texts
+
 #: A turn is START role TURN text END; the three marks are single tokens.
 START, TURN, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 VOCABULARY = "byte_bpe_50k.json"
@@ -77,13 +79,11 @@ def _format(turns: list[dict], spec: str) -> dict:
 
 
 def _formatted(turns: Column, spec: str) -> Column:
-    from pyspark.sql.pandas.functions import arrow_udf
-
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for conversations in batches:
             yield pa.array((_format(c.as_py() or [], spec) for c in conversations), _FORMATTED, size=len(conversations))
 
-    return arrow_udf(run, FORMATTED_TYPE).asNondeterministic()(turns)
+    return apply_to_texts(run, FORMATTED_TYPE, turns)
 
 
 def format_conversations(turns: DataFrame, folder: str | None = None, vocabulary: str = VOCABULARY) -> DataFrame:
@@ -104,13 +104,11 @@ def format_conversations(turns: DataFrame, folder: str | None = None, vocabulary
 def check_conversations(formatted: DataFrame) -> DataFrame:
     """What can be read back from formatted conversations: number and digest of the turns,
     length and digest of the text under the loss mask, and the formatted length."""
-    from pyspark.sql.pandas.functions import arrow_udf
-
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield pa.array(([{"role": r, "text": t} for r, t in read_turns(x.as_py() or "")] for x in texts), pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())])), size=len(texts))
 
-    turns = formatted.withColumn("turns", arrow_udf(run, "array<struct<role: string, text: string>>").asNondeterministic()("formatted"))
+    turns = formatted.withColumn("turns", apply_to_texts(run, "array<struct<role: string, text: string>>", "formatted"))
     said = F.transform("loss_spans", lambda s: F.substring(F.col("formatted"), (s["start"] + 1).cast("int"), (s["end"] - s["start"]).cast("int")))
     said = F.array_join(F.transform(said, lambda t: F.regexp_replace(t, r"<=(=*)\|", r"<$1|")), "")
     told = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")

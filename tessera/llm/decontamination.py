@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.fm_index import FMIndex
+from tessera.llm.text_udf import apply_to_texts
 from tessera.llm.words import LETTERS_AND_DIGITS, Words, covered, sums_between, word_blocks
 from tessera.sources.tables import read_table
 
@@ -142,11 +143,9 @@ def find_passages(
     The items pass through the driver in blocks of ``phrase_bytes``; each block is
     one more pass over the documents without a shuffle.
     """
-    from pyspark.sql.pandas.functions import arrow_udf
-
     found: Column = F.lit(None).cast(f"struct<{FOUND_TYPE}>")
     for phrases in _phrase_blocks(items.select(F.col(item_id).cast("string"), item_text), window, phrase_bytes):
-        docs = docs.withColumn(out, arrow_udf(_search(phrases), FOUND_TYPE).asNondeterministic()(F.col(text), found))
+        docs = docs.withColumn(out, apply_to_texts(_search(phrases), FOUND_TYPE, F.col(text), found))
         found = F.col(out)
     return docs
 

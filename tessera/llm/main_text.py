@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.text_udf import apply_to_texts
 from tessera.sources.tables import read_table
 
 #: Elements that never hold an article's text.
@@ -200,13 +201,11 @@ def main_text(html: Column | str) -> Column:
 
     Inside a block, white space counts as one blank; character references are decoded.
     """
-    from pyspark.sql.pandas.functions import arrow_udf
-
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for pages in batches:
             yield pa.array((extract(p.as_py()) for p in pages), pa.string(), size=len(pages))
 
-    return arrow_udf(run, "string").asNondeterministic()(html)
+    return apply_to_texts(run, "string", html)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.text_udf import apply_to_texts
 from tessera.llm.words import SPACES, Words, mix, sums_between, word_blocks
 from tessera.session import run_dir
 from tessera.sources.tables import read_table
@@ -230,15 +231,13 @@ def log_probability(text: Column | str, model: Model) -> Column:
 
     The perplexity is 10 to the power of -score / n_tokens.  A null text is an empty one.
     """
-    from pyspark.sql.pandas.functions import arrow_udf
-
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             found = [_score(w, model) for w in word_blocks(texts, SPACES, True)]
             kinds = {"n_tokens": np.int64, "n_known": np.int64, "base_score": np.float64, "score": np.float64}
             yield pa.StructArray.from_arrays([pa.array(np.concatenate([f[c] for f in found] or [np.zeros(0)]).astype(k)) for c, k in kinds.items()], names=list(kinds))
 
-    return arrow_udf(run, "n_tokens: bigint, n_known: bigint, base_score: double, score: double").asNondeterministic()(text)
+    return apply_to_texts(run, "n_tokens: bigint, n_known: bigint, base_score: double, score: double", text)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

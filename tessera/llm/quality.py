@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.text_udf import apply_to_texts
 from tessera.llm.words import SPACES, Words, byte_mask, covered, sums_between, window_hashes, word_blocks
 from tessera.sources.tables import read_table
 
@@ -98,9 +99,7 @@ def repetition(text: Column | str) -> Column:
     Words are runs without ASCII white space, compared with their case.  A null text
     counts as an empty one: no words, all counts and shares zero.
     """
-    from pyspark.sql.pandas.functions import arrow_udf
-
-    return arrow_udf(_repetition, QUALITY_TYPE).asNondeterministic()(text)  # so that Spark evaluates it once a row
+    return apply_to_texts(_repetition, QUALITY_TYPE, text)  # so that Spark evaluates it once a row
 
 
 def judge(docs: DataFrame, text: str = "text", out: str = "quality") -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tessera.llm.components import connected_components
+from tessera.llm.text_udf import apply_to_texts
 from tessera.session import run_dir
 from tessera.sources.tables import read_table
 
@@ -55,13 +56,11 @@ def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Colum
     A bit is set if it is set in over half the shingles' XXH64 hashes.  A text of fewer
     words is one shingle; a null text or one without words gives zero.
     """
-    from pyspark.sql.pandas.functions import arrow_udf
-
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield pa.array((_fingerprint(t.as_py(), shingle_words) for t in texts), pa.int64(), size=len(texts))
 
-    return arrow_udf(run, "bigint").asNondeterministic()(text)
+    return apply_to_texts(run, "bigint", text)
 
 
 def _masks(bits: range, flips: int) -> list[int]:
@@ -69,17 +68,23 @@ def _masks(bits: range, flips: int) -> list[int]:
     return [m - (1 << 64) if m >> 63 else m for m in (sum(1 << b for b in c) for c in combinations(bits, flips))]
 
 
+def _spread(prints: DataFrame) -> DataFrame:
+    """Fingerprints dealt out to all tasks: they take little room, but each is about to
+    become many rows, so their partitions mustn't be joined by size."""
+    return prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fp")
+
+
 def _with_neighbours(prints: DataFrame) -> DataFrame:
     """The fingerprints of which some other shares a half, up to one bit."""
-    low, halves = (1 << 32) - 1, []
-    for at, half in enumerate((F.col("fp").bitwiseAND(low), F.shiftrightunsigned("fp", 32))):
-        around = F.transform(F.array(*map(F.lit, [0, *_masks(range(32), 1)])), lambda m: half.bitwiseXOR(m))
-        halves.append(prints.select("fp", half.alias("own"), F.lit(at).alias("at"), F.explode(around).alias("half")))
-    around = halves[0].union(halves[1])
-    # A half met by a fingerprint that owns it and by any other one.
-    met = around.groupBy("at", "half").agg(F.min("fp").alias("a"), F.max("fp").alias("b"), F.max((F.col("own") == F.col("half")).cast("int")).alias("owned"))
-    met = met.filter("a <> b and owned = 1").select("at", "half")
-    return around.join(met, ["at", "half"], "left_semi").select("fp").distinct()
+    around = lambda half: F.explode(F.transform(F.array(*map(F.lit, [0, *_masks(range(32), 1)])), lambda m: half.bitwiseXOR(m)))
+    halves = F.col("fp").bitwiseAND((1 << 32) - 1), F.shiftrightunsigned("fp", 32)
+    own = _spread(prints).select("fp", F.explode(F.array(*(F.struct(F.lit(at).alias("at"), half.alias("half")) for at, half in enumerate(halves)))).alias("o")).select("fp", "o.*")
+    # A half met by a fingerprint that owns it and by any other one; few are.
+    met = own.select("fp", "at", F.col("half").alias("own"), around(F.col("half")).alias("half")).groupBy("at", "half").agg(
+        F.min("fp").alias("a"), F.max("fp").alias("b"), F.max((F.col("own") == F.col("half")).cast("int")).alias("owned")
+    )
+    met = met.filter("a <> b and owned = 1").select("at", around(F.col("half")).alias("half"))
+    return own.join(met, ["at", "half"], "left_semi").select("fp").distinct()
 
 
 def links(prints: DataFrame) -> DataFrame:
@@ -90,7 +95,7 @@ def links(prints: DataFrame) -> DataFrame:
     one, two = _masks(range(64), 1), _masks(range(32), 2) + _masks(range(32, 64), 2)
     near = F.transform(F.array(*map(F.lit, one)), lambda m: F.col("fp").bitwiseXOR(m))
     far = F.transform(F.array(*map(F.lit, two)), lambda m: F.col("fp").bitwiseXOR(m))
-    even = F.bit_count("fp") % 2 == 0
+    even, prints = F.bit_count("fp") % 2 == 0, _spread(prints)
     around = prints.select("fp", F.explode(near).alias("at"), F.lit(True).alias("close")).union(
         prints.filter(even).select("fp", F.explode(far).alias("at"), F.lit(False).alias("close"))
     )

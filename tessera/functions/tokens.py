@@ -30,7 +30,7 @@ TOKEN_CLASSES = (
     ("compound", r"[A-Za-z][A-Za-z'_-]+[A-Za-z]"),
     ("number", rf"[+-]?{D}+[,/.:-]{D}+[+-]?"),
     ("word", rf"{W}+"),
-    ("ellipsis", rf"\.(?:{S}*\.)+"),
+    ("ellipsis", rf"\.[.{S[1:-1]}]*\."),
     ("other", NOT_S),
 )
 

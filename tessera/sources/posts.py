@@ -1,26 +1,13 @@
 """Raw post stream lines: manifests of files, JSON parsing and line classification.
 
-Parsing stays in the JVM: ``from_json`` with a minimal declared schema reads only
-the fields the jobs use, and malformed lines come back as nulls instead of errors.
+Parsing stays in the JVM: each line is read once as a variant, which keeps the type of
+every member, and malformed lines come back as nulls instead of errors.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# The fields of a post line that the jobs read.  Notices carry a delete or limit member.
-POST_SCHEMA = T.StructType(
-    [
-        T.StructField("id_str", T.StringType()),
-        T.StructField("created_at", T.StringType()),
-        T.StructField("text", T.StringType()),
-        T.StructField("user", T.StructType([T.StructField("id_str", T.StringType())])),
-        T.StructField("delete", T.StringType()),
-        T.StructField("limit", T.StringType()),
-    ]
-)
 
 # Blanks, tabs, carriage returns and line feeds around a hand-typed path.
 PATH_PADDING = r"^[ \t\r\n]+|[ \t\r\n]+$"
@@ -49,13 +36,36 @@ def manifest_lines(lines: DataFrame, manifests: DataFrame, manifest: str) -> Dat
 
 
 def with_parsed(lines: DataFrame) -> DataFrame:
-    """Add ``j``, the parsed post fields of ``value`` (all null for malformed lines).
+    """Add ``j``: the members of a line that is exactly one JSON object (all null otherwise).
+
+    Parsers stop after a complete value and ignore what follows.  So the line is parsed
+    as the first item of a list that goes on with the line's own hash: the hash is found
+    behind it only if the line holds one whole value.  A repeated member name makes
+    a line unreadable.
 
     The parse sits in a one-element generator: filters on ``j`` cannot be pushed
-    below it, so the optimizer never copies the JSON parse into each condition and
+    below it, so the optimizer never copies the parse into each condition and
     every line is parsed once.
     """
-    return lines.select("*", F.explode(F.array(F.from_json(F.col("value"), POST_SCHEMA))).alias("j"))
+    mark = F.xxhash64("value").cast("string")
+    parsed = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit(',"'), mark, F.lit('"]')))
+    v = F.col("_v")
+
+    def kind(path: str) -> Column:
+        return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+
+    def text(path: str) -> Column:
+        return F.when(kind(path) == "STRING", F.try_variant_get(v, path, "string"))
+
+    whole = kind("$[0]").startswith("OBJECT") & (text("$[1]") == mark)
+    found = F.struct(
+        text("$[0].id_str").alias("id_str"),
+        text("$[0].created_at").alias("created_at"),
+        text("$[0].text").alias("text"),
+        F.struct(text("$[0].user.id_str").alias("id_str")).alias("user"),
+        (kind("$[0].delete").isNotNull() | kind("$[0].limit").isNotNull()).alias("notice"),
+    )
+    return lines.select("*", F.explode(F.array(parsed)).alias("_v")).withColumn("j", F.when(whole, found)).drop("_v")
 
 
 def is_post() -> Column:
@@ -66,12 +76,7 @@ def is_post() -> Column:
 
 def reject_reason() -> Column:
     """Why a parsed non-post line is rejected: broken, notice or incomplete."""
-    keys = F.json_object_keys(F.col("value"))
-    return (
-        F.when(keys.isNull(), F.lit("broken"))
-        .when(F.array_contains(keys, "delete") | F.array_contains(keys, "limit"), F.lit("notice"))
-        .otherwise(F.lit("incomplete"))
-    )
+    return F.when(F.col("j").isNull(), F.lit("broken")).when(F.col("j.notice"), F.lit("notice")).otherwise(F.lit("incomplete"))
 
 
 def parse_created_at(text: Column) -> Column:

@@ -53,8 +53,8 @@ def _ingest_batch(out: str):
         spark = batch.sparkSession
         staged = I.classify(batch).persist()
         try:
-            posts, rejected = I.resolve(staged)
-            rejected.write.mode("overwrite").parquet(f"{out}/rejected/batch_id={batch_id}")
+            posts = I.earliest_posts(staged.filter(F.col("kind") == "post"))
+            staged.select("line_id", "kind").write.mode("overwrite").parquet(f"{out}/lines/batch_id={batch_id}")
             previous = latest_version(spark, out, before=batch_id)
             table = posts if previous is None else I.merge(spark.read.parquet(previous), posts)
             path = f"{out}/posts/v={batch_id:012d}"
@@ -78,6 +78,17 @@ def current_posts(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def current_rejections(spark: SparkSession, out: str) -> DataFrame:
+    """(line_id, reason) of every line so far that isn't the kept line of a post.
+
+    Each batch records what kind of line each of its lines is.  Which post lines are
+    repeats follows from the current posts table, in whatever batch the post came.
+    """
+    lines = I.read_if_present(spark, f"{out}/lines", "line_id bigint, kind string, batch_id bigint")
+    rejected = lines.join(current_posts(spark, out), "line_id", "left_anti")
+    return rejected.select("line_id", F.when(F.col("kind") == "post", "repeat").otherwise(F.col("kind")).alias("reason"))
+
+
 # Running aggregates -----------------------------------------------------------------
 #
 # Counts are additive, so each micro-batch writes only its own increments under
@@ -217,3 +228,10 @@ def stream_group_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_group_vocabulary")
     vocabulary_stream(_lines(spark, data_dir), read_table(spark, data_dir, "user_groups"), out)
     return vocabulary_result(spark, out)
+
+
+def stream_post_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected lines of the streaming ingest over the whole post table."""
+    out = run_dir(spark, "stream_post_rejections")
+    ingest_stream(post_line_stream(spark, table_pattern(data_dir, "post_lines")), out)
+    return current_rejections(spark, out)

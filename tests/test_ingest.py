@@ -37,12 +37,16 @@ def _lines(spark):
     return spark.createDataFrame(data, SCHEMAS["post_lines"])
 
 
+def _files(spark, names):
+    return spark.createDataFrame([(n,) for n in names], "source_file string")
+
+
 def _table(df):
     return sorted(tuple(r) for r in df.select(*I.POST_COLUMNS).collect())
 
 
 def test_ingest_keeps_the_earliest_line_and_reasons(spark, scratch):
-    posts = I.ingest_files(spark, _lines(spark), ["f/a", "f/b", "f/c", "f/d", "f/missing"], scratch, files_per_step=2)
+    posts = I.ingest_files(_lines(spark), _files(spark, ["f/a", "f/b", "f/c", "f/d", "f/missing"]), scratch, files_per_step=2)
     got = {r.post_id: (r.line_id, r.created_at) for r in posts.collect()}
     assert got == {
         "p1": (1, dt.datetime(2029, 6, 1, 0, 11, 12)),
@@ -55,24 +59,39 @@ def test_ingest_keeps_the_earliest_line_and_reasons(spark, scratch):
 
 
 def test_only_listed_files_are_read(spark, scratch):
-    posts = I.ingest_files(spark, _lines(spark), ["f/a"], scratch)
+    posts = I.ingest_files(_lines(spark), _files(spark, ["f/a"]), scratch)
     assert sorted(r.line_id for r in posts.collect()) == [1, 2]
 
 
 def test_restart_replaces_partial_output(spark, scratch):
     lines = _lines(spark)
     files = ["f/a", "f/b", "f/c", "f/d"]
-    expected = _table(I.ingest_files(spark, lines, files, os.path.join(scratch, "once"), files_per_step=1))
+    expected = _table(I.ingest_files(lines, _files(spark, files), os.path.join(scratch, "once"), files_per_step=1))
     out = os.path.join(scratch, "twice")
-    assert I.ingest_files(spark, lines, files, out, files_per_step=1, max_steps=2) is None
-    done = I.done_files(spark, out)
-    pending = [f for f in files if f not in done]
-    buckets = len(files)
-    bucket = I.file_bucket(pending[0], buckets)
-    members = [f for f in files if I.file_bucket(f, buckets) == bucket]
-    partial = lines.filter(F.col("source_file").isin(members) & (F.col("line_id") % 2 == 0))
-    I.classify(partial, buckets).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(f"{out}/staging")
-    assert _table(I.ingest_files(spark, lines, files, out, files_per_step=1)) == expected
+    assert I.ingest_files(lines, _files(spark, files), out, files_per_step=1, max_steps=2) is None
+    step = I.done_files(spark, out).agg(F.max("step")).first()[0] + 1
+    I.classify(lines.filter(F.col("line_id") % 2 == 0)).write.parquet(f"{out}/staging/step={step}")
+    assert _table(I.ingest_files(lines, _files(spark, files), out, files_per_step=1)) == expected
+
+
+def test_a_longer_or_shorter_list_gives_the_posts_of_its_files(spark, scratch):
+    rows = [(i, f"f/{i}", T0, _post(f"p{i}", "u", "x")) for i in range(9)]
+    lines = spark.createDataFrame(rows, SCHEMAS["post_lines"])
+    for count in (6, 7, 9, 4, 9):
+        posts = I.ingest_files(lines, _files(spark, [f"f/{i}" for i in range(count)]), scratch, files_per_step=2)
+        assert sorted(r.line_id for r in posts.collect()) == list(range(count))
+
+
+def test_only_whole_objects_with_string_members_are_posts(spark):
+    post = _post("p", "u", "x")
+    cases = {
+        post: "post", f" \t{post}\n": "post", post.replace('"p"', "7"): "incomplete", post.replace('"u"', "7"): "incomplete",
+        post.replace('"x"', "true"): "incomplete", post.replace('"x"', "{}"): "incomplete", f"{post} x": "broken", f"{post}{post}": "broken",
+        f"{post},{post}": "broken", f"{post}] x": "broken", post.replace('"', "'"): "broken", post.replace('"x"', "NaN"): "broken",
+        "": "broken", "[]": "broken", "7": "broken", "null": "broken", "{}": "incomplete", '{"limit":null}': "notice", f"[{post}]": "broken",
+    }
+    lines = spark.createDataFrame([(i, "f", T0, v) for i, v in enumerate(cases)], SCHEMAS["post_lines"])
+    assert {r.line_id: r.kind for r in I.classify(lines).collect()} == dict(enumerate(cases.values()))
 
 
 def test_upsert_equals_one_pass(spark):
@@ -98,8 +117,10 @@ def test_stream_ingest_survives_restart(spark, scratch):
     for i, f in enumerate(["f/c", "f/d"], start=2):
         lines.filter(F.col("source_file") == f).coalesce(1).write.parquet(f"{landing}/part={i}")
     ST.ingest_stream(ST.post_line_stream(spark, f"{landing}/*"), out)
-    whole, _ = I.resolve(I.classify(lines))
+    whole, rejected = I.resolve(I.classify(lines))
     assert _table(ST.current_posts(spark, out)) == _table(whole)
+    reasons = sorted((r.line_id, r.reason) for r in rejected.collect())
+    assert sorted(map(tuple, ST.current_rejections(spark, out).collect())) == reasons
 
 
 def test_stream_counts_survive_restart(spark, scratch):

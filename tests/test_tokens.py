@@ -26,6 +26,12 @@ def test_tokens(spark, text, tokens):
     assert df.select(post_tokens(decode_entities(F.col("t"))).alias("x")).collect()[0].x == tokens
 
 
+def test_a_very_long_run_of_dots_is_one_token(spark):
+    df = spark.range(1).select(F.concat(F.repeat(F.lit(". ."), 100_000), F.lit(" end")).alias("t"))
+    tokens = df.select(post_tokens(F.col("t")).alias("x")).first().x
+    assert [len(t) for t in tokens] == [300_000, 3]
+
+
 def _decode(spark, text):
     df = spark.createDataFrame([(text,)], "t string")
     return df.select(decode_entities(F.col("t")).alias("x")).collect()[0].x

@@ -107,7 +107,7 @@ def drop_common_lines(
     hashes = F.array_compact(F.array_distinct(_hashes(F.col(text), min_characters)))
     batch = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(batches)).cast("int")
     docs.select(batch.alias("batch"), *keys, hashes.alias("hashes")).write.partitionBy("batch").parquet(f"{path}/batches")
-    staged = spark.read.parquet(f"{path}/batches")
+    staged = spark.read.schema(f"{key} bigint, {key2} bigint, hashes array<bigint>, batch int").parquet(f"{path}/batches")
     runs = LineRuns(spark, f"{path}/runs", min_documents)
     for n in range(batches):
         runs.add(staged.filter(F.col("batch") == n).select(F.explode("hashes").alias("line_hash")))

@@ -68,6 +68,12 @@ def _masks(bits: range, flips: int) -> list[int]:
     return [m - (1 << 64) if m >> 63 else m for m in (sum(1 << b for b in c) for c in combinations(bits, flips))]
 
 
+def _flipped(rows: DataFrame, column: str, masks: list[int]) -> DataFrame:
+    """Each row once for every mask, with the mask's bits of ``column`` flipped."""
+    all_ = F.explode(F.array(*(F.lit(m).cast("long") for m in masks))).alias("_mask")
+    return rows.select("*", all_).withColumn(column, F.col(column).bitwiseXOR(F.col("_mask"))).drop("_mask")
+
+
 def _spread(prints: DataFrame) -> DataFrame:
     """Fingerprints dealt out to all tasks: they take little room, but each is about to
     become many rows, so their partitions mustn't be joined by size."""
@@ -76,14 +82,14 @@ def _spread(prints: DataFrame) -> DataFrame:
 
 def _with_neighbours(prints: DataFrame) -> DataFrame:
     """The fingerprints of which some other shares a half, up to one bit."""
-    around = lambda half: F.explode(F.transform(F.array(*map(F.lit, [0, *_masks(range(32), 1)])), lambda m: half.bitwiseXOR(m)))
+    masks = [0, *_masks(range(32), 1)]
     halves = F.col("fp").bitwiseAND((1 << 32) - 1), F.shiftrightunsigned("fp", 32)
     own = _spread(prints).select("fp", F.explode(F.array(*(F.struct(F.lit(at).alias("at"), half.alias("half")) for at, half in enumerate(halves)))).alias("o")).select("fp", "o.*")
     # A half met by a fingerprint that owns it and by any other one; few are.
-    met = own.select("fp", "at", F.col("half").alias("own"), around(F.col("half")).alias("half")).groupBy("at", "half").agg(
+    met = _flipped(own.withColumn("own", F.col("half")), "half", masks).groupBy("at", "half").agg(
         F.min("fp").alias("a"), F.max("fp").alias("b"), F.max((F.col("own") == F.col("half")).cast("int")).alias("owned")
     )
-    met = met.filter("a <> b and owned = 1").select("at", around(F.col("half")).alias("half"))
+    met = _flipped(met.filter("a <> b and owned = 1").select("at", "half"), "half", masks)
     return own.join(met, ["at", "half"], "left_semi").select("fp").distinct()
 
 
@@ -93,12 +99,9 @@ def links(prints: DataFrame) -> DataFrame:
     # An even number of set bits differs from an odd one in 1 or 3 bits, from an even one
     # in 2: so only even ones need to go two steps, and two of three bits lie in one half.
     one, two = _masks(range(64), 1), _masks(range(32), 2) + _masks(range(32, 64), 2)
-    near = F.transform(F.array(*map(F.lit, one)), lambda m: F.col("fp").bitwiseXOR(m))
-    far = F.transform(F.array(*map(F.lit, two)), lambda m: F.col("fp").bitwiseXOR(m))
     even, prints = F.bit_count("fp") % 2 == 0, _spread(prints)
-    around = prints.select("fp", F.explode(near).alias("at"), F.lit(True).alias("close")).union(
-        prints.filter(even).select("fp", F.explode(far).alias("at"), F.lit(False).alias("close"))
-    )
+    prints = prints.withColumn("at", F.col("fp"))
+    around = _flipped(prints, "at", one).withColumn("close", F.lit(True)).union(_flipped(prints.filter(even), "at", two).withColumn("close", F.lit(False)))
     # At most 64 + 992 fingerprints surround a value, however many documents there are.
     centre = F.min(F.when(F.col("close"), F.col("fp"))).over(Window.partitionBy("at"))
     tied = around.withColumn("centre", centre).filter("centre <> fp")

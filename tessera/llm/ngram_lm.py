@@ -103,11 +103,15 @@ def _few(counts: np.ndarray) -> np.ndarray:
 
 
 def _discounts(few: list[int]) -> tuple[float, ...]:
-    """Modified Kneser-Ney discounts from the numbers of counts 1 to 4."""
+    """Modified Kneser-Ney discounts from the numbers of counts 1 to 4.
+
+    They stay above zero, so that unseen tokens keep a chance even if, say, every
+    training text occurs twice.
+    """
     if not few[0]:
-        return 0.0, 0.0, 0.0
+        return 0.5, 1.0, 1.5
     y = few[0] / (few[0] + 2 * few[1])
-    return tuple(min(max(k - (k + 1) * y * few[k] / few[k - 1], 0.0), float(k)) if few[k - 1] else 0.5 * k for k in (1, 2, 3))
+    return tuple(min(max(k - (k + 1) * y * few[k] / few[k - 1], 0.1), float(k)) if few[k - 1] else 0.5 * k for k in (1, 2, 3))
 
 
 def _mounted(path: str) -> str:
@@ -208,8 +212,8 @@ def _look_up(model: Model, name: str, part: str, buckets: np.ndarray, keys: np.n
     return out
 
 
-def _score(words: Words, model: Model) -> dict[str, np.ndarray]:
-    tokens, before, cuts = _tokens(words)
+def token_chances(tokens: np.ndarray, before: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of each token after the one before it, and how often training met the token."""
     n, contexts = _look_up(model, "word", "sums", _bucket(tokens, model.buckets), tokens, 2).T
     home = _bucket(before, model.buckets)
     total, ones, twos, more = _look_up(model, "context", "sums", home, before, 4).T
@@ -218,6 +222,12 @@ def _score(words: Words, model: Model) -> dict[str, np.ndarray]:
     alone = less(contexts, model.word_discounts) / max(model.pairs, 1) + (model.word_rest if model.pairs else 1.0) / (model.distinct + 1)
     rest = np.stack([ones, twos, more], axis=1) @ np.array(model.pair_discounts)
     chance = np.where(total > 0, (less(pair, model.pair_discounts) + rest * alone) / np.maximum(total, 1), alone)
+    return chance, n
+
+
+def _score(words: Words, model: Model) -> dict[str, np.ndarray]:
+    tokens, before, cuts = _tokens(words)
+    chance, n = token_chances(tokens, before, model)
     add = lambda values: np.add.reduceat(values, cuts[:-1])
     return {
         "n_tokens": np.diff(cuts), "n_known": sums_between(n > 0, cuts),

@@ -76,8 +76,9 @@ def _flipped(rows: DataFrame, column: str, masks: list[int]) -> DataFrame:
 
 def _spread(prints: DataFrame) -> DataFrame:
     """Fingerprints dealt out to all tasks: they take little room, but each is about to
-    become many rows, so their partitions mustn't be joined by size."""
-    return prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fp")
+    become many rows, so their partitions mustn't be joined by size.  Spark leaves out a
+    shuffle on a column that the rows are already dealt by; a hash of it is another."""
+    return prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64("fp"))
 
 
 def _with_neighbours(prints: DataFrame) -> DataFrame:

@@ -140,8 +140,11 @@ def _threshold(scored: DataFrame) -> DataFrame:
     # At most 4,001 steps, however many URLs: each is a candidate for the threshold.
     ordered = F.array_sort(F.collect_list(F.struct("step", "yes", "no")))
     wrong = lambda s, all_: F.aggregate(all_, F.lit(0.0), lambda sum_, x: sum_ + F.when(x["step"] < s["step"], x["yes"]).otherwise(x["no"]))
-    best = share.agg(ordered.alias("all")).select(F.array_min(F.transform("all", lambda s: F.struct(wrong(s, F.col("all")).alias("wrong"), s["step"].alias("step")))).alias("best"))
-    return best.select(F.coalesce((F.col("best.step") - 0.5) / _STEPS, F.lit(0.0)).alias("threshold"))
+    # Halfway to the next lower step, so that URLs a little unlike the known ones pass.
+    middle = lambda s, i, all_: (s["step"] + F.coalesce(F.get(all_, i - 1)["step"], s["step"] - 1)) / 2
+    options = F.transform("all", lambda s, i: F.struct(wrong(s, F.col("all")).alias("wrong"), middle(s, i, F.col("all")).alias("at")))
+    best = share.agg(ordered.alias("all")).select(F.array_min(options).alias("best"))
+    return best.select(F.coalesce(F.col("best.at") / _STEPS, F.lit(0.0)).alias("threshold"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, url: str = "url") -> DataFrame:

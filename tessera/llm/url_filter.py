@@ -9,7 +9,7 @@ All of it is DataFrame work.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,10 +78,20 @@ def _codes(url: Column) -> Column:
     return F.concat(edge, edge, F.transform(letters, lambda c: F.instr(F.lit(ALPHABET), c)), edge)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` evaluated once; inside a lambda function, Spark would
+    evaluate it again for every item."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def _trigrams(codes: Column) -> Column:
     """Each character with the two before it, as one number."""
-    at = lambda i: F.element_at(codes, i.cast("int"))
-    return F.transform(F.sequence(F.lit(3), F.size(codes)), lambda i: (at(i - 2) * _SYMBOLS + at(i - 1)) * _SYMBOLS + at(i))
+
+    def numbers(c: Column) -> Column:
+        at = lambda i: F.element_at(c, i.cast("int"))
+        return F.transform(F.sequence(F.lit(3), F.size(c)), lambda i: (at(i - 2) * _SYMBOLS + at(i - 1)) * _SYMBOLS + at(i))
+
+    return _once(codes, numbers)
 
 
 def train(labelled: DataFrame) -> DataFrame:
@@ -124,9 +134,8 @@ def train(labelled: DataFrame) -> DataFrame:
 
 def score(url: Column, weights: Column) -> Column:
     """Mean log ratio over the URL's characters: above zero, it is more like accepted ones."""
-    grams = _trigrams(_codes(url))
-    total = F.aggregate(grams, F.lit(0.0), lambda sum_, g: sum_ + F.element_at(weights, (g + 1).cast("int")))
-    return total / F.size(grams)
+    add = lambda sum_, g: sum_ + F.element_at(weights, (g + 1).cast("int"))
+    return _once(_trigrams(_codes(url)), lambda grams: F.aggregate(grams, F.lit(0.0), add) / F.size(grams))
 
 
 def _threshold(scored: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ For each key (a measurement) and items i, j of the vectors, the job needs the su
 x_i * x_j over the rows where both are present, and that number of rows.  Exploding
 pairs would make d * d rows per input row, so each task folds its Arrow batches into
 two d x d matrices per key with NumPy (``mapInArrow``).  Tasks then emit the matrices
-in blocks of rows; a grouped sum per (key, block) adds the partial blocks, so each
-reducer holds one block per input task, never a whole matrix per task.
+in blocks of rows.  Blocks are added up in levels, a bounded number at a time, so no
+group grows with the number of tasks.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +35,7 @@ BLOCK_SCHEMA = T.StructType(
     [
         T.StructField("key", T.StringType()),
         T.StructField("block", T.IntegerType()),
+        T.StructField("task", T.IntegerType()),
         T.StructField("s", T.ArrayType(T.DoubleType())),
         T.StructField("n", T.ArrayType(T.LongType())),
     ]
@@ -42,6 +43,8 @@ BLOCK_SCHEMA = T.StructType(
 # Matrix rows per partial row: bounds the size of each partial row and of each group
 # that adds them up.
 ROWS_PER_BLOCK = 32
+# Partial blocks that one group adds up.
+FAN_IN = 32
 
 
 def _partial_moments(batches, dim: int, rows_per_block: int):
@@ -64,13 +67,15 @@ def _partial_moments(batches, dim: int, rows_per_block: int):
                 counts[key] = np.zeros((dim, dim))
             sums[key] += xs.T @ xs
             counts[key] += ms.T @ ms
-    schema = pa.schema([("key", pa.string()), ("block", pa.int32()), ("s", pa.list_(pa.float64())), ("n", pa.list_(pa.int64()))])
+    task = TaskContext.get().partitionId()
+    schema = pa.schema([("key", pa.string()), ("block", pa.int32()), ("task", pa.int32()), ("s", pa.list_(pa.float64())), ("n", pa.list_(pa.int64()))])
     for key in sums:
         starts = range(0, dim, rows_per_block)
         yield pa.RecordBatch.from_pydict(
             {
                 "key": [key] * len(starts),
                 "block": [b // rows_per_block for b in starts],
+                "task": [task] * len(starts),
                 "s": [sums[key][b : b + rows_per_block].ravel().tolist() for b in starts],
                 "n": [counts[key][b : b + rows_per_block].round().astype(np.int64).ravel().tolist() for b in starts],
             },
@@ -78,6 +83,13 @@ def _partial_moments(batches, dim: int, rows_per_block: int):
         )
 
 
+def _add_blocks(pdf: pd.DataFrame) -> pd.DataFrame:
+    first = pdf.iloc[:1].copy()
+    for c in ("s", "n"):
+        first[c] = [np.sum(np.stack(pdf[c].to_numpy()), axis=0)]
+    return first
+
+
 def _sum_block(pdf: pd.DataFrame, dim: int, rows_per_block: int) -> pd.DataFrame:
     s = np.sum(np.stack(pdf["s"].to_numpy()), axis=0).reshape(-1, dim)
     n = np.sum(np.stack(pdf["n"].to_numpy()), axis=0).reshape(-1, dim)
@@ -92,15 +104,20 @@ def _sum_block(pdf: pd.DataFrame, dim: int, rows_per_block: int) -> pd.DataFrame
     )
 
 
-def cross_moments(df: DataFrame, key_col: str, vec_col: str, dim: int, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+def cross_moments(df: DataFrame, key_col: str, vec_col: str, dim: int, rows_per_block: int = ROWS_PER_BLOCK, fan_in: int = FAN_IN) -> DataFrame:
     """(key, i, s, n): s[j-1] sums x_i * x_j and n[j-1] counts rows with both present.
 
     ``vec_col`` holds arrays of exactly ``dim`` items; nulls mark missing items.
-    Each task emits one partial row per key and block of matrix rows; a grouped sum
-    per (key, block) adds them, so a group holds one partial row per input task.
+    Each task emits one partial row per key and block of matrix rows.  Where there may be
+    more than ``fan_in`` tasks, the blocks of that many neighbouring tasks are added
+    first, level by level.
     """
     slim = df.select(F.col(key_col).cast("string").alias("key"), F.col(vec_col).alias("vec"))
     partial = slim.mapInArrow(lambda it: _partial_moments(it, dim, rows_per_block), BLOCK_SCHEMA)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    while tasks > fan_in:
+        tasks = -(-tasks // fan_in)
+        partial = partial.withColumn("task", F.floor(F.col("task") / fan_in).cast("int")).groupBy("key", "block", "task").applyInPandas(_add_blocks, BLOCK_SCHEMA)
     return partial.groupBy("key", "block").applyInPandas(lambda p: _sum_block(p, dim, rows_per_block), MOMENT_SCHEMA)
 
 

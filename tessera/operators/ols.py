@@ -81,4 +81,4 @@ def r2(m: Moments, f: Fit, target: str) -> float | None:
         var_err = syy - 2 * float(beta @ m.matrix(names, [target])[:, 0]) + float(beta @ m.matrix(names, names) @ beta)
     else:
         mean_err, var_err = m.mean[target] - f.intercept, syy
-    return 1.0 - (var_err + mean_err**2) / syy
+    return 1.0 - (max(var_err, 0.0) + mean_err**2) / syy  # rounding may push a perfect fit's residual below zero

@@ -103,12 +103,9 @@ def errors(scored: DataFrame) -> DataFrame:
     )
 
 
-def sweep(spark: SparkSession, examples: DataFrame, step: float, seed: int = SEED, parallelism: int = PARALLEL_FITS) -> DataFrame:
-    """Train and test error of boosted trees and forests at each depth, one split for all.
-
-    The models are independent, so up to ``parallelism`` of them train at once as
-    concurrent Spark jobs over the same cached examples.
-    """
+def _fit_grid(examples: DataFrame, step: float, seed: int, parallelism: int) -> list[tuple]:
+    """(model, depth, split, n, error, seconds of training) of boosted trees and forests at each
+    depth; up to ``parallelism`` models train at once over the same cached examples."""
     data = as_vectors(examples).persist()
     try:
         train = data.filter(F.col("split") == "train")
@@ -118,15 +115,31 @@ def sweep(spark: SparkSession, examples: DataFrame, step: float, seed: int = SEE
             name, depth, estimator = item
             started = time.time()
             model = estimator.fit(train)
-            return [(name, depth, r["split"], int(r["n"]), float(r["error"]), time.time() - started) for r in errors(model.transform(data)).collect()]
+            seconds = time.time() - started
+            return [(name, depth, r["split"], int(r["n"]), float(r["error"]), seconds) for r in errors(model.transform(data)).collect()]
 
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            rows = [row for result in pool.map(run, grid) for row in result]
+            return [row for result in pool.map(run, grid) for row in result]
     finally:
         data.unpersist()
-    return spark.createDataFrame(rows, "model string, depth int, split string, n bigint, error double, seconds double").select(
-        "model", "depth", "split", "n", "error"
-    )
+
+
+def sweep(
+    spark: SparkSession, examples: DataFrame, step: float, seed: int = SEED, parallelism: int = PARALLEL_FITS, fraction: float = 1.0
+) -> DataFrame:
+    """Train and test error of boosted trees and forests at each depth, one split for all.
+
+    ``fraction`` below 1 trains and tests on a reproducible sample of the examples.
+    """
+    used = examples if fraction >= 1 else sample(examples, fraction, seed)
+    rows = [row[:5] for row in _fit_grid(used, step, seed, parallelism)]
+    return spark.createDataFrame(rows, "model string, depth int, split string, n bigint, error double")
+
+
+def training_times(examples: DataFrame, step: float, seed: int = SEED) -> list[tuple]:
+    """(model, depth, seconds), each model trained with nothing else running."""
+    data = _fit_grid(examples, step, seed, 1)
+    return sorted({(name, depth, seconds) for name, depth, _, _, _, seconds in data})
 
 
 def scores(model, examples: DataFrame) -> DataFrame:
@@ -189,6 +202,14 @@ def collision_tree_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweep(spark, examples, COLLISION_STEP)
 
 
+def tree_training_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds that each model of the two sweeps takes to train."""
+    collisions = with_split(_collision(spark, data_dir, "tree_training_times"), TRAIN_FRACTION, SEED)
+    runs = {"cover": (_binary_cover(spark, data_dir, "tree_training_times"), COVER_STEP), "collision": (collisions, COLLISION_STEP)}
+    rows = [(name, *row) for name, (examples, step) in runs.items() for row in training_times(examples, step)]
+    return spark.createDataFrame(rows, "examples string, model string, depth int, seconds double")
+
+
 def boosted_tree_scores(spark: SparkSession, data_dir: str, depth: int = 6) -> DataFrame:
     examples = _binary_cover(spark, data_dir, "boosted_tree_scores")
     model = gbt(depth, COVER_STEP).fit(as_vectors(examples.filter(F.col("split") == "train")))

@@ -123,15 +123,20 @@ class ClusteringResult:
 
 def cluster(spark: SparkSession, points: DataFrame, k: int = K, runs: int = RUNS, tol: float = TOL, seed: int = SEED, max_iter: int = MAX_ITER) -> ClusteringResult:
     """k-means++ seeding and Lloyd iterations for all runs, then cost, spread and disagreement."""
-    start = kmeans.seed_plus_plus(points, k, runs, seed)
-    centers, steps, _ = kmeans.fit(points, start, tol, max_iter)
-    assigned = kmeans.assignments(points, centers)
-    cost = spark.createDataFrame([(int(r["run"]), float(r["cost"])) for r in costs(assigned).collect()], "run int, cost double")
+    points = points.persist()  # read by every seeding and Lloyd pass
+    try:
+        start = kmeans.seed_plus_plus(points, k, runs, seed)
+        centers, steps, _ = kmeans.fit(points, start, tol, max_iter)
+        assigned = kmeans.assignments(points, centers)
+        cost = spark.createDataFrame([(int(r["run"]), float(r["cost"])) for r in costs(assigned).collect()], "run int, cost double")
+        entropy = spark.createDataFrame([(r["i"], r["entropy"]) for r in run_entropies(assigned, runs).collect()], "i int, entropy double")
+    finally:
+        points.unpersist()
     return ClusteringResult(
         best=cheapest(spark, cost, centers),
         costs=cost,
         summary=cost_spread(cost),
-        entropy=run_entropies(assigned, runs),
+        entropy=entropy,
         centers=centers,
         iterations=steps,
     )
@@ -195,21 +200,27 @@ def best_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return cheapest(spark, cost, centers)
 
 
+def clustering_job(spark: SparkSession, data_dir: str, seed: int = SEED) -> ClusteringResult:
+    """Whole job: 25 k-means++ runs of five clusters.  One run gives the cheapest clustering,
+    all costs, their spread and the runs' disagreement."""
+    return cluster(spark, _points(spark, data_dir, "station_clustering"), seed=seed)
+
+
 def station_clustering(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Whole job: 25 k-means++ runs of five clusters; the cheapest run's centres and cost."""
-    return cluster(spark, _points(spark, data_dir, "station_clustering"), seed=seed).best
+    """The cheapest run's centres and cost."""
+    return clustering_job(spark, data_dir, seed).best
 
 
 def station_clustering_costs(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Per-run cost of the k-means++ clustering job."""
-    return cluster(spark, _points(spark, data_dir, "station_clustering_costs"), seed=seed).costs
+    """Per-run cost of the clustering job."""
+    return clustering_job(spark, data_dir, seed).costs
 
 
 def station_clustering_summary(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """log2 of the largest, smallest and mean cost over the k-means++ runs."""
-    return cluster(spark, _points(spark, data_dir, "station_clustering_summary"), seed=seed).summary
+    """log2 of the largest, smallest and mean cost over the runs."""
+    return clustering_job(spark, data_dir, seed).summary
 
 
 def station_clustering_entropy(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Disagreement of the k-means++ runs: entropy of joint labels over the first i runs."""
-    return cluster(spark, _points(spark, data_dir, "station_clustering_entropy"), seed=seed).entropy
+    """Disagreement of the runs: entropy of joint labels over the first i runs."""
+    return clustering_job(spark, data_dir, seed).entropy

@@ -118,6 +118,18 @@ def extremes(errors: DataFrame, k: int = EXTREMES) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def add_component(curve: Column, r: int) -> Column:
+    """``curve`` plus component ``r`` (from 0) times its coefficient, from columns ``coeff`` and ``basis``."""
+    weight = F.col("coeff")[r]
+    return F.zip_with(curve, F.col("basis")[r], lambda y, v: y + weight * v)
+
+
+def locations(stations: DataFrame) -> DataFrame:
+    """Station locations; the sentinel for an unknown elevation becomes null."""
+    known = F.when(F.col("elevation") != F.lit(ELEVATION_SENTINEL), F.col("elevation"))
+    return stations.select("station", "latitude", "longitude", known.alias("elevation"), "dist_coast")
+
+
 def station_coefficients(projected: DataFrame, stations: DataFrame, measurements=STATION_MEASUREMENTS) -> DataFrame:
     """Mean leading coefficients per station and measurement, beside the station's location."""
     per_station = (
@@ -126,14 +138,7 @@ def station_coefficients(projected: DataFrame, stations: DataFrame, measurements
         .agg(F.array(*[F.avg(F.col("coeff")[i]) for i in range(PROJECTED)]).alias("mean_coeff"))
     )
     wide = per_station.groupBy("station").pivot("measurement", list(measurements)).agg(F.first("mean_coeff"))
-    loc = stations.select(
-        "station",
-        "latitude",
-        "longitude",
-        F.when(F.col("elevation") != F.lit(ELEVATION_SENTINEL), F.col("elevation")).alias("elevation"),
-        "dist_coast",
-    )
-    return wide.join(loc, "station").select(
+    return wide.join(locations(stations), "station").select(
         "station", *[F.col(m).alias(f"{m}_coeff") for m in measurements], "latitude", "longitude", "elevation", "dist_coast"
     )
 
@@ -177,9 +182,25 @@ def projected(series: DataFrame, model: SeriesModel, complete_only: bool) -> Dat
     return project(S.center(target, model.slot_means), basis(model.components))
 
 
+def _stored(df: DataFrame, job: str) -> DataFrame:
+    """Write a result to a new folder of the shared folder and read it from there."""
+    path = run_dir(df.sparkSession, job)
+    write_table(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
+def fit_and_project(history: DataFrame, stations: DataFrame) -> tuple[SeriesModel, DataFrame]:
+    """The fitted model and the stored table of station coefficients, reading the history once."""
+    series = S.all_series(history).persist()
+    try:
+        model = fit_model(series)
+        return model, _stored(station_coefficients(projected(series, model, True), stations), "projections")
+    finally:
+        series.unpersist()
+
+
 def projections(history: DataFrame, stations: DataFrame) -> DataFrame:
-    series = S.all_series(history)
-    return station_coefficients(projected(series, fit_model(series), True), stations)
+    return fit_and_project(history, stations)[1]
 
 
 def statistics(series: DataFrame, k: int = COMPONENTS) -> DataFrame:
@@ -213,10 +234,47 @@ def write_statistics(stats: DataFrame, path: str) -> None:
     stats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("measurement").parquet(path)
 
 
+STATISTICS_DDL = (
+    "measurement string, n bigint, mean double, std double, low1000 double, low100 double, high100 double, high1000 double, "
+    "slot_mean array<double>, slot_var array<double>, slot_count array<bigint>, eigval array<double>, eigvec array<array<double>>"
+)
+
+
 def read_statistics(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
-    cols = ["measurement"] + [c for c in df.columns if c != "measurement"]
-    return df.select(*cols)
+    """The stored statistics; the declared types keep a measurement named 007 from becoming a number."""
+    df = spark.read.schema(STATISTICS_DDL).parquet(path)
+    return df.select("measurement", *(c for c in df.columns if c != "measurement"))
+
+
+def center_with_statistics(series: DataFrame, stats: DataFrame) -> DataFrame:
+    """(station, measurement, year, centered): each day's value minus its stored mean.
+
+    Series of measurements without stored statistics stay, with all days null.
+    """
+    unknown = F.array_repeat(F.lit(None).cast("double"), S.DAYS)
+    means = F.broadcast(stats.select("measurement", "slot_mean"))  # one row per measurement
+    return series.join(means, "measurement", "left").select(
+        "station", "measurement", "year", F.zip_with("values", F.coalesce("slot_mean", unknown), lambda x, m: x - m).alias("centered")
+    )
+
+
+def rebuilt_extremes(series: DataFrame, stats: DataFrame, k: int = EXTREMES) -> DataFrame:
+    """Daily curves of each measurement's ``k`` best and ``k`` worst rebuilt complete series.
+
+    A series is rebuilt from the stored mean and the first one, two and three stored
+    components.  Errors are compared to six decimals, so rounding doesn't decide ties.
+    """
+    bases = stats.select("measurement", F.slice("eigvec", 1, PROJECTED).alias("basis"))
+    errors = reconstruction(project(S.center(S.complete(series), stats), bases)).withColumn("sse3", F.round("sse3", 6))
+    chosen = F.broadcast(extremes(errors, k).drop("sse3"))  # at most 2 k rows per measurement
+    curves = errors.join(chosen, ["measurement", "station", "year"]).withColumns({"value": F.col("values"), "mean": F.col("slot_mean")})
+    before = "mean"
+    for r in range(PROJECTED):
+        curves = curves.withColumn(f"rebuild_{r + 1}", add_component(F.col(before), r))
+        before = f"rebuild_{r + 1}"
+    names = ["value", "mean", *(f"rebuild_{r + 1}" for r in range(PROJECTED))]
+    days = curves.select("measurement", "kind", "rnk", "station", "year", F.posexplode(F.arrays_zip(*names)).alias("pos", "day"))
+    return days.select("measurement", "kind", "rnk", (F.col("pos") + 1).cast("int").alias("slot"), "station", "year", *(F.col(f"day.{c}") for c in names))
 
 
 # Queries over a folder of tables ----------------------------------------------------
@@ -237,17 +295,23 @@ def explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return cumulative_share(series_components(spark, data_dir))
 
 
-def _projected(spark: SparkSession, data_dir: str, complete_only: bool) -> DataFrame:
-    s = _series(spark, data_dir)
-    return projected(s, fit_model(s), complete_only)
-
-
 def series_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _projected(spark, data_dir, True).select("station", "measurement", "year", "coeff")
+    """Coefficients of every complete series, from one pass over the history."""
+    series = _series(spark, data_dir).persist()
+    try:
+        return _stored(projected(series, fit_model(series), True).select("station", "measurement", "year", "coeff"), "series_projection")
+    finally:
+        series.unpersist()
 
 
 def reconstruction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reconstruction(_projected(spark, data_dir, False)).select("station", "measurement", "year", "sse1", "sse2", "sse3")
+    """Squared residuals of every series at ranks one to three, from one pass over the history."""
+    series = _series(spark, data_dir).persist()
+    try:
+        errors = reconstruction(projected(series, fit_model(series), False))
+        return _stored(errors.select("station", "measurement", "year", "sse1", "sse2", "sse3"), "reconstruction_errors")
+    finally:
+        series.unpersist()
 
 
 def reconstruction_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,9 +320,7 @@ def reconstruction_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the station projections, write them as a table and return the written table."""
-    out = f"{run_dir(spark, 'station_projection')}/projections"
-    write_table(projections(read_table(spark, data_dir, "station_history"), read_table(spark, data_dir, "stations")), out)
-    return spark.read.parquet(out)
+    return projections(read_table(spark, data_dir, "station_history"), read_table(spark, data_dir, "stations"))
 
 
 def statistics_path(spark: SparkSession, data_dir: str) -> str:
@@ -268,11 +330,31 @@ def statistics_path(spark: SparkSession, data_dir: str) -> str:
 
 
 def seasonal_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute and store one statistics row per measurement; return the stored rows."""
+    """Compute and store one statistics row per measurement; return the stored rows of these measurements."""
     series = _series(spark, data_dir).persist()
     try:
         path = statistics_path(spark, data_dir)
         write_statistics(statistics(series), path)
+        names = [r["measurement"] for r in series.select("measurement").distinct().collect()]  # one per kind of measurement
+    finally:
+        series.unpersist()
+    return read_statistics(spark, path).filter(F.col("measurement").isin(names))
+
+
+def _new_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.all_series(read_table(spark, data_dir, "new_station_history"))
+
+
+def seasonal_statistics_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Centre newly delivered series with the statistics that an earlier job stored."""
+    return center_with_statistics(_new_series(spark, data_dir), seasonal_statistics(spark, data_dir))
+
+
+def reconstruction_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild newly delivered series from stored statistics; the curves of the best and worst ones."""
+    stats = seasonal_statistics(spark, data_dir)
+    series = _new_series(spark, data_dir).persist()
+    try:
+        return _stored(rebuilt_extremes(series, stats), "reconstruction_curves")
     finally:
         series.unpersist()
-    return read_statistics(spark, path)

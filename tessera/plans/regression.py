@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.random import uniform
 from tessera.operators import ols
-from tessera.plans.pca import PROJECTED, STATION_MEASUREMENTS, projections
+from tessera.plans.pca import PROJECTED, STATION_MEASUREMENTS, SeriesModel, add_component, basis, fit_and_project, locations, projections
 from tessera.session import run_dir
 from tessera.sources.tables import read_table, write_table
 
@@ -84,6 +84,28 @@ def split_scores(spark: SparkSession, by_split: dict) -> tuple[DataFrame, DataFr
     )
 
 
+def seasonal_curves(stations: DataFrame, m: ols.Moments, model: SeriesModel) -> DataFrame:
+    """(station, measurement, values): the yearly curve expected at every fully known location.
+
+    The fits predict the location's coefficients; these weigh the leading components
+    around the daily mean.
+    """
+    def predicted(target: str):
+        f = ols.fit(m, INPUTS, target)
+        return sum((F.lit(float(w)) * F.col(a) for a, w in f.weights.items()), F.lit(float(f.intercept)))
+
+    per = [
+        F.struct(F.lit(name).alias("measurement"), F.array(*(predicted(f"{name}_coeff{j}") for j in range(1, PROJECTED + 1))).alias("coeff"))
+        for name in STATION_MEASUREMENTS
+    ]
+    at = locations(stations).dropna(subset=INPUTS).select("station", F.inline(F.array(*per)))
+    shapes = F.broadcast(model.slot_means.join(basis(model.components), "measurement"))  # one row per measurement
+    values = F.col("slot_mean")
+    for r in range(PROJECTED):
+        values = add_component(values, r)
+    return at.join(shapes, "measurement").select("station", "measurement", values.alias("values"))
+
+
 # Queries over a folder of tables ----------------------------------------------------
 
 def regression_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +128,13 @@ def drop_one_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return importance_table(spark, _all_moments(spark, data_dir))
 
 
+def estimate_seasonal_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly TAVG, TRANGE and SNWD curves of every station from its location, with or without history."""
+    stations = read_table(spark, data_dir, "stations")
+    model, proj = fit_and_project(read_table(spark, data_dir, "station_history"), stations)
+    return seasonal_curves(stations, ols.moments(regression_table(proj), INPUTS + TARGETS)[None], model)
+
+
 def station_split(spark: SparkSession, data_dir: str, train_fraction: float = TRAIN_FRACTION, seed: int = SEED) -> DataFrame:
     return split_rows(regression_inputs(spark, data_dir), "station", train_fraction, seed, SPLIT_SALT).select("station", "split")
 

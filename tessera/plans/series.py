@@ -1,10 +1,9 @@
 """Seasonal series: yearly daily series per station, their profile and tail statistics.
 
 Copies of a station row are dropped with a map-side combined de-duplication, so even
-a row copied into a third of the table leaves each task once.  The result is
-hash-partitioned by station; flattening and the TMAX/TMIN pairing group by keys that
-start with station, so they reuse that partitioning without another shuffle.  A
-station's history is bounded (a few measurements times the years recorded).
+a row copied into a third of the table leaves each task once.  Repeated items and
+TMAX/TMIN pairs are found within the station's row, whose size is bounded (a few
+measurements times the years recorded).
 """
 
 from __future__ import annotations
@@ -32,6 +31,19 @@ def _missing_as_null(values: Column) -> Column:
     return F.transform(values, lambda v: F.nanvl(v, F.lit(None).cast("double")))
 
 
+def _station_items(history: DataFrame, days: int = DAYS) -> DataFrame:
+    """(station, items): each station's distinct series, found within its own row."""
+    name = lambda x: F.struct(x["measurement"].alias("measurement"), x["year"].alias("year"))
+
+    def firsts(names: Column) -> Column:
+        return F.filter("obs", lambda x, i: (F.size(x["values"]) == days) & (F.array_position(names, name(x)) == i + 1))
+
+    # The names are wrapped in an array of one, so that they are listed once a station, not once an item.
+    items = F.element_at(F.transform(F.array(F.transform("obs", name)), firsts), 1)
+    clean = lambda x: F.struct(x["measurement"].alias("measurement"), x["year"].alias("year"), _missing_as_null(x["values"]).alias("values"))
+    return history.dropDuplicates(["station"]).select("station", F.transform(items, clean).alias("items"))
+
+
 def flatten(history: DataFrame, days: int = DAYS) -> DataFrame:
     """One row (station, measurement, year, values) per distinct series.
 
@@ -39,14 +51,7 @@ def flatten(history: DataFrame, days: int = DAYS) -> DataFrame:
     (measurement, year) wins; items without exactly ``days`` values are dropped;
     NaN becomes null.
     """
-    stations = history.dropDuplicates(["station"])
-    items = stations.select("station", F.posexplode("obs").alias("pos", "item"))
-    firsts = items.groupBy("station", F.col("item.measurement").alias("measurement"), F.col("item.year").alias("year")).agg(
-        F.min_by(F.col("item.values"), F.col("pos")).alias("values")
-    )
-    return firsts.filter(F.size("values") == days).select(
-        "station", "measurement", "year", _missing_as_null(F.col("values")).alias("values")
-    )
+    return _station_items(history, days).select("station", F.inline("items")).select("station", "measurement", "year", "values")
 
 
 def select_measurements(series: DataFrame, names) -> DataFrame:
@@ -73,24 +78,22 @@ def derive_mid_range(series: DataFrame, high: str = HIGH, low: str = LOW) -> Dat
 def all_series(history: DataFrame) -> DataFrame:
     """Raw series plus the derived TAVG and TRANGE series, from one pass over the history.
 
-    The flattened series are grouped per (station, year), a grouping the station
-    partitioning already satisfies, and each group appends its derived pair when it
-    has both a TMAX and a TMIN series.
+    Each station row pairs its own TMAX and TMIN series by year, so nothing is grouped
+    or sorted after copies of stations are dropped.
     """
-    per_year = flatten(history).groupBy("station", "year").agg(F.collect_list(F.struct("measurement", "values")).alias("items"))
-
-    def series_of(name: str) -> Column:
-        return F.get(F.filter("items", lambda x: x["measurement"] == F.lit(name)), 0)["values"]
-
-    hi, lo = series_of(HIGH), series_of(LOW)
-    derived = F.when(
-        hi.isNotNull() & lo.isNotNull(),
-        F.array(
-            F.struct(F.lit(MID).alias("measurement"), F.zip_with(hi, lo, lambda a, b: (a + b) / 2).alias("values")),
-            F.struct(F.lit(SPREAD).alias("measurement"), F.zip_with(hi, lo, lambda a, b: a - b).alias("values")),
-        ),
-    ).otherwise(F.array().cast("array<struct<measurement:string,values:array<double>>>"))
-    return per_year.select("station", "year", F.inline(F.concat("items", derived))).select("station", "measurement", "year", "values")
+    def low_of(hi: Column) -> Column:
+        same = F.filter("items", lambda lo: (lo["measurement"] == LOW) & lo["year"].eqNullSafe(hi["year"]))
+        return F.get(same, 0)["values"]
+
+    highs = F.filter("items", lambda x: x["measurement"] == HIGH)
+    pairs = F.transform(highs, lambda hi: F.struct(hi["year"].alias("year"), hi["values"].alias("hi"), low_of(hi).alias("lo")))
+    stations = _station_items(history).withColumn("pairs", F.filter(pairs, lambda p: p["lo"].isNotNull()))
+
+    def derived(name: str, combine) -> Column:
+        return F.transform("pairs", lambda p: F.struct(F.lit(name).alias("measurement"), p["year"].alias("year"), F.zip_with(p["hi"], p["lo"], combine).alias("values")))
+
+    every = F.concat("items", derived(MID, lambda a, b: (a + b) / 2), derived(SPREAD, lambda a, b: a - b))
+    return stations.select("station", F.inline(every)).select("station", "measurement", "year", "values")
 
 
 def long_form(series: DataFrame, keep_missing: bool = False) -> DataFrame:

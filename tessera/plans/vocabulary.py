@@ -29,22 +29,24 @@ DEFAULT_GROUP = 7
 MIN_USERS = 100
 TOP_TOKENS = 20
 TOP_PER_GROUP = 10
-REACH_RSD = 0.01
+# Sketches of up to 2^14 registers (error about 1%); those of rare tokens stay at a few bytes.
+REACH_SKETCH_BITS = 14
 DEFAULT_MANIFEST = "large"
+MANIFESTS = ("small", "medium", "large")
 
 
 # DataFrame-level steps ------------------------------------------------------------
 
-def decoded_posts(posts: DataFrame) -> DataFrame:
+def decoded_posts(posts: DataFrame, *more: str) -> DataFrame:
     """Post text with character references decoded; each pass is its own projection, so
     the named pass reads the decimal pass's result instead of recomputing it."""
-    first = posts.select("line_id", "user_id", decode_decimal(F.col("text")).alias("text"))
-    return first.select("line_id", "user_id", decode_named(F.col("text")).alias("text"))
+    first = posts.select("line_id", "user_id", *more, decode_decimal(F.col("text")).alias("text"))
+    return first.select("line_id", "user_id", *more, decode_named(F.col("text")).alias("text"))
 
 
-def tokenized(posts: DataFrame) -> DataFrame:
-    """(line_id, user_id, tokens) of parsed posts."""
-    return decoded_posts(posts).select("line_id", "user_id", post_tokens(F.col("text")).alias("tokens"))
+def tokenized(posts: DataFrame, *more: str) -> DataFrame:
+    """(line_id, user_id, tokens) of parsed posts, and the columns ``more``."""
+    return decoded_posts(posts, *more).select("line_id", "user_id", *more, post_tokens(F.col("text")).alias("tokens"))
 
 
 def mentions(tokens: DataFrame) -> DataFrame:
@@ -72,27 +74,48 @@ def group_reach(ments: DataFrame, groups: DataFrame) -> DataFrame:
     return with_groups(ments, groups).groupBy("group_id", "token").agg(F.count(F.lit(1)).alias("users"))
 
 
-def popularity(group_counts: DataFrame, min_users: int = MIN_USERS) -> DataFrame:
-    """Supported (group, token) pairs with group_users, all_users and log2 popularity."""
-    by_token = Window.partitionBy("token")
+def popularity(group_counts: DataFrame, min_users: int = MIN_USERS, within: tuple[str, ...] = ()) -> DataFrame:
+    """Supported (group, token) pairs with group_users, all_users and log2 popularity,
+    separately for each value of the columns ``within``."""
+    by_token = Window.partitionBy(*within, "token")
     return (
         group_counts.withColumnRenamed("users", "group_users")
         .withColumn("all_users", F.sum("group_users").over(by_token))
         .filter(F.col("all_users") >= min_users)
         .withColumn("popularity", F.log2(F.col("group_users") / F.col("all_users")))
-        .select("group_id", "token", "group_users", "all_users", "popularity")
+        .select(*within, "group_id", "token", "group_users", "all_users", "popularity")
     )
 
 
-def rank_vocabulary(pop: DataFrame, k: int = TOP_PER_GROUP) -> DataFrame:
-    ranked = top_k_per_group(pop, ["group_id"], [F.col("popularity").desc(), F.col("token").asc()], k)
-    return ranked.select("group_id", F.col("rnk").cast("int").alias("rnk"), "token", "popularity")
+def rank_vocabulary(pop: DataFrame, k: int = TOP_PER_GROUP, within: tuple[str, ...] = ()) -> DataFrame:
+    ranked = top_k_per_group(pop, [*within, "group_id"], [F.col("popularity").desc(), F.col("token").asc()], k)
+    return ranked.select(*within, "group_id", F.col("rnk").cast("int").alias("rnk"), "token", "popularity")
 
 
 def vocabulary(posts: DataFrame, groups: DataFrame, min_users: int = MIN_USERS, k: int = TOP_PER_GROUP) -> DataFrame:
     return rank_vocabulary(popularity(group_reach(mentions(tokenized(posts)), groups), min_users), k)
 
 
+def manifest_vocabularies(
+    lines: DataFrame, manifests: DataFrame, groups: DataFrame, names: tuple[str, ...] = MANIFESTS, min_users: int = MIN_USERS, k: int = TOP_PER_GROUP
+) -> DataFrame:
+    """The vocabulary of each named manifest, from one pass over the lines.
+
+    Each line carries a bit per manifest that lists its file.  The bits of a token and
+    user are combined before the shuffle, so that a post is parsed once and a pair is
+    one row, however many manifests hold it.
+    """
+    bit = F.coalesce(*(F.when(F.col("manifest") == n, F.lit(1 << i)) for i, n in enumerate(names)))
+    files = P.manifest_paths(manifests).filter(F.col("manifest").isin(*names)).groupBy(F.col("path").alias("source_file")).agg(F.bit_or(bit).alias("lists"))
+    listed = lines.join(files, "source_file")
+    tokens = tokenized(P.posts(listed, "lists"), "lists").select(F.explode(F.array_distinct("tokens")).alias("token"), "user_id", "lists")
+    pairs = with_groups(tokens.groupBy("token", "user_id").agg(F.bit_or("lists").alias("lists")), groups)
+    users = pairs.groupBy("group_id", "token").agg(*(F.count_if(F.col("lists").bitwiseAND(1 << i) != 0).alias(f"n{i}") for i in range(len(names))))
+    each = F.array(*(F.struct(F.lit(n).alias("manifest"), F.col(f"n{i}").alias("users")) for i, n in enumerate(names)))
+    counts = users.select("group_id", "token", F.inline(each)).filter(F.col("users") > 0)
+    return rank_vocabulary(popularity(counts, min_users, ("manifest",)), k, ("manifest",))
+
+
 # Queries over a folder of tables ----------------------------------------------------
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,12 +143,12 @@ def token_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_token_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reach per token from a HyperLogLog++ sketch per token, skipping the exact dedup."""
+    """Reach per token from a HyperLogLog sketch per token that grows with its users, skipping the exact dedup."""
     toks = tokenized(_posts(spark, data_dir))
     return (
         toks.select(F.explode(F.array_distinct("tokens")).alias("token"), "user_id")
         .groupBy("token")
-        .agg(F.approx_count_distinct("user_id", REACH_RSD).alias("approx_users"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", REACH_SKETCH_BITS)).alias("approx_users"))
     )
 
 
@@ -150,6 +173,11 @@ def group_token_popularity(spark: SparkSession, data_dir: str, min_users: int =
     return popularity(group_token_reach(spark, data_dir), min_users)
 
 
+def group_vocabulary_by_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each group's characteristic tokens for the small, medium and large manifests in one run."""
+    return manifest_vocabularies(read_table(spark, data_dir, "post_lines"), read_table(spark, data_dir, "post_manifests"), _groups(spark, data_dir))
+
+
 def group_vocabulary(
     spark: SparkSession, data_dir: str, manifest: str = DEFAULT_MANIFEST, min_users: int = MIN_USERS, k: int = TOP_PER_GROUP
 ) -> DataFrame:

@@ -99,8 +99,8 @@ def parse_created_at(text: Column) -> Column:
     return F.when(text.rlike(CREATED_AT), F.timestamp_add("MINUTE", -offset_min, wall))
 
 
-def posts(lines: DataFrame) -> DataFrame:
-    """Post lines as (line_id, post_id, user_id, text); other lines are dropped."""
+def posts(lines: DataFrame, *more: str) -> DataFrame:
+    """Post lines as (line_id, post_id, user_id, text) and the columns ``more``; other lines are dropped."""
     return (
         with_parsed(lines)
         .filter(is_post())
@@ -109,6 +109,7 @@ def posts(lines: DataFrame) -> DataFrame:
             F.col("j.id_str").alias("post_id"),
             F.col("j.user.id_str").alias("user_id"),
             F.col("j.text").alias("text"),
+            *more,
         )
     )
 

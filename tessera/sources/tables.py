@@ -54,6 +54,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "station_history": T.StructType(
         [T.StructField("station", T.StringType()), T.StructField("obs", T.ArrayType(SERIES_ITEM))]
     ),
+    "new_station_history": T.StructType(
+        [T.StructField("station", T.StringType()), T.StructField("obs", T.ArrayType(SERIES_ITEM))]
+    ),
     "forest_cells": T.StructType([T.StructField("row_id", T.LongType()), T.StructField("line", T.StringType())]),
     "collisions": T.StructType([T.StructField("row_id", T.LongType()), T.StructField("line", T.StringType())]),
 }

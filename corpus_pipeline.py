@@ -8,6 +8,7 @@ reading it back, so that a lost executor never repeats an earlier stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.llm import bpe, decontamination, line_dedup, quality, simhash
 from tessera.session import run_dir
@@ -35,8 +36,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token count and digests of each document's ids and of the text decoded from them."""
-    return bpe.token_digests(docs)
+    """All columns, with each document's token ids (binary little-endian unsigned 32-bit integers) and their number."""
+    ids = docs.withColumn("token_ids", bpe.encode("text", bpe.read_vocabulary()))
+    return ids.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 
 STAGES = [

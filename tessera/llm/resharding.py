@@ -162,14 +162,24 @@ def rewrite_shards(docs: DataFrame, path: str, old: str, new: str = "shard") ->
     return affected
 
 
-def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shard and slot of every document after evening out shards laid out by a hash of the text.
+def reshard_documents(docs: DataFrame, path: str, shards: int = SHARDS) -> DataFrame:
+    """Even out shards laid out by a hash of the text, write those that change under ``path``
+    with all columns of their documents, and return the documents of all shards.
 
     Shards laid out so keep equal texts together, and grow uneven with them.
     """
-    docs = read_table(spark, data_dir, "documents")
-    rows = docs.select("doc_id", stored_bytes("text").alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
-    spread = reshard(rows, F.pmod("text_crc32", F.lit(SHARDS)).cast("int"), F.col("size"), [F.col("text_crc32"), F.col("doc_id")])
-    return number_slots(spread.withColumn("law", F.lit("bytes"))).select(
-        "doc_id", "size", "text_crc32", "law", "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
-    )
+    crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    rows = docs.withColumns({"size": stored_bytes("text"), "text_crc32": crc, "old_shard": F.pmod(crc, F.lit(shards)).cast("int")})
+    spread = reshard(rows, F.col("old_shard"), F.col("size"), [F.col("text_crc32"), F.col("doc_id")], shards)
+    affected = rewrite_shards(spread, path, "old_shard")
+    kept = spread.filter(~F.col("shard").isin(affected)).drop("old_shard")
+    if not affected:
+        return kept
+    return docs.sparkSession.read.schema(kept.schema).parquet(path).unionByName(kept)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of every document, read from the shards as they are after evening out their sizes."""
+    docs = reshard_documents(read_table(spark, data_dir, "documents"), run_dir(spark, "shards"))
+    rows = docs.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard")
+    return number_slots(rows).select("doc_id", "size", "text_crc32", "law", "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

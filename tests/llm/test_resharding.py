@@ -32,3 +32,26 @@ def test_sizes_become_even_and_slots_have_no_gap(spark, tmp_path):
     assert resharding.rewrite_shards(new, f"{tmp_path}/out", "old") == [1, 2]
     assert [r.doc_id for r in spark.read.parquet(f"{tmp_path}/out").collect()] == [2]
     assert resharding.number_slots(resharding.reshard(docs.limit(0), F.col("old"), F.col("size"), [F.col("doc_id")], 8)).count() == 0
+
+
+def test_changed_shards_are_written_with_their_texts(spark, tmp_path):
+    rows = [(i, "copy " * 40 if i % 3 == 0 else f"text {i} " * (i % 60), "en") for i in range(2000)] + [(2000, None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    out = resharding.reshard_documents(docs, f"{tmp_path}/out", 8)
+    assert Counter((r.doc_id, r.text, r.lang) for r in out.collect()) == Counter(rows)
+    written = spark.read.parquet(f"{tmp_path}/out")
+    shards = {r.shard for r in written.select("shard").distinct().collect()}
+    texts = {d: t for d, t, _ in rows}
+    assert shards and all(r.text == texts[r.doc_id] for r in written.collect())
+    assert written.count() == out.filter(F.col("shard").isin(shards)).count()
+
+
+def test_the_job_writes_shard_files(spark, tmp_path, monkeypatch):
+    rows = [(i, "copy " * 40 if i % 3 == 0 else f"text {i} " * (i % 60)) for i in range(500)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(resharding, "run_dir", lambda _, job: f"{tmp_path}/{job}")
+    found = {r.doc_id: r for r in resharding.document_shards(spark, str(tmp_path)).collect()}
+    written = spark.read.parquet(f"{tmp_path}/shards").collect()
+    assert len(found) == 500 and written
+    assert all(r.text == rows[r.doc_id][1] and r.shard == found[r.doc_id].shard for r in written)

@@ -1,8 +1,10 @@
-"""Text probability under an interpolated modified Kneser-Ney bigram model.
+"""Text probability under an interpolated modified Kneser-Ney n-gram model.
 
-Spark brings all bigrams of a context to one bucket, where they are counted; their
-hashes are stored sorted, in plain array files, and workers map these files into memory
-to score texts.  The model holds every bigram of the training texts, unpruned.
+Words are counted first and numbered.  Then Spark counts the n-grams of the highest order,
+and from each order's distinct n-grams those of the next lower one.  Every n-gram goes to
+the bucket of its own hash, so a frequent word's n-grams spread over all buckets.  Hashes
+and counts are stored sorted, in plain array files, and workers map these files into memory
+to score texts.  The model holds every n-gram of the training texts, unpruned.
 
 The shared folder has to be mounted under the same path on every machine, since
 only a file can be mapped into memory.
@@ -12,7 +14,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -26,66 +28,121 @@ from tessera.llm.words import SPACES, Words, mix, sums_between, word_blocks
 from tessera.session import run_dir
 from tessera.sources.tables import read_table
 
+ORDER = 3
 #: Bytes of training text for each bucket of the model; a bucket is counted in one task's memory.
-BUCKET_BYTES = 24 << 20
-#: Tokens whose bigrams a task adds up before it passes them on.
-COUNTED_TOKENS = 2_000_000
+BUCKET_BYTES = 12 << 20
+#: Tokens whose n-grams a task adds up before it passes them on.
+COUNTED_TOKENS = 1_000_000
+#: Bytes of text that are scored at once.
+SCORED_BYTES = 2 << 20
 HELD_OUT_FOLD, FOLDS = 2, 7
 _START, _END = np.uint64(0x6C62272E07BB0142), np.uint64(0x27D4EB2F165667C5)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_MANY = 255  #: counts from here on are stored apart
+_MANY = 255  #: rows with a count from here on are stored apart
+_PACKED = "bucket int, size int, parts array<binary>"
 
 
 @dataclass(frozen=True)
-class Model:
-    """Where a trained model's arrays are, and its corpus totals."""
+class Vocabulary:
+    """The words of the training texts, in files under ``path``.  Numbers follow the order of
+    the words' hashes; 0 stands before a text and ``distinct`` + 1 for every unknown word."""
 
     path: str
     buckets: int
+    first: tuple[int, ...]  #: number of each bucket's first word
     tokens: int  #: training tokens, an end after each text included
     distinct: int  #: different ones
-    pairs: int  #: different bigrams
-    pair_discounts: tuple[float, ...]  #: taken from a bigram's count of 1, 2, and 3 or more
-    word_discounts: tuple[float, ...]  #: likewise from the number of contexts of a word
-    word_rest: float  #: share left for words never seen
+
+
+@dataclass(frozen=True)
+class Model:
+    """A trained model's words, and for each order its discounts."""
+
+    words: Vocabulary
+    discounts: tuple[tuple[float, ...], ...]  #: taken from an n-gram's count of 1, 2, and 3 or more
+    any_word: tuple[int, ...]  #: sum of the single words' counts, and how many are 1, 2, and 3 or more
+
+    @property
+    def order(self) -> int:
+        return len(self.discounts)
+
+    @property
+    def buckets(self) -> int:
+        return self.words.buckets
+
+    @property
+    def tokens(self) -> int:
+        return self.words.tokens
+
+    @property
+    def distinct(self) -> int:
+        return self.words.distinct
 
 
 def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
 
-def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(token, token before it, first token of each text): every text has an end token."""
+def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens, and the first token of each text: every text has an end token."""
     cuts = words.cuts + np.arange(len(words) + 1)
     tokens = np.empty(cuts[-1], np.uint64)
     tokens[cuts[1:] - 1] = _END
     tokens[np.arange(len(words.hashes)) + words.text_of_word()] = words.hashes
-    before = np.empty_like(tokens)
-    before[1:] = tokens[:-1]
-    before[cuts[:-1]] = _START
-    return tokens, before, cuts
-
-
-def _sum_equal(keys: tuple[np.ndarray, ...], values: tuple[np.ndarray, ...]) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
-    """Sort rows by ``keys`` and add up the values of rows with equal ones."""
-    order = np.lexsort(keys[::-1]) if len(keys) > 1 else np.argsort(keys[0])
-    keys = tuple(k[order] for k in keys)
-    first = np.concatenate([[True], np.any([k[1:] != k[:-1] for k in keys], axis=0)]) if len(order) else np.zeros(0, bool)
-    starts = np.flatnonzero(first)
+    return tokens, cuts
+
+
+def _grams(numbers: np.ndarray, cuts: np.ndarray, order: int) -> list[np.ndarray]:
+    """Each token's number, after those of the ``order`` - 1 tokens before it in its text."""
+    place = np.arange(len(numbers)) - np.repeat(cuts[:-1], np.diff(cuts))
+    columns = [numbers]
+    for back in range(1, order):
+        earlier = np.zeros_like(numbers)
+        earlier[back:] = numbers[:-back]
+        earlier[place < back] = 0
+        columns.insert(0, earlier)
+    return columns
+
+
+def _key(gram: list[np.ndarray]) -> np.ndarray:
+    key = np.full(len(gram[0]), len(gram), np.uint64)
+    for number in gram:
+        key = mix(key * _FACTOR + number)
+    return key
+
+
+def _sum_equal(keys: np.ndarray, same: list[np.ndarray], values: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """Sort rows by ``keys`` and add up the ``values`` of rows with equal ones, which are alike in ``same``."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
     add = lambda v: np.add.reduceat(v[order], starts) if len(starts) else v
-    return tuple(k[starts] for k in keys), tuple(map(add, values))
+    return keys[starts], [s[order[starts]] for s in same], [add(v) for v in values]
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes each as the largest needs; all lowest bytes come first."""
+    width = max(1, (int(values.max()).bit_length() + 7) // 8)
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
-def _packed(bucket: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """A row for each bucket, holding its part of each column as binary; rows are in bucket order."""
+def _unpack(part: bytes, size: int) -> np.ndarray:
+    out = np.zeros((size, 8), np.uint8)
+    out[:, : len(part) // size] = np.frombuffer(part, np.uint8).reshape(-1, size).T
+    return out.view("<u8")[:, 0]
+
+
+def _packed(bucket: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
+    """A row for each bucket, holding its part of each column; rows are in bucket order."""
     present, starts = np.unique(bucket, return_index=True)
     ends = np.append(starts[1:], len(bucket))
-    parts = {c: pa.array([v[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()) for c, v in columns.items()}
-    return pa.RecordBatch.from_pydict({"bucket": pa.array(present, pa.int32()), **parts})
+    parts = [[_pack(c[a:b]) for c in columns] for a, b in zip(starts, ends)]
+    return pa.RecordBatch.from_pydict({"bucket": pa.array(present, pa.int32()), "size": pa.array(ends - starts, pa.int32()), "parts": pa.array(parts, pa.list_(pa.binary()))})
 
 
-def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.concatenate([np.frombuffer(v.as_buffer(), kind) for v in column] or [np.zeros(0, kind)])
+def _unpacked(table: pa.Table) -> list[np.ndarray]:
+    rows = [[_unpack(part.as_buffer(), size.as_py()) for part in parts] for size, parts in zip(table["size"], table["parts"])]
+    return [np.concatenate(column) for column in zip(*rows)]
 
 
 def _save(path: str, name: str, bucket: int, **arrays: np.ndarray) -> None:
@@ -122,68 +179,16 @@ def _mounted(path: str) -> str:
     return local
 
 
-def train(texts: DataFrame, text: str = "text", bucket_bytes: int = BUCKET_BYTES) -> Model:
-    """Count the bigrams of all rows of ``texts`` and store the model in the shared folder."""
-    spark = texts.sparkSession
-    texts = texts.select(F.col(text).alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(1, -(-size // bucket_bytes))
-    shared = run_dir(spark, "ngram-model")
-    path = _mounted(shared) + "/arrays"
-    os.makedirs(path)
-
-    def summed(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        word, before = (np.concatenate(x) for x in zip(*found))
-        (before, word), (n,) = _sum_equal((before, word), (np.ones(len(word), np.uint32),))
-        return _packed(_bucket(before, buckets), {"before": before, "word": word, "n": n.astype(np.uint32)})
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, size = [], 0
-        for batch in batches:
-            for words in word_blocks(batch.column(0), SPACES, True):
-                found.append(_tokens(words)[:2])
-                size += len(found[-1][0])
-                if size >= COUNTED_TOKENS:
-                    yield summed(found)
-                    found, size = [], 0
-        if found:
-            yield summed(found)
-
-    def count(table: pa.Table) -> pa.Table:
-        at = table["bucket"][0].as_py()
-        (before, word), (n,) = _sum_equal((_joined(table["before"], np.uint64), _joined(table["word"], np.uint64)), (_joined(table["n"], np.uint32).astype(np.int64),))
-        pair = mix(before * _FACTOR + word)
-        order = np.argsort(pair)
-        pair, times = pair[order], n[order]
-        many = times >= _MANY
-        _save(path, "pair", at, key=pair, n=np.minimum(times, _MANY).astype(np.uint8), large=pair[many], large_n=times[many])
-        (context,), sums = _sum_equal((before,), (n, *((n == k).astype(np.int64) for k in (1, 2)), (n > 2).astype(np.int64)))
-        _save(path, "context", at, key=context, sums=np.stack(sums, axis=1))
-        (word,), (n, contexts) = _sum_equal((word,), (n, np.ones(len(n), np.int64)))
-        out = _packed(_bucket(word, buckets), {"word": word, "n": n, "contexts": contexts})
-        few = [_few(times).tolist()] + [[0] * 4] * (len(out) - 1)
-        return pa.Table.from_batches([out.append_column("few", pa.array(few, pa.list_(pa.int64())))])
-
-    def count_words(table: pa.Table) -> pa.Table:
-        at = table["bucket"][0].as_py()
-        (word,), (n, contexts) = _sum_equal((_joined(table["word"], np.uint64),), (_joined(table["n"], np.int64), _joined(table["contexts"], np.int64)))
-        _save(path, "word", at, key=word, sums=np.stack([n, contexts], axis=1))
-        return pa.table({"tokens": [int(n.sum())], "distinct": [len(n)], "pairs": [int(contexts.sum())], "few": pa.array([_few(contexts).tolist()], pa.list_(pa.int64()))})
-
-    rows = texts.mapInArrow(pairs, "bucket int, before binary, word binary, n binary")
-    counted = rows.groupBy("bucket").applyInArrow(count, "bucket int, word binary, n binary, contexts binary, few array<bigint>")
-    counted.write.parquet(f"{shared}/words")
-    counted = spark.read.parquet(f"{shared}/words")
-    pair_few = counted.select(*(F.sum(F.col("few")[k]).alias(str(k)) for k in range(4))).first()
-    sums = counted.select("bucket", "word", "n", "contexts").groupBy("bucket").applyInArrow(count_words, "tokens bigint, distinct bigint, pairs bigint, few array<bigint>").agg(
-        *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("tokens", "distinct", "pairs")), *(F.sum(F.col("few")[k]).alias(str(k)) for k in range(4))
-    ).first()
-    few = [sums[str(k)] or 0 for k in range(4)]
-    discounts = _discounts(few)
-    taken = discounts[0] * few[0] + discounts[1] * few[1] + discounts[2] * (sums["distinct"] - few[0] - few[1])
-    return Model(
-        path, buckets, sums["tokens"], sums["distinct"], sums["pairs"], _discounts([pair_few[str(k)] or 0 for k in range(4)]), discounts, taken / max(sums["pairs"], 1)
-    )
+def _mapped_rows(path: str, name: str, part: str, buckets: int, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each bucket: its number, which ``keys`` it holds, their places in it, and its array ``part``."""
+    order = np.argsort(keys)
+    present, starts = np.unique(_bucket(keys[order], buckets), return_index=True)
+    for bucket, at in zip(present.tolist(), np.split(order, starts[1:])):
+        stored = _mapped(path, f"{name}-key", bucket)
+        if stored is not None and len(stored):
+            found = np.minimum(np.searchsorted(stored, keys[at]), len(stored) - 1)
+            hit = stored[found] == keys[at]
+            yield bucket, at[hit], found[hit], _mapped(path, f"{name}-{part}", bucket)
 
 
 @cache
@@ -193,41 +198,153 @@ def _mapped(path: str, name: str, bucket: int) -> np.ndarray | None:
     return np.load(file, mmap_mode="r") if os.path.exists(file) else None
 
 
-def _look_up(model: Model, name: str, part: str, buckets: np.ndarray, keys: np.ndarray, width: int) -> np.ndarray:
-    """Stored values of ``keys``, a row each; zeros for those not in the model."""
-    out = np.zeros((len(keys), width), np.int64)
-    order = np.argsort(buckets, kind="stable")
-    present, starts = np.unique(buckets[order], return_index=True)
-    for bucket, at in zip(present.tolist(), np.split(order, starts[1:])):
-        stored = _mapped(model.path, f"{name}-key", bucket)
-        if stored is None or not len(stored):
-            continue
-        found = np.minimum(np.searchsorted(stored, keys[at]), len(stored) - 1)
-        hit = stored[found] == keys[at]
-        values = _mapped(model.path, f"{name}-{part}", bucket)[found[hit]]
-        out[at[hit]] = values.reshape(len(values), width)
-        if name == "pair" and (many := values == _MANY).any():
-            large, at = _mapped(model.path, "pair-large", bucket), at[hit][many]
-            out[at, 0] = _mapped(model.path, "pair-large_n", bucket)[np.searchsorted(large, keys[at])]
+def _numbers(tokens: np.ndarray, words: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Number of each token, and how often training met it."""
+    numbers, n = np.full(len(tokens), words.distinct + 1, np.uint64), np.zeros(len(tokens), np.int64)
+    for bucket, at, found, stored in _mapped_rows(words.path, "word", "n", words.buckets, tokens):
+        numbers[at], n[at] = found + words.first[bucket], stored[found]
+    numbers[tokens == _START] = 0
+    return numbers, n
+
+
+def _count_words(texts: DataFrame, path: str, buckets: int) -> Vocabulary:
+    def summed(found: list[np.ndarray]) -> pa.RecordBatch:
+        tokens = np.concatenate(found)
+        word, _, (n,) = _sum_equal(tokens, [], [np.ones(len(tokens), np.int64)])
+        return _packed(_bucket(word, buckets), [word, n])
+
+    def count(table: pa.Table) -> pa.Table:
+        at, (word, n) = table["bucket"][0].as_py(), _unpacked(table)
+        word, _, (n,) = _sum_equal(word, [], [n.astype(np.int64)])
+        _save(path, "word", at, key=word, n=n)
+        return pa.table({"bucket": pa.array([at], pa.int32()), "distinct": [len(word)], "tokens": [int(n.sum())]})
+
+    rows = texts.mapInArrow(lambda batches: map(summed, _portions(batches, lambda words: _tokens(words)[0])), _PACKED)
+    found = {r["bucket"]: r for r in rows.groupBy("bucket").applyInArrow(count, "bucket int, distinct bigint, tokens bigint").collect()}
+    sizes = [found[b]["distinct"] if b in found else 0 for b in range(buckets)]
+    return Vocabulary(path, buckets, tuple((1 + np.cumsum([0, *sizes[:-1]])).tolist()), sum(r["tokens"] for r in found.values()), sum(sizes))
+
+
+def _portions(batches: Iterator[pa.RecordBatch], of: Callable[[Words], np.ndarray]) -> Iterator[list[np.ndarray]]:
+    """What ``of`` gives for each block of texts, in lists of about COUNTED_TOKENS tokens."""
+    found, size = [], 0
+    for batch in batches:
+        for words in word_blocks(batch.column(0), SPACES, True):
+            found.append(of(words))
+            size += found[-1].shape[-1]
+            if size >= COUNTED_TOKENS:
+                yield found
+                found, size = [], 0
+    if found:
+        yield found
+
+
+def _save_counts(path: str, order: int, bucket: int, key: np.ndarray, counts: list[np.ndarray]) -> None:
+    """Store counts in a byte each, and the rows that don't fit apart."""
+    many = np.any([c >= _MANY for c in counts], axis=0)
+    small = np.stack([np.where(many, _MANY, c).astype(np.uint8) for c in counts], axis=1)
+    _save(path, f"gram{order}", bucket, key=key, n=small, large=key[many], large_n=np.stack([c[many] for c in counts], axis=1))
+
+
+def _spread(n: np.ndarray) -> list[np.ndarray]:
+    """The count itself, and whether it is 1, 2, and 3 or more."""
+    return [n, *((n == k).astype(np.int64) for k in (1, 2)), (n > 2).astype(np.int64)]
+
+
+def _counter(path: str, buckets: int, order: int) -> Callable[[pa.Table], pa.Table]:
+    """Function that stores a bucket's n-grams of ``order`` and gives its part of the next lower order.
+
+    Below the highest order, an n-gram's count is the number of different tokens before it, or
+    that of its occurrences if it begins a text.  With it stand the sum of the counts of the
+    n-grams that continue it by a token, and how many of these are 1, 2, and 3 or more.
+    """
+    def count(table: pa.Table) -> pa.Table:
+        at, columns = table["bucket"][0].as_py(), _unpacked(table)
+        gram, counts = columns[:order], [c.astype(np.int64) for c in columns[order:]]
+        del columns
+        key, gram, counts = _sum_equal(_key(gram), gram, counts)
+        whole = gram[1] > 0 if order > 1 else np.ones(len(key), bool)  # others reach back beyond the text's start
+        n = counts[0]
+        _save_counts(path, order, at, key[whole], [c[whole] for c in counts])
+        _save(path, f"few{order}", at, n=np.array([*_few(n[whole]), *(c[whole].sum() for c in _spread(n))]))
+        if order == 1:
+            return table.slice(0, 0)
+        none = np.zeros(len(key), np.int64)
+        shorter = [np.concatenate([a, b[whole]]) for a, b in zip(gram[1:], gram[:-1])]
+        values = [np.concatenate([a, b[whole]]) for a, b in zip([np.where(whole, 1, n), *[none] * 4], [none, *_spread(n)])]
+        key, shorter, values = _sum_equal(_key(shorter), shorter, values)
+        return pa.Table.from_batches([_packed(_bucket(key, buckets), [*shorter, *values])])
+
+    return count
+
+
+def train(texts: DataFrame, text: str = "text", bucket_bytes: int = BUCKET_BYTES, order: int = ORDER) -> Model:
+    """Count the n-grams of up to ``order`` tokens of all rows of ``texts`` and store the model in the shared folder."""
+    spark = texts.sparkSession
+    texts = texts.select(F.col(text).alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(1, -(-size // bucket_bytes))
+    path = _mounted(run_dir(spark, "ngram-model")) + "/arrays"
+    os.makedirs(path)
+    words = _count_words(texts, path, buckets)
+
+    def numbered(block: Words) -> np.ndarray:
+        tokens, cuts = _tokens(block)
+        return np.stack(_grams(_numbers(tokens, words)[0], cuts, order))
+
+    def summed(found: list[np.ndarray]) -> pa.RecordBatch:
+        gram = list(np.concatenate(found, axis=1))
+        key, gram, n = _sum_equal(_key(gram), gram, [np.ones(len(gram[0]), np.int64)])
+        return _packed(_bucket(key, buckets), [*gram, *n])
+
+    rows = texts.mapInArrow(lambda batches: map(summed, _portions(batches, numbered)), _PACKED)
+    for k in range(order, 0, -1):
+        rows = rows.groupBy("bucket").applyInArrow(_counter(path, buckets, k), _PACKED)
+    rows.count()
+    few = [sum((np.load(f) for b in range(buckets) if os.path.exists(f := f"{path}/few{k}-n-{b}.npy")), np.zeros(8, np.int64)).tolist() for k in range(1, order + 1)]
+    return Model(words, tuple(_discounts(f[:4]) for f in few), tuple(few[0][4:]))
+
+
+def _look_up(model: Model, gram: list[np.ndarray]) -> np.ndarray:
+    """Stored counts of each n-gram, a row each; zeros for those not in the model."""
+    key, name = _key(gram), f"gram{len(gram)}"
+    out = np.zeros((len(key), 5), np.int64)
+    for bucket, at, found, stored in _mapped_rows(model.words.path, name, "n", model.buckets, key):
+        values = stored[found]
+        out[at, : values.shape[1]] = values
+        if (many := values[:, 0] == _MANY).any():
+            place = np.searchsorted(_mapped(model.words.path, f"{name}-large", bucket), key[at[many]])
+            out[at[many], : values.shape[1]] = _mapped(model.words.path, f"{name}-large_n", bucket)[place]
     return out
 
 
+def _chances(gram: list[np.ndarray], model: Model) -> np.ndarray:
+    """Probability of the last token of each n-gram after the others, all given by number."""
+    chance = np.full(len(gram[0]), 1 / (model.distinct + 1))
+    for k, discounts in enumerate(model.discounts[: len(gram)], 1):
+        part, taken = gram[-k:], np.array([0.0, *discounts])
+        total, *few = _look_up(model, part[:-1])[:, 1:].T if k > 1 else np.array(model.any_word)[:, None]
+        if k > 2:  # nothing lies before a text's start
+            total = np.where(part[1] > 0, total, 0)
+        n = _look_up(model, part)[:, 0]
+        rest = sum(d * f for d, f in zip(discounts, few))
+        chance = np.where(total > 0, (n - taken[np.minimum(n, 3)] + rest * chance) / np.maximum(total, 1), chance)
+    return chance
+
+
 def token_chances(tokens: np.ndarray, before: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray]:
-    """Probability of each token after the one before it, and how often training met the token."""
-    n, contexts = _look_up(model, "word", "sums", _bucket(tokens, model.buckets), tokens, 2).T
-    home = _bucket(before, model.buckets)
-    total, ones, twos, more = _look_up(model, "context", "sums", home, before, 4).T
-    pair = _look_up(model, "pair", "n", home, mix(before * _FACTOR + tokens), 1)[:, 0]
-    less = lambda count, d: count - np.array([0.0, *d])[np.minimum(count, 3)]
-    alone = less(contexts, model.word_discounts) / max(model.pairs, 1) + (model.word_rest if model.pairs else 1.0) / (model.distinct + 1)
-    rest = np.stack([ones, twos, more], axis=1) @ np.array(model.pair_discounts)
-    chance = np.where(total > 0, (less(pair, model.pair_discounts) + rest * alone) / np.maximum(total, 1), alone)
-    return chance, n
+    """Probability of each token after those before it, and how often training met the token.
+
+    ``before`` has the token before each, or a row for each place before it, the nearest last.
+    """
+    numbers, n = _numbers(tokens, model.words)
+    return _chances([*(_numbers(b, model.words)[0] for b in np.atleast_2d(before)), numbers], model), n
 
 
 def _score(words: Words, model: Model) -> dict[str, np.ndarray]:
-    tokens, before, cuts = _tokens(words)
-    chance, n = token_chances(tokens, before, model)
+    tokens, cuts = _tokens(words)
+    numbers, n = _numbers(tokens, model.words)
+    chance = _chances(_grams(numbers, cuts, model.order), model)
     add = lambda values: np.add.reduceat(values, cuts[:-1])
     return {
         "n_tokens": np.diff(cuts), "n_known": sums_between(n > 0, cuts),
@@ -243,7 +360,7 @@ def log_probability(text: Column | str, model: Model) -> Column:
     """
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            found = [_score(w, model) for w in word_blocks(texts, SPACES, True)]
+            found = [_score(w, model) for w in word_blocks(texts, SPACES, True, SCORED_BYTES)]
             kinds = {"n_tokens": np.int64, "n_known": np.int64, "base_score": np.float64, "score": np.float64}
             yield pa.StructArray.from_arrays([pa.array(np.concatenate([f[c] for f in found] or [np.zeros(0)]).astype(k)) for c, k in kinds.items()], names=list(kinds))
 

@@ -1,5 +1,6 @@
 import math
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -36,3 +37,49 @@ def test_scores_of_odd_rows(spark):
         assert r.s.base_score == pytest.approx(base) and r.s.score < 0
     empty = ngram_lm.train(train.limit(0))
     assert spark.createDataFrame([("a",)], "text string").select(ngram_lm.log_probability("text", empty).alias("s")).first().s.score == 0
+
+
+def _by_hand(texts, order):
+    """Function giving a token's probability after the earlier ones, from plain counts."""
+    counts = [Counter() for _ in range(order + 1)]
+    for t in texts:
+        tokens = ["<s>", *(t or "").lower().split(), "</s>"]
+        for i in range(1, len(tokens)):
+            gram = tuple(tokens[max(0, i - order + 1) : i + 1])
+            counts[len(gram)][gram] += 1
+    for k in range(order, 1, -1):
+        counts[k - 1].update(gram[1:] for gram in list(counts[k]))
+    discounts = [ngram_lm._discounts([sum(n == k for n in c.values()) for k in range(1, 5)]) for c in counts]
+    words = {gram[-1] for gram in counts[1]}
+
+    def chance(gram):
+        if not gram:
+            return 1 / (len(words) + 1)
+        after = [n for g, n in counts[len(gram)].items() if g[:-1] == gram[:-1]]
+        if not after:
+            return chance(gram[1:])
+        taken = lambda n: discounts[len(gram)][min(n, 3) - 1] if n else 0
+        n = counts[len(gram)][gram]
+        return (n - taken(n) + sum(map(taken, after)) * chance(gram[1:])) / sum(after)
+
+    return chance
+
+
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_scores_equal_plain_counts_of_any_order(spark, order):
+    known = ["the cat sat on the mat", "the cat ran", "A dog ran on the mat", "the dog", None, "", "mat mat mat the the cat", "the " * 400] * 2
+    model = ngram_lm.train(spark.createDataFrame([(t,) for t in known], "text string"), bucket_bytes=600, order=order)
+    chance = _by_hand(known, order)
+    texts = ["the cat sat on a mat", "mat", "", "on the dog ran the cat neverseen the mat", "the the the the"]
+    found = spark.createDataFrame([(t,) for t in texts], "text string").withColumn("s", ngram_lm.log_probability("text", model)).collect()
+    for r in found:
+        tokens = ["<s>", *r.text.split(), "</s>"]
+        want = sum(math.log10(chance(tuple(tokens[max(0, i - order + 1) : i + 1]))) for i in range(1, len(tokens)))
+        assert r.s.score == pytest.approx(want)
+
+
+def test_the_second_word_before_counts(spark):
+    known = ["red big apple", "blue big sky"] * 5
+    model = ngram_lm.train(spark.createDataFrame([(t,) for t in known], "text string"))
+    rows = spark.createDataFrame([("red big apple",), ("red big sky",)], "text string").select(ngram_lm.log_probability("text", model).alias("s")).collect()
+    assert rows[0].s.score > rows[1].s.score + 0.5

@@ -31,13 +31,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that aren't contaminated with benchmark text."""
+    """Documents that aren't contaminated with benchmark text, without the short passages of it that they hold."""
     return decontamination.drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All columns, with each document's token ids (binary little-endian unsigned 32-bit integers) and their number."""
-    ids = docs.withColumn("token_ids", bpe.encode("text", bpe.read_vocabulary()))
+    """All columns, with each document's token ids (binary little-endian unsigned 32-bit integers) and their number.
+
+    ``n_chars`` is counted anew, as earlier stages cut parts of the texts.
+    """
+    ids = docs.withColumn("n_chars", F.length("text").cast("long")).withColumn("token_ids", bpe.encode("text", bpe.read_vocabulary()))
     return ids.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 

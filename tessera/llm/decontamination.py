@@ -164,11 +164,12 @@ def without_spans(text: Column, found: Column) -> Column:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
-    """The rows that hold no larger part of any benchmark, with their columns unchanged."""
+    """The rows that hold no larger part of any benchmark, without the passages found in their texts."""
     out = "_found"
     while out in docs.columns:
         out += "_"
-    return find_passages(docs, items, text, out=out).filter(~is_contaminated(F.col(out))).drop(out)
+    clean = find_passages(docs, items, text, out=out).filter(~is_contaminated(F.col(out)))
+    return clean.withColumn(text, without_spans(F.col(text), F.col(out))).drop(out)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,3 +13,4 @@ def test_encoded_documents_keep_their_columns_and_token_ids(spark):
     encoder = bpe.WordBpe(bpe.read_vocabulary())
     assert [r.token_ids for r in out] == encoder.encode([t or "" for _, t, _, _ in rows])
     assert [r.n_tokens for r in out] == [len(np.frombuffer(r.token_ids, "<u4")) for r in out] and out[0].n_tokens > 0
+    assert [r.n_chars for r in out] == [9, 0, None]

@@ -46,3 +46,11 @@ def test_contaminated_rows_go_and_others_stay_as_they_are(spark):
     assert sorted((r.doc_id, (r.text or "")[:13]) for r in kept.collect()) == [(2, ""), (3, ""), (4, "one two three"), (5, "Bb"), (6, "z z z z z z z")]
     assert D.drop_contaminated(_docs(spark), items.limit(0)).count() == 7
     assert D.drop_contaminated(_docs(spark).limit(0), items).count() == 0
+
+
+def test_short_passages_are_cut_from_rows_that_stay(spark):
+    passage = "one two three four five six seven eight nine ten eleven twelve thirteen"
+    rows = [(1, "z " * 2000 + passage + " end"), (2, "nothing of it"), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = D.drop_contaminated(docs, spark.createDataFrame([(1, passage)], "item_id long, text string"))
+    assert {r.doc_id: r.text for r in kept.collect()} == {1: "z " * 2000 + " end", 2: "nothing of it", 3: None}

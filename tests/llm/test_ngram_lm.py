@@ -83,3 +83,10 @@ def test_the_second_word_before_counts(spark):
     model = ngram_lm.train(spark.createDataFrame([(t,) for t in known], "text string"))
     rows = spark.createDataFrame([("red big apple",), ("red big sky",)], "text string").select(ngram_lm.log_probability("text", model).alias("s")).collect()
     assert rows[0].s.score > rows[1].s.score + 0.5
+
+
+def test_a_frequent_words_ngrams_spread_over_all_buckets(spark):
+    texts = [(f"the w{i}",) for i in range(4000)]
+    model = ngram_lm.train(spark.createDataFrame(texts, "text string"), bucket_bytes=8000)
+    sizes = [len(np.load(f"{model.words.path}/gram2-key-{b}.npy")) for b in range(model.buckets)]
+    assert len(sizes) > 3 and max(sizes) < 1.3 * min(sizes)

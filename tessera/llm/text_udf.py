@@ -11,13 +11,16 @@ BATCH_BYTES = 8 << 20
 _LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Lower the session's limit for an Arrow batch to a few megabytes, as texts can be long."""
+    if int(spark.conf.get(_LIMIT).rstrip("bB")) > BATCH_BYTES:
+        spark.conf.set(_LIMIT, str(BATCH_BYTES))
+
+
 def apply_to_texts(run: Callable, kind: str, *columns: Column | str) -> Column:
     """The column that ``run``, an iterator function over Arrow arrays, makes of type ``kind``.
 
-    Texts can be long, so the session's limit for an Arrow batch is lowered to a few
-    megabytes.  Spark evaluates the column once a row, even where it is used twice.
+    Spark evaluates the column once a row, even where it is used twice.
     """
-    conf = SparkSession.active().conf
-    if int(conf.get(_LIMIT).rstrip("bB")) > BATCH_BYTES:
-        conf.set(_LIMIT, str(BATCH_BYTES))
+    limit_batches(SparkSession.active())
     return arrow_udf(run, kind).asNondeterministic()(*columns)

@@ -132,6 +132,14 @@ def window_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
+def sequence_hashes(hashes: np.ndarray, n: int, starts: np.ndarray) -> np.ndarray:
+    """Hash of the ``n`` words from each of ``starts`` on, in equal time for every ``n``."""
+    up, down = _power_tables(len(hashes) + 1)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * up[: len(hashes)], out=sums[1:])
+    return mix((sums[starts + n] - sums[starts]) * down[starts])
+
+
 def covered(starts: np.ndarray, lengths: np.ndarray | int, n: int) -> np.ndarray:
     """Which of ``n`` positions lie in any of the ranges."""
     edges = np.zeros(n + 1, np.int64)

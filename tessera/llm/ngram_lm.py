@@ -3,8 +3,11 @@
 Words are counted first and numbered.  Then Spark counts the n-grams of the highest order,
 and from each order's distinct n-grams those of the next lower one.  Every n-gram goes to
 the bucket of its own hash, so a frequent word's n-grams spread over all buckets.  Hashes
-and counts are stored sorted, in plain array files, and workers map these files into memory
-to score texts.  The model holds every n-gram of the training texts, unpruned.
+are stored sorted, in one file of arrays for each bucket and order, and workers map these
+files into memory to score texts.  The model holds every n-gram of the training texts, unpruned.
+
+An n-gram takes about six bytes: the slot it lies in gives the first bits of its hash, the next
+32 are stored, and a byte names its counts in a table of the bucket's most usual ones.
 
 The shared folder has to be mounted under the same path on every machine, since
 only a file can be mapped into memory.
@@ -12,7 +15,10 @@ only a file can be mapped into memory.
 
 from __future__ import annotations
 
+import json
+import mmap
 import os
+import sys
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -20,6 +26,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +45,11 @@ SCORED_BYTES = 2 << 20
 HELD_OUT_FOLD, FOLDS = 2, 7
 _START, _END = np.uint64(0x6C62272E07BB0142), np.uint64(0x27D4EB2F165667C5)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_MANY = 255  #: rows with a count from here on are stored apart
+_SLOT = 8  #: hashes in a slot, on average
+_RARE = 255  #: stands for counts that aren't in a bucket's table
+_LOW = np.uint64(0xFFFFFFFF)
+#: A mapped file needs no descriptor, so the number of open files doesn't grow with the model.
+_UNTRACKED = {"trackfd": False} if sys.version_info >= (3, 13) else {}
 _PACKED = "bucket int, size int, parts array<binary>"
 
 
@@ -80,7 +91,8 @@ class Model:
 
 
 def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    n = np.uint64(buckets)
+    return ((hashes >> np.uint64(32)) * n + ((hashes & _LOW) * n >> np.uint64(32)) >> np.uint64(32)).astype(np.int64)
 
 
 def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -111,30 +123,46 @@ def _key(gram: list[np.ndarray]) -> np.ndarray:
     return key
 
 
-def _sum_equal(keys: np.ndarray, same: list[np.ndarray], values: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
-    """Sort rows by ``keys`` and add up the ``values`` of rows with equal ones, which are alike in ``same``."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    add = lambda v: np.add.reduceat(v[order], starts) if len(starts) else v
-    return keys[starts], [s[order[starts]] for s in same], [add(v) for v in values]
+def _order(columns: list[np.ndarray]) -> np.ndarray:
+    """Order of the rows by their columns, the first one first."""
+    bits = [int(c.max()).bit_length() if len(c) else 0 for c in columns]
+    if len(columns) > 1 and sum(bits) > 64:
+        return np.lexsort(columns[::-1])
+    joined = columns[0]
+    for column, width in zip(columns[1:], bits[1:]):
+        joined = joined << np.uint64(width) | column
+    return np.argsort(joined)
+
+
+def _sum_equal(gram: list[np.ndarray], values: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Sort rows and add up the ``values`` of those with equal n-grams."""
+    order = _order(gram)
+    gram = [g[order] for g in gram]
+    if not len(order):
+        return gram, values
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([g[1:] != g[:-1] for g in gram], axis=0)
+    starts = np.flatnonzero(new)
+    return [g[starts] for g in gram], [np.add.reduceat(v[order], starts) for v in values]
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Whole numbers in as few bytes each as the largest needs; all lowest bytes come first."""
+    """Whole numbers, compressed, all lowest bytes first; sorted ones take little room."""
     width = max(1, (int(values.max()).bit_length() + 7) // 8)
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    return zstandard.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes(), 1)
 
 
-def _unpack(part: bytes, size: int) -> np.ndarray:
-    out = np.zeros((size, 8), np.uint8)
-    out[:, : len(part) // size] = np.frombuffer(part, np.uint8).reshape(-1, size).T
+def _unpack(part: pa.Buffer, size: int) -> np.ndarray:
+    out, parts = np.zeros((size, 8), np.uint8), zstandard.decompress(part)
+    out[:, : len(parts) // size] = np.frombuffer(parts, np.uint8).reshape(-1, size).T
     return out.view("<u8")[:, 0]
 
 
 def _packed(bucket: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
-    """A row for each bucket, holding its part of each column; rows are in bucket order."""
-    present, starts = np.unique(bucket, return_index=True)
+    """A row for each bucket, holding its part of each column in the order given."""
+    order = np.argsort(bucket.astype(np.uint16) if len(bucket) and bucket.max() < 1 << 16 else bucket, kind="stable")
+    columns = [c[order] for c in columns]
+    present, starts = np.unique(bucket[order], return_index=True)
     ends = np.append(starts[1:], len(bucket))
     parts = [[_pack(c[a:b]) for c in columns] for a, b in zip(starts, ends)]
     return pa.RecordBatch.from_pydict({"bucket": pa.array(present, pa.int32()), "size": pa.array(ends - starts, pa.int32()), "parts": pa.array(parts, pa.list_(pa.binary()))})
@@ -146,12 +174,59 @@ def _unpacked(table: pa.Table) -> list[np.ndarray]:
 
 
 def _save(path: str, name: str, bucket: int, **arrays: np.ndarray) -> None:
-    """Write arrays under names that appear only when complete, so a task may run again."""
+    """Write arrays into one file, whose name appears only when it is complete, so a task may run again."""
+    head, at = {}, 0
     for part, values in arrays.items():
-        target = f"{path}/{name}-{part}-{bucket}.npy"
-        with open(unfinished := f"{target}.{uuid.uuid4().hex}", "wb") as f:
-            np.save(f, values)
-        os.replace(unfinished, target)
+        head[part] = values.dtype.str, values.shape, at
+        at += -(-values.nbytes // 64) * 64
+    head = json.dumps(head).encode()
+    head = (len(head).to_bytes(8, "little") + head).ljust(-(-(len(head) + 8) // 64) * 64)
+    target = f"{path}/{name}-{bucket}.arrays"
+    with open(unfinished := f"{target}.{uuid.uuid4().hex}", "wb") as f:
+        f.write(head)
+        for values in arrays.values():
+            f.write(np.ascontiguousarray(values).tobytes().ljust(-(-values.nbytes // 64) * 64, b"\0"))
+    os.replace(unfinished, target)
+
+
+@cache
+def _mapped(path: str, name: str, bucket: int) -> dict[str, np.ndarray] | None:
+    """The arrays of a file of the model, mapped into memory; None if no training text fell in the bucket."""
+    file = f"{path}/{name}-{bucket}.arrays"
+    if not os.path.exists(file):
+        return None
+    with open(file, "rb") as f:
+        view = mmap.mmap(f.fileno(), 0, access=mmap.ACCESS_READ, **_UNTRACKED)
+    size = 8 + int.from_bytes(view[:8], "little")
+    first = -(-size // 64) * 64
+    return {part: np.ndarray(shape, kind, view, first + at) for part, (kind, shape, at) in json.loads(view[8:size]).items()}
+
+
+def _indexed(keys: np.ndarray, buckets: int, exact: bool = False) -> dict[str, np.ndarray]:
+    """Arrays to find a bucket's sorted ``keys`` in: where each slot begins, and for each key its next
+    32 bits, or, if ``exact``, all of them.  Two keys of a slot that share these are taken for one."""
+    bits = max(1, (len(keys) // _SLOT).bit_length())
+    place = keys * np.uint64(buckets)  # what is left of a key within its bucket, in the same order
+    slots = np.searchsorted(place >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
+    return {"slots": slots.astype(np.uint32), "keys": place if exact else (place >> np.uint64(32 - bits)).astype(np.uint32)}
+
+
+def _find(stored: dict[str, np.ndarray], keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the ``keys`` a bucket holds, and their places in it."""
+    slots, own, place = stored["slots"], stored["keys"], keys * np.uint64(buckets)
+    bits = len(slots).bit_length() - 1
+    slot = (place >> np.uint64(64 - bits)).astype(np.int64)
+    want = place if own.dtype == np.uint64 else (place >> np.uint64(32 - bits)).astype(np.uint32)
+    low, end = slots[slot].astype(np.int64), slots[slot + 1].astype(np.int64)
+    if not len(own):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    high = end
+    for _ in range(int((end - low).max(initial=0)).bit_length()):
+        middle = low + high >> 1
+        after = (own[np.minimum(middle, len(own) - 1)] < want) & (low < high)
+        low, high = np.where(after, middle + 1, low), np.where(after, high, middle)
+    hit = np.flatnonzero((low < end) & (own[np.minimum(low, len(own) - 1)] == want))
+    return hit, low[hit]
 
 
 def _few(counts: np.ndarray) -> np.ndarray:
@@ -179,30 +254,22 @@ def _mounted(path: str) -> str:
     return local
 
 
-def _mapped_rows(path: str, name: str, part: str, buckets: int, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each bucket: its number, which ``keys`` it holds, their places in it, and its array ``part``."""
+def _found(path: str, name: str, buckets: int, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, dict[str, np.ndarray]]]:
+    """For each bucket: its number, which ``keys`` it holds, their places in it, and its arrays."""
     order = np.argsort(keys)
-    present, starts = np.unique(_bucket(keys[order], buckets), return_index=True)
-    for bucket, at in zip(present.tolist(), np.split(order, starts[1:])):
-        stored = _mapped(path, f"{name}-key", bucket)
-        if stored is not None and len(stored):
-            found = np.minimum(np.searchsorted(stored, keys[at]), len(stored) - 1)
-            hit = stored[found] == keys[at]
-            yield bucket, at[hit], found[hit], _mapped(path, f"{name}-{part}", bucket)
-
-
-@cache
-def _mapped(path: str, name: str, bucket: int) -> np.ndarray | None:
-    """An array of the model, mapped into memory; None if no training text fell in the bucket."""
-    file = f"{path}/{name}-{bucket}.npy"
-    return np.load(file, mmap_mode="r") if os.path.exists(file) else None
+    keys = keys[order]
+    present, starts = np.unique(_bucket(keys, buckets), return_index=True)
+    for bucket, start, end in zip(present.tolist(), starts, np.append(starts[1:], len(keys))):
+        if (stored := _mapped(path, name, bucket)) is not None:
+            hit, places = _find(stored, keys[start:end], buckets)
+            yield bucket, order[start:end][hit], places, stored
 
 
 def _numbers(tokens: np.ndarray, words: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Number of each token, and how often training met it."""
     numbers, n = np.full(len(tokens), words.distinct + 1, np.uint64), np.zeros(len(tokens), np.int64)
-    for bucket, at, found, stored in _mapped_rows(words.path, "word", "n", words.buckets, tokens):
-        numbers[at], n[at] = found + words.first[bucket], stored[found]
+    for bucket, at, places, stored in _found(words.path, "word", words.buckets, tokens):
+        numbers[at], n[at] = places + words.first[bucket], stored["n"][places]
     numbers[tokens == _START] = 0
     return numbers, n
 
@@ -210,13 +277,13 @@ def _numbers(tokens: np.ndarray, words: Vocabulary) -> tuple[np.ndarray, np.ndar
 def _count_words(texts: DataFrame, path: str, buckets: int) -> Vocabulary:
     def summed(found: list[np.ndarray]) -> pa.RecordBatch:
         tokens = np.concatenate(found)
-        word, _, (n,) = _sum_equal(tokens, [], [np.ones(len(tokens), np.int64)])
+        (word,), (n,) = _sum_equal([tokens], [np.ones(len(tokens), np.int64)])
         return _packed(_bucket(word, buckets), [word, n])
 
     def count(table: pa.Table) -> pa.Table:
         at, (word, n) = table["bucket"][0].as_py(), _unpacked(table)
-        word, _, (n,) = _sum_equal(word, [], [n.astype(np.int64)])
-        _save(path, "word", at, key=word, n=n)
+        (word,), (n,) = _sum_equal([word], [n.astype(np.int64)])
+        _save(path, "word", at, n=n, **_indexed(word, buckets, exact=True))
         return pa.table({"bucket": pa.array([at], pa.int32()), "distinct": [len(word)], "tokens": [int(n.sum())]})
 
     rows = texts.mapInArrow(lambda batches: map(summed, _portions(batches, lambda words: _tokens(words)[0])), _PACKED)
@@ -239,11 +306,20 @@ def _portions(batches: Iterator[pa.RecordBatch], of: Callable[[Words], np.ndarra
         yield found
 
 
-def _save_counts(path: str, order: int, bucket: int, key: np.ndarray, counts: list[np.ndarray]) -> None:
-    """Store counts in a byte each, and the rows that don't fit apart."""
-    many = np.any([c >= _MANY for c in counts], axis=0)
-    small = np.stack([np.where(many, _MANY, c).astype(np.uint8) for c in counts], axis=1)
-    _save(path, f"gram{order}", bucket, key=key, n=small, large=key[many], large_n=np.stack([c[many] for c in counts], axis=1))
+def _coded(counts: np.ndarray) -> dict[str, np.ndarray]:
+    """Rows of counts as a byte each, with the table of the most usual rows, and the other rows apart."""
+    small = (counts < 256).all(axis=1)
+    joined = np.zeros(len(counts), np.uint64)
+    for column in counts.T:
+        joined = joined << np.uint64(8) | np.minimum(column, 255).astype(np.uint64)
+    names, first, n = np.unique(joined[small], return_index=True, return_counts=True)
+    usual = np.sort(np.argsort(-n, kind="stable")[:_RARE])
+    table = counts[small][first[usual]]
+    code = np.searchsorted(names[usual], joined)
+    known = small & (code < len(usual))
+    known[known] = names[usual][code[known]] == joined[known]
+    rare = np.flatnonzero(~known)
+    return {"code": np.where(known, code, _RARE).astype(np.uint8), "table": table, "rare": rare, "rare_counts": counts[rare]}
 
 
 def _spread(n: np.ndarray) -> list[np.ndarray]:
@@ -262,18 +338,21 @@ def _counter(path: str, buckets: int, order: int) -> Callable[[pa.Table], pa.Tab
         at, columns = table["bucket"][0].as_py(), _unpacked(table)
         gram, counts = columns[:order], [c.astype(np.int64) for c in columns[order:]]
         del columns
-        key, gram, counts = _sum_equal(_key(gram), gram, counts)
-        whole = gram[1] > 0 if order > 1 else np.ones(len(key), bool)  # others reach back beyond the text's start
+        gram, counts = _sum_equal(gram, counts)
         n = counts[0]
-        _save_counts(path, order, at, key[whole], [c[whole] for c in counts])
-        _save(path, f"few{order}", at, n=np.array([*_few(n[whole]), *(c[whole].sum() for c in _spread(n))]))
+        whole = gram[1] > 0 if order > 1 else np.ones(len(n), bool)  # others reach back beyond the text's start
+        key = _key([g[whole] for g in gram])
+        by_key = np.argsort(key)
+        few = np.array([*_few(n[whole]), *(c[whole].sum() for c in _spread(n))])
+        _save(path, f"gram{order}", at, few=few, **_indexed(key[by_key], buckets), **_coded(np.stack([c[whole][by_key] for c in counts], axis=1)))
+        del key, by_key
         if order == 1:
             return table.slice(0, 0)
-        none = np.zeros(len(key), np.int64)
+        none = np.zeros(len(n), np.int64)
         shorter = [np.concatenate([a, b[whole]]) for a, b in zip(gram[1:], gram[:-1])]
         values = [np.concatenate([a, b[whole]]) for a, b in zip([np.where(whole, 1, n), *[none] * 4], [none, *_spread(n)])]
-        key, shorter, values = _sum_equal(_key(shorter), shorter, values)
-        return pa.Table.from_batches([_packed(_bucket(key, buckets), [*shorter, *values])])
+        shorter, values = _sum_equal(shorter, values)
+        return pa.Table.from_batches([_packed(_bucket(_key(shorter), buckets), [*shorter, *values])])
 
     return count
 
@@ -294,41 +373,36 @@ def train(texts: DataFrame, text: str = "text", bucket_bytes: int = BUCKET_BYTES
 
     def summed(found: list[np.ndarray]) -> pa.RecordBatch:
         gram = list(np.concatenate(found, axis=1))
-        key, gram, n = _sum_equal(_key(gram), gram, [np.ones(len(gram[0]), np.int64)])
-        return _packed(_bucket(key, buckets), [*gram, *n])
+        gram, n = _sum_equal(gram, [np.ones(len(gram[0]), np.int64)])
+        return _packed(_bucket(_key(gram), buckets), [*gram, *n])
 
     rows = texts.mapInArrow(lambda batches: map(summed, _portions(batches, numbered)), _PACKED)
     for k in range(order, 0, -1):
         rows = rows.groupBy("bucket").applyInArrow(_counter(path, buckets, k), _PACKED)
     rows.count()
-    few = [sum((np.load(f) for b in range(buckets) if os.path.exists(f := f"{path}/few{k}-n-{b}.npy")), np.zeros(8, np.int64)).tolist() for k in range(1, order + 1)]
+    few = [sum((m["few"] for b in range(buckets) if (m := _mapped(path, f"gram{k}", b))), np.zeros(8, np.int64)).tolist() for k in range(1, order + 1)]
     return Model(words, tuple(_discounts(f[:4]) for f in few), tuple(few[0][4:]))
 
 
 def _look_up(model: Model, gram: list[np.ndarray]) -> np.ndarray:
     """Stored counts of each n-gram, a row each; zeros for those not in the model."""
-    key, name = _key(gram), f"gram{len(gram)}"
-    out = np.zeros((len(key), 5), np.int64)
-    for bucket, at, found, stored in _mapped_rows(model.words.path, name, "n", model.buckets, key):
-        values = stored[found]
-        out[at, : values.shape[1]] = values
-        if (many := values[:, 0] == _MANY).any():
-            place = np.searchsorted(_mapped(model.words.path, f"{name}-large", bucket), key[at[many]])
-            out[at[many], : values.shape[1]] = _mapped(model.words.path, f"{name}-large_n", bucket)[place]
+    out = np.zeros((len(gram[0]), 5), np.int64)
+    for _, at, places, stored in _found(model.words.path, f"gram{len(gram)}", model.buckets, _key(gram)):
+        code = stored["code"][places]
+        counts = stored["table"][np.minimum(code, len(stored["table"]) - 1)] if len(stored["table"]) else np.zeros((len(code), stored["rare_counts"].shape[1]), np.int64)
+        rare = np.flatnonzero(code == _RARE)
+        counts[rare] = stored["rare_counts"][np.searchsorted(stored["rare"], places[rare])]
+        out[at, : counts.shape[1]] = counts
     return out
 
 
-def _chances(gram: list[np.ndarray], model: Model) -> np.ndarray:
-    """Probability of the last token of each n-gram after the others, all given by number."""
-    chance = np.full(len(gram[0]), 1 / (model.distinct + 1))
-    for k, discounts in enumerate(model.discounts[: len(gram)], 1):
-        part, taken = gram[-k:], np.array([0.0, *discounts])
-        total, *few = _look_up(model, part[:-1])[:, 1:].T if k > 1 else np.array(model.any_word)[:, None]
-        if k > 2:  # nothing lies before a text's start
-            total = np.where(part[1] > 0, total, 0)
-        n = _look_up(model, part)[:, 0]
-        rest = sum(d * f for d, f in zip(discounts, few))
-        chance = np.where(total > 0, (n - taken[np.minimum(n, 3)] + rest * chance) / np.maximum(total, 1), chance)
+def _chances(model: Model, n: list[np.ndarray], context: list[np.ndarray]) -> np.ndarray:
+    """Probability of tokens.  For each order from one up, ``n`` has the n-gram's count, and
+    ``context`` the counts of what continues the tokens before."""
+    chance = np.full(len(n[0]), 1 / (model.distinct + 1))
+    for discounts, count, (total, *few) in zip(model.discounts, n, context):
+        taken, rest = np.array([0.0, *discounts]), sum(d * f for d, f in zip(discounts, few))
+        chance = np.where(total > 0, (count - taken[np.minimum(count, 3)] + rest * chance) / np.maximum(total, 1), chance)
     return chance
 
 
@@ -338,13 +412,25 @@ def token_chances(tokens: np.ndarray, before: np.ndarray, model: Model) -> tuple
     ``before`` has the token before each, or a row for each place before it, the nearest last.
     """
     numbers, n = _numbers(tokens, model.words)
-    return _chances([*(_numbers(b, model.words)[0] for b in np.atleast_2d(before)), numbers], model), n
+    gram = [*(_numbers(b, model.words)[0] for b in np.atleast_2d(before)), numbers]
+    orders = range(1, min(len(gram), model.order) + 1)
+    context = [np.array(model.any_word)[:, None], *(_look_up(model, gram[-k:-1])[:, 1:].T for k in orders[1:])]
+    return _chances(model, [_look_up(model, gram[-k:])[:, 0] for k in orders], context), n
 
 
 def _score(words: Words, model: Model) -> dict[str, np.ndarray]:
     tokens, cuts = _tokens(words)
     numbers, n = _numbers(tokens, model.words)
-    chance = _chances(_grams(numbers, cuts, model.order), model)
+    # With the start of each text as a token, what continues a token's n-gram stands one place before.
+    starts = cuts[:-1] + np.arange(len(words))
+    token = np.ones(len(tokens) + len(words), bool)
+    token[starts] = False
+    whole = np.zeros(len(token), np.uint64)
+    whole[token] = numbers
+    counts = [_look_up(model, _grams(whole, np.append(starts, len(whole)), k)) for k in range(1, model.order + 1)]
+    places = np.flatnonzero(token)
+    context = [np.array(model.any_word)[:, None], *(c[places - 1, 1:].T for c in counts[:-1])]
+    chance = _chances(model, [c[places, 0] for c in counts], context)
     add = lambda values: np.add.reduceat(values, cuts[:-1])
     return {
         "n_tokens": np.diff(cuts), "n_known": sums_between(n > 0, cuts),

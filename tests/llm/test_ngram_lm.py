@@ -1,4 +1,5 @@
 import math
+import os
 import re
 from collections import Counter
 
@@ -88,5 +89,14 @@ def test_the_second_word_before_counts(spark):
 def test_a_frequent_words_ngrams_spread_over_all_buckets(spark):
     texts = [(f"the w{i}",) for i in range(4000)]
     model = ngram_lm.train(spark.createDataFrame(texts, "text string"), bucket_bytes=8000)
-    sizes = [len(np.load(f"{model.words.path}/gram2-key-{b}.npy")) for b in range(model.buckets)]
+    sizes = [len(ngram_lm._mapped(model.words.path, "gram2", b)["keys"]) for b in range(model.buckets)]
     assert len(sizes) > 3 and max(sizes) < 1.3 * min(sizes)
+
+
+def test_open_files_dont_grow_with_the_model(spark):
+    texts = spark.createDataFrame([(f"w{i} w{i * 7} the end",) for i in range(3000)], "text string")
+    model = ngram_lm.train(texts, bucket_bytes=1000)
+    before = len(os.listdir("/proc/self/fd"))
+    batch = next(word_blocks(pa.array([f"w{i}" for i in range(3000)]), fold_case=True))
+    assert model.buckets > 30 and (ngram_lm._score(batch, model)["n_tokens"] == 2).all()
+    assert len(os.listdir("/proc/self/fd")) <= before + 2

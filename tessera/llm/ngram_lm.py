@@ -21,6 +21,7 @@ import os
 import sys
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache
 
@@ -55,12 +56,11 @@ _PACKED = "bucket int, size int, parts array<binary>"
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The words of the training texts, in files under ``path``.  Numbers follow the order of
-    the words' hashes; 0 stands before a text and ``distinct`` + 1 for every unknown word."""
+    """The words of the training texts, in files under ``path``.  Frequent words have small numbers,
+    which take less room; 0 stands before a text and ``distinct`` + 1 for every unknown word."""
 
     path: str
     buckets: int
-    first: tuple[int, ...]  #: number of each bucket's first word
     tokens: int  #: training tokens, an end after each text included
     distinct: int  #: different ones
 
@@ -159,18 +159,19 @@ def _unpack(part: pa.Buffer, size: int) -> np.ndarray:
 
 
 def _packed(bucket: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
-    """A row for each bucket, holding its part of each column in the order given."""
+    """A row for each bucket, holding its part of each column; rows are sorted by the first column,
+    of which the differences are kept."""
     order = np.argsort(bucket.astype(np.uint16) if len(bucket) and bucket.max() < 1 << 16 else bucket, kind="stable")
     columns = [c[order] for c in columns]
     present, starts = np.unique(bucket[order], return_index=True)
     ends = np.append(starts[1:], len(bucket))
-    parts = [[_pack(c[a:b]) for c in columns] for a, b in zip(starts, ends)]
+    parts = [[_pack(np.diff(columns[0][a:b], prepend=columns[0].dtype.type(0))), *(_pack(c[a:b]) for c in columns[1:])] for a, b in zip(starts, ends)]
     return pa.RecordBatch.from_pydict({"bucket": pa.array(present, pa.int32()), "size": pa.array(ends - starts, pa.int32()), "parts": pa.array(parts, pa.list_(pa.binary()))})
 
 
 def _unpacked(table: pa.Table) -> list[np.ndarray]:
     rows = [[_unpack(part.as_buffer(), size.as_py()) for part in parts] for size, parts in zip(table["size"], table["parts"])]
-    return [np.concatenate(column) for column in zip(*rows)]
+    return [np.concatenate([np.cumsum(c) for c in column] if at == 0 else column) for at, column in enumerate(zip(*rows))]
 
 
 def _save(path: str, name: str, bucket: int, **arrays: np.ndarray) -> None:
@@ -265,11 +266,18 @@ def _found(path: str, name: str, buckets: int, keys: np.ndarray) -> Iterator[tup
             yield bucket, order[start:end][hit], places, stored
 
 
+def _size(n: np.ndarray) -> np.ndarray:
+    """Class of a count by its number of bits; larger counts come first."""
+    return 63 - np.frexp(n.astype(np.float64))[1]
+
+
 def _numbers(tokens: np.ndarray, words: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Number of each token, and how often training met it."""
     numbers, n = np.full(len(tokens), words.distinct + 1, np.uint64), np.zeros(len(tokens), np.int64)
+    first = _mapped(words.path, "first", 0)["number"]
     for bucket, at, places, stored in _found(words.path, "word", words.buckets, tokens):
-        numbers[at], n[at] = places + words.first[bucket], stored["n"][places]
+        n[at] = stored["n"][places]
+        numbers[at] = first[_size(n[at]), bucket] + stored["within"][places]
     numbers[tokens == _START] = 0
     return numbers, n
 
@@ -283,13 +291,19 @@ def _count_words(texts: DataFrame, path: str, buckets: int) -> Vocabulary:
     def count(table: pa.Table) -> pa.Table:
         at, (word, n) = table["bucket"][0].as_py(), _unpacked(table)
         (word,), (n,) = _sum_equal([word], [n.astype(np.int64)])
-        _save(path, "word", at, n=n, **_indexed(word, buckets, exact=True))
-        return pa.table({"bucket": pa.array([at], pa.int32()), "distinct": [len(word)], "tokens": [int(n.sum())]})
+        sizes = np.bincount(_size(n), minlength=64)
+        by_size, within = np.argsort(_size(n), kind="stable"), np.zeros(len(n), np.uint32)
+        within[by_size] = np.arange(len(n)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        _save(path, "word", at, n=n, within=within, **_indexed(word, buckets, exact=True))
+        return pa.table({"bucket": pa.array([at], pa.int32()), "sizes": pa.array([sizes], pa.list_(pa.int64())), "tokens": [int(n.sum())]})
 
     rows = texts.mapInArrow(lambda batches: map(summed, _portions(batches, lambda words: _tokens(words)[0])), _PACKED)
-    found = {r["bucket"]: r for r in rows.groupBy("bucket").applyInArrow(count, "bucket int, distinct bigint, tokens bigint").collect()}
-    sizes = [found[b]["distinct"] if b in found else 0 for b in range(buckets)]
-    return Vocabulary(path, buckets, tuple((1 + np.cumsum([0, *sizes[:-1]])).tolist()), sum(r["tokens"] for r in found.values()), sum(sizes))
+    found = rows.groupBy("bucket").applyInArrow(count, "bucket int, sizes array<bigint>, tokens bigint").collect()
+    sizes = np.zeros((64, buckets), np.int64)
+    for r in found:
+        sizes[:, r.bucket] = r.sizes
+    _save(path, "first", 0, number=1 + (np.cumsum(sizes) - sizes.ravel()).reshape(sizes.shape))
+    return Vocabulary(path, buckets, sum(r.tokens for r in found), int(sizes.sum()))
 
 
 def _portions(batches: Iterator[pa.RecordBatch], of: Callable[[Words], np.ndarray]) -> Iterator[list[np.ndarray]]:
@@ -357,9 +371,26 @@ def _counter(path: str, buckets: int, order: int) -> Callable[[pa.Table], pa.Tab
     return count
 
 
+@contextmanager
+def _shuffle_files_removed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove each job's shuffle files when it ends: they are larger than the texts."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def train(texts: DataFrame, text: str = "text", bucket_bytes: int = BUCKET_BYTES, order: int = ORDER) -> Model:
     """Count the n-grams of up to ``order`` tokens of all rows of ``texts`` and store the model in the shared folder."""
     spark = texts.sparkSession
+    with _shuffle_files_removed(spark):
+        return _train(spark, texts, text, bucket_bytes, order)
+
+
+def _train(spark: SparkSession, texts: DataFrame, text: str, bucket_bytes: int, order: int) -> Model:
     texts = texts.select(F.col(text).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-size // bucket_bytes))

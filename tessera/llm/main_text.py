@@ -3,15 +3,21 @@
 Every element of a page gets its characters per tag, lowered by the share of them that
 is link text.  The element whose children have the largest sum of densities holds the
 article, or a part of it; from there the search climbs the path to the body as long
-as the parent is still denser than the body as a whole.
+as the parent is still denser than the body as a whole.  If it gets to a child of the body
+that has equally dense siblings of its kind, the article is made of all of them.
+
+Names in an element's class or id mark menus, adverts and the like.  As they also describe
+the layout around an article, an element with most of the page's text stays all the same.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import chain
 from math import e, log
 
 import pyarrow as pa
@@ -30,9 +36,11 @@ RAW = frozenset("script style textarea title noscript iframe".split())
 #: Words in an element's class or id that mark it as something beside the article.
 BESIDE = frozenset(
     "ad ads adv advert adverts advertisement sponsored sponsor promo promotion banner cookie cookies consent notice notices notification alert popup modal overlay "
-    "nav navbar navigation menu menus breadcrumb breadcrumbs sidebar sidebars comment comments disqus replies footer masthead related recommended "
+    "nav navbar navigation menu menus breadcrumb breadcrumbs sidebar sidebars footer masthead related recommended "
     "share sharing social newsletter subscribe subscription signup login search widget pagination pager toolbar copyright skip".split()
 )
+#: Such words mark what readers wrote, however long it is.
+READERS = frozenset("comment comments disqus replies".split())
 ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert alertdialog menu menubar".split())
 #: Elements that run on within a line of text; all others start a block.
 INLINE = frozenset(
@@ -67,16 +75,46 @@ class Element:
     children: list[Element] = field(default_factory=list)
 
 
-def _beside(name: str, attributes: str, inside_article: bool) -> bool:
+def _beside(name: str, attributes: str, inside_article: bool) -> bool | None:
+    """Whether an element lies beside the article; None if only a name says so."""
     if name in SKIPPED or name == "header" and not inside_article:
         return True
+    doubtful = False
     for key, value in _MARK.findall(attributes) if attributes else ():
         key, value = key.lower(), value.strip("\"'").lower()
         if key == "hidden" or key == "aria-hidden" and value == "true" or key == "role" and value in ROLES:
             return True
-        if key in ("class", "id") and name not in ("html", "body", "article", "main") and not BESIDE.isdisjoint(_WORD.findall(value)):
-            return True
-    return False
+        if key in ("class", "id") and name not in ("html", "body", "article", "main"):
+            words = _WORD.findall(value)
+            if not READERS.isdisjoint(words):
+                return True
+            doubtful = doubtful or not BESIDE.isdisjoint(words)
+    return None if doubtful else False
+
+
+def _drop_beside(body: Element, doubtful: list[Element], articles: list[Element], pieces: list[tuple[bool, str]]) -> None:
+    """Take elements that a name marks out of the page, but for those that hold most of its text
+    and have no article element beside them."""
+    total, end = body.chars, 0
+    for x in doubtful:
+        if x.first < end:
+            continue  # it went with the element around it
+        most = 2 * x.chars > total and 2 * x.link_chars < x.chars
+        if most and not any(a.chars and (a.last <= x.first or a.first >= x.last) for a in articles):
+            continue
+        end = x.last
+        if any(starts for starts, _ in pieces[x.first : end]) and end < len(pieces):
+            pieces[end] = True, pieces[end][1]
+        pieces[x.first : end] = [(False, "")] * (end - x.first)
+        above = x.parent
+        while above:
+            above.chars -= x.chars
+            above.link_chars -= x.link_chars
+            above.link_tags -= x.link_tags
+            above.tags -= x.tags
+            above = above.parent
+        x.chars = x.link_chars = 0
+        x.children = []
 
 
 def _parse(html: str) -> tuple[Element, list[tuple[bool, str]]]:
@@ -84,12 +122,16 @@ def _parse(html: str) -> tuple[Element, list[tuple[bool, str]]]:
     root = at = Element("body", None, 0)
     pieces: list[tuple[bool, str]] = []
     block, position, links, articles = True, 0, 0, 0
+    doubtful: list[Element] = []
+    found_articles: list[Element] = []
+    opened: Counter[str] = Counter()
 
     def close(element: Element) -> None:
         nonlocal at, links, articles
         while True:
             done, at = at, at.parent
             done.last = len(pieces)
+            opened[done.name] -= 1
             links -= done.name == "a"
             articles -= done.name in ("article", "main")
             if not done.skipped:
@@ -112,6 +154,8 @@ def _parse(html: str) -> tuple[Element, list[tuple[bool, str]]]:
             at.link_chars += size if links else 0
 
     def open_above(names: set[str] | frozenset[str]) -> Element | None:
+        if not any(opened[n] for n in names):
+            return None
         element = at
         while element.parent and element.name not in SCOPES:
             if element.name in names:
@@ -128,10 +172,10 @@ def _parse(html: str) -> tuple[Element, list[tuple[bool, str]]]:
         if name not in INLINE:
             block = True
         if found[1]:
-            element = at
-            while element.parent and element.name != name:
-                element = element.parent
-            if element.parent:
+            if opened[name]:
+                element = at
+                while element.name != name:
+                    element = element.parent
                 close(element)
             continue
         if name in ("html", "body"):
@@ -144,15 +188,20 @@ def _parse(html: str) -> tuple[Element, list[tuple[bool, str]]]:
             if name == "br" and not at.skipped:
                 pieces.append((False, "\n"))
             continue
-        skipped = at.skipped or _beside(name, found[3], articles > 0)
+        beside = at.skipped or _beside(name, found[3], articles > 0)
         if name in RAW:
             end = re.compile(f"</{name}[^>]*>", re.IGNORECASE).search(html, position)
             position = end.end() if end else len(html)
             continue
         inline = name in INLINE
-        element = Element(name, at, len(pieces), skipped, tags=0 if inline else 1, link_tags=int(name == "a"))
-        if not skipped and not inline:
+        element = Element(name, at, len(pieces), bool(beside), tags=0 if inline else 1, link_tags=int(name == "a"))
+        if not beside and not inline:
             at.children.append(element)
+        if beside is None:
+            doubtful.append(element)
+        if not beside and name in ("article", "main"):
+            found_articles.append(element)
+        opened[name] += 1
         links += name == "a"
         articles += name in ("article", "main")
         at = element
@@ -160,6 +209,7 @@ def _parse(html: str) -> tuple[Element, list[tuple[bool, str]]]:
     while at.parent:
         close(at)
     root.last = len(pieces)
+    _drop_beside(root, doubtful, found_articles, pieces)
     return root, pieces
 
 
@@ -188,8 +238,12 @@ def extract(html: str | None) -> str:
         best = best.parent
     if best.parent and best.name not in SCOPES:  # a single paragraph or heading: its container is the article
         best = best.parent
+    parts = [best]
+    if best.parent is body:
+        alike = [c for c in body.children if c.name == best.name and 2 * _density(c, body) >= _density(best, body)]
+        parts = alike if len(alike) > 1 else parts
     blocks: list[list[str]] = []
-    for starts, piece in pieces[best.first : best.last]:
+    for starts, piece in chain.from_iterable([(True, ""), *pieces[x.first : x.last]] for x in parts):
         if starts or not blocks:
             blocks.append([])
         blocks[-1].append(piece)

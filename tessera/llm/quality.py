@@ -67,7 +67,8 @@ def _measure(words: Words) -> dict[str, np.ndarray]:
     keys = words.hash_ranges(starts[filled], ends[filled]) ^ own[first[filled]]
     again = _repeats(keys, later_only=True)
     repeated = filled[again]
-    line_chars = np.bincount(line_text[again], letters[ends[repeated]] - letters[starts[repeated]], len(words))
+    until = np.concatenate([[0], np.cumsum(chars)])  # word characters before each word, as the shares are of these
+    line_chars = np.bincount(line_text[again], until[last[repeated]] - until[first[repeated]], len(words))
     share = lambda part: part / np.maximum(total, 1)
     excess = np.full(len(words), -1.0)
     for n, most in REPEATED_WINDOW_SHARES.items():

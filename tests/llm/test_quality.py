@@ -1,6 +1,7 @@
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm import quality
@@ -35,6 +36,31 @@ def test_counts_equal_brute_force(spark):
     assert quality.judge(docs.limit(0)).count() == 0
 
 
+def shares_by_hand(text):
+    """Share of a text's word characters in repeated lines, and how far the worst window length is over its limit."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    total, seen, repeated = max(sum(map(len, words)), 1), set(), 0
+    for line in (text or "").split("\n"):
+        repeated += sum(map(len, re.findall(r"[^\x20\x09-\x0D]+", line))) if line in seen else 0
+        seen.add(line)
+    excess = -1.0
+    for n, most in quality.REPEATED_WINDOW_SHARES.items():
+        found, later = set(), set()
+        for i in range(len(words) - n + 1):
+            window = tuple(words[i : i + n])
+            later.update(range(i, i + n) if window in found else ())
+            found.add(window)
+        excess = max(excess, sum(len(words[i]) for i in later) / total - most)
+    return repeated / total, excess
+
+
+def test_shares_equal_brute_force(spark):
+    spaced = "\n".join(["a   b   c   d", *(f"line {i} has   its own words" for i in range(9)), "a   b   c   d"])
+    docs = spark.createDataFrame([(t,) for t in [*TEXTS, spaced]], "text string")
+    for r in quality.judge(docs).collect():
+        assert (r.quality.dup_line_share, r.quality.dup_window_excess) == pytest.approx(shares_by_hand(r.text)), r.text
+
+
 def test_only_repetitive_or_short_texts_go(spark):
     clean = " ".join(f"word{i % 97} and other{i}" for i in range(200))
     rows = [(1, clean), (1, clean), (2, f"{clean}\n{' '.join(clean.split()[:240])}"), (3, "short"), (None, clean), (4, None)]

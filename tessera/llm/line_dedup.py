@@ -3,8 +3,9 @@
 How many documents hold each line is kept in levelled sorted runs of line hashes:
 a batch of documents adds one run, from which a merge anti join leaves out the lines
 already known to be common, and full levels are compacted into one run of the next.
-Everything is DataFrame work; only line hashes are shuffled, except for one join
-that brings the lines to drop back to their texts.
+Everything is DataFrame work, and only line hashes are shuffled.  The common lines go to every
+task as one table of hashes, so the texts stay where they are.  Only if there are too many
+common lines for that, a join brings them back to their texts.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.llm.columns import fresh
 from tessera.session import run_dir
 from tessera.sources.tables import read_table
 
@@ -20,6 +22,9 @@ MIN_DOCUMENTS = 10
 MIN_CHARACTERS = 1
 BATCHES = 4
 RUNS_PER_LEVEL = 3
+#: So many common lines, of 12 bytes each, are sent to every task.
+SENT_LINES = 500_000
+_SLOT_LINES = 4
 SPACES = " \t\n\x0b\x0c\r"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _RUN = T.StructType([T.StructField("line_hash", T.LongType()), T.StructField("n_docs", T.LongType())])
@@ -82,15 +87,17 @@ class LineRuns:
                 self.levels[at] = []
 
 
-def _fresh(df: DataFrame, name: str) -> str:
-    while name in df.columns:
-        name += "_"
-    return name
+def _slots(common: DataFrame, n: int) -> DataFrame:
+    """One row with all hashes of ``common``, in an array of small arrays: hash h lies in slot h mod ``size(slots)``."""
+    slots = n // _SLOT_LINES + 1
+    filled = common.groupBy(F.pmod("line_hash", F.lit(slots)).alias("id")).agg(F.collect_list("line_hash").alias("hashes"))
+    every = common.sparkSession.range(slots).join(filled, "id", "left").select(F.struct("id", F.coalesce("hashes", F.array().cast("array<bigint>")).alias("hashes")).alias("slot"))
+    return every.agg(F.transform(F.array_sort(F.collect_list("slot")), lambda s: s["hashes"]).alias("slots"))
 
 
 def drop_common_lines(
     docs: DataFrame, text: str = "text", min_documents: int = MIN_DOCUMENTS, min_characters: int = MIN_CHARACTERS,
-    batches: int = BATCHES, n_lines: str | None = None, n_dropped: str | None = None,
+    batches: int = BATCHES, n_lines: str | None = None, n_dropped: str | None = None, sent_lines: int = SENT_LINES,
 ) -> DataFrame:
     """Remove every line whose key at least ``min_documents`` rows of ``docs`` hold.
 
@@ -98,10 +105,10 @@ def drop_common_lines(
     ``min_characters`` stay.  The other lines are joined by line breaks; a null text
     becomes an empty one, as does a text that loses all its lines.  All rows and
     columns stay.  ``n_lines`` and ``n_dropped`` name columns for the number of
-    lines before and dropped.
+    lines before and dropped.  More common lines than ``sent_lines`` are joined instead of sent.
     """
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "line-runs")
-    key, key2, drop = _fresh(docs, "_text_key"), _fresh(docs, "_text_key2"), _fresh(docs, "_drop")
+    key, key2, drop = fresh(docs, "_text_key"), fresh(docs, "_text_key2"), fresh(docs, "_drop")
     keys = [F.xxhash64(text).alias(key), F.xxhash64(F.lit(1), F.col(text)).alias(key2)]
     # Rows are told apart by their text alone: equal texts lose the same lines.
     hashes = F.array_compact(F.array_distinct(_hashes(F.col(text), min_characters)))
@@ -111,17 +118,26 @@ def drop_common_lines(
     runs = LineRuns(spark, f"{path}/runs", min_documents)
     for n in range(batches):
         runs.add(staged.filter(F.col("batch") == n).select(F.explode("hashes").alias("line_hash")))
-    lines = staged.select(key, key2, F.explode("hashes").alias("line_hash"))
-    common = lines.join(runs.common(), "line_hash").groupBy(key, key2).agg(F.collect_set("line_hash").alias(drop))
-
-    marked = docs.select("*", *keys).join(common, [key, key2], "left")
-    lines = lines_of(F.col(text))
-    keep = F.filter(lines, lambda line: ~F.coalesce(F.array_contains(F.col(drop), F.xxhash64(line_key(line))), F.lit(False)))
-    kept = _fresh(marked, "_kept")
-    new = {text: F.when(F.col(drop).isNull(), F.coalesce(text, F.lit(""))).otherwise(F.array_join(kept, "\n"))}
+    runs.common().write.parquet(f"{path}/common")
+    common = spark.read.schema("line_hash bigint").parquet(f"{path}/common")
+    n_common = common.count()
+    if n_common <= sent_lines:
+        marked = docs.crossJoin(F.broadcast(_slots(common, n_common).withColumnRenamed("slots", drop)))  # one row of bounded size
+        own = lambda h: F.get(F.col(drop), F.pmod(h, F.size(drop)).cast("int"))
+    else:
+        lines = staged.select(key, key2, F.explode("hashes").alias("line_hash"))
+        found = lines.join(common, "line_hash").groupBy(key, key2).agg(F.collect_set("line_hash").alias(drop))
+        marked = docs.select("*", *keys).join(found, [key, key2], "left")
+        own = lambda h: F.col(drop)
+    lines, kept = lines_of(F.col(text)), fresh(marked, "_kept")
+
+    def stays(line: Column) -> Column:
+        return F.exists(F.array(F.xxhash64(line_key(line))), lambda h: ~F.coalesce(F.array_contains(own(h), h), F.lit(False)))  # hashes the line once
+
+    new = {text: F.when(F.size(kept) == F.size(lines), F.coalesce(text, F.lit(""))).otherwise(F.array_join(kept, "\n"))}
     new |= {n_lines: F.size(lines).cast("long")} if n_lines else {}
-    new |= {n_dropped: F.when(F.col(drop).isNull(), F.lit(0)).otherwise(F.size(lines) - F.size(kept)).cast("long")} if n_dropped else {}
-    return marked.withColumn(kept, F.when(F.col(drop).isNotNull(), keep)).withColumns(new).drop(key, key2, drop, kept)
+    new |= {n_dropped: (F.size(lines) - F.size(kept)).cast("long")} if n_dropped else {}
+    return marked.withColumn(kept, F.filter(lines, stays)).withColumns(new).drop(key, key2, drop, kept)
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.columns import fresh
 from tessera.session import run_dir
 from tessera.sources.tables import read_table
 
@@ -129,7 +130,8 @@ def number_slots(rows: DataFrame, shard: str = "shard", out: str = "slot") -> Da
     earlier tasks, one small row per task and shard, give the offsets.
     """
     fields = rows.drop(out)
-    schema = f"{', '.join(f'`{c}` {t}' for c, t in fields.dtypes)}, _task int, _own bigint"
+    at_task, at_own, before = (fresh(fields, c) for c in ("_task", "_own", "_before"))
+    schema = f"{', '.join(f'`{c}` {t}' for c, t in fields.dtypes)}, {at_task} int, {at_own} bigint"
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -142,15 +144,15 @@ def number_slots(rows: DataFrame, shard: str = "shard", out: str = "slot") -> Da
                 at = np.flatnonzero(of == s)
                 own[at] = np.arange(len(at)) + seen.get(s, 0)
                 seen[s] = seen.get(s, 0) + len(at)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(of), task, np.int32)), pa.array(own)], names=[*batch.schema.names, "_task", "_own"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(of), task, np.int32)), pa.array(own)], names=[*batch.schema.names, at_task, at_own])
 
     path = run_dir(rows.sparkSession, "slots")
     fields.mapInArrow(number, schema).write.parquet(path)
     stored = rows.sparkSession.read.parquet(path)
-    counts = stored.groupBy(shard, "_task").agg(F.count(F.lit(1)).alias("n"))
-    earlier = Window.partitionBy(shard).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(shard, "_task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before"))
-    return stored.join(offsets, [shard, "_task"]).withColumn(out, F.col("_before") + F.col("_own")).drop("_before", "_own", "_task")
+    counts = stored.groupBy(shard, at_task).agg(F.count(F.lit(1)).alias(before))
+    earlier = Window.partitionBy(shard).orderBy(at_task).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(shard, at_task, F.coalesce(F.sum(before).over(earlier), F.lit(0)).alias(before))
+    return stored.join(offsets, [shard, at_task]).withColumn(out, F.col(before) + F.col(at_own)).select(*fields.columns, out)
 
 
 def rewrite_shards(docs: DataFrame, path: str, old: str, new: str = "shard") -> list[int]:
@@ -162,24 +164,27 @@ def rewrite_shards(docs: DataFrame, path: str, old: str, new: str = "shard") ->
     return affected
 
 
-def reshard_documents(docs: DataFrame, path: str, shards: int = SHARDS) -> DataFrame:
+def reshard_documents(docs: DataFrame, path: str, shards: int = SHARDS) -> tuple[DataFrame, str]:
     """Even out shards laid out by a hash of the text, write those that change under ``path``
-    with all columns of their documents, and return the documents of all shards.
+    with all columns of their documents, and return the documents of all shards and the name of
+    the column added for the shard: ``shard``, with underscores if the documents have one.
 
     Shards laid out so keep equal texts together, and grow uneven with them.
     """
     crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
-    rows = docs.withColumns({"size": stored_bytes("text"), "text_crc32": crc, "old_shard": F.pmod(crc, F.lit(shards)).cast("int")})
-    spread = reshard(rows, F.col("old_shard"), F.col("size"), [F.col("text_crc32"), F.col("doc_id")], shards)
-    affected = rewrite_shards(spread, path, "old_shard")
-    kept = spread.filter(~F.col("shard").isin(affected)).drop("old_shard")
+    new, old = fresh(docs, "shard"), fresh(docs, "old_shard")
+    rows = docs.withColumn(old, F.pmod(crc, F.lit(shards)).cast("int"))
+    spread = reshard(rows, F.col(old), stored_bytes("text"), [crc, F.col("doc_id")], shards, new)
+    affected = rewrite_shards(spread, path, old, new)
+    kept = spread.filter(~F.col(new).isin(affected)).drop(old)
     if not affected:
-        return kept
-    return docs.sparkSession.read.schema(kept.schema).parquet(path).unionByName(kept)
+        return kept, new
+    return docs.sparkSession.read.schema(kept.schema).parquet(path).unionByName(kept), new
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and slot of every document, read from the shards as they are after evening out their sizes."""
-    docs = reshard_documents(read_table(spark, data_dir, "documents"), run_dir(spark, "shards"))
-    rows = docs.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard")
+    docs, shard = reshard_documents(read_table(spark, data_dir, "documents"), run_dir(spark, "shards"))
+    crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    rows = docs.select("doc_id", stored_bytes("text").alias("size"), crc.alias("text_crc32"), F.lit("bytes").alias("law"), F.col(shard).alias("shard"))
     return number_slots(rows).select("doc_id", "size", "text_crc32", "law", "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

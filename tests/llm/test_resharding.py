@@ -38,7 +38,7 @@ def test_changed_shards_are_written_with_their_texts(spark, tmp_path):
     rows = [(i, "copy " * 40 if i % 3 == 0 else f"text {i} " * (i % 60), "en") for i in range(2000)] + [(2000, None, None)]
     spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
-    out = resharding.reshard_documents(docs, f"{tmp_path}/out", 8)
+    out, _ = resharding.reshard_documents(docs, f"{tmp_path}/out", 8)
     assert Counter((r.doc_id, r.text, r.lang) for r in out.collect()) == Counter(rows)
     written = spark.read.parquet(f"{tmp_path}/out")
     shards = {r.shard for r in written.select("shard").distinct().collect()}
@@ -47,6 +47,17 @@ def test_changed_shards_are_written_with_their_texts(spark, tmp_path):
     assert written.count() == out.filter(F.col("shard").isin(shards)).count()
 
 
+def test_the_documents_own_columns_stay(spark, tmp_path):
+    rows = [(i, "copy " * 40 if i % 3 == 0 else f"text {i}", -i, f"s{i}", i + 7, i + 8, i + 9) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, size long, shard string, old_shard long, _task long, text_crc32 long")
+    out, shard = resharding.reshard_documents(docs, f"{tmp_path}/out", 4)
+    assert shard == "shard_" and out.columns == [*docs.columns, shard]
+    assert sorted(tuple(r)[:-1] for r in out.collect()) == rows
+    assert {tuple(r)[:-1] for r in spark.read.parquet(f"{tmp_path}/out").collect()} <= set(rows)
+    slots = resharding.number_slots(out, shard)
+    assert sorted(tuple(r)[:7] for r in slots.select(*docs.columns).collect()) == rows
+
+
 def test_the_job_writes_shard_files(spark, tmp_path, monkeypatch):
     rows = [(i, "copy " * 40 if i % 3 == 0 else f"text {i} " * (i % 60)) for i in range(500)]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")

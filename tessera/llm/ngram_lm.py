@@ -40,9 +40,9 @@ ORDER = 3
 #: Bytes of training text for each bucket of the model; a bucket is counted in one task's memory.
 BUCKET_BYTES = 12 << 20
 #: Tokens whose n-grams a task adds up before it passes them on.
-COUNTED_TOKENS = 1_000_000
+COUNTED_TOKENS = 800_000
 #: Bytes of text that are scored at once.
-SCORED_BYTES = 2 << 20
+SCORED_BYTES = 1 << 20
 HELD_OUT_FOLD, FOLDS = 2, 7
 _START, _END = np.uint64(0x6C62272E07BB0142), np.uint64(0x27D4EB2F165667C5)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)

@@ -26,18 +26,20 @@ def normalize_words(sentence: Column, word_pattern: str = WORD) -> Column:
     return F.regexp_extract_all(F.lower(sentence), F.lit(word_pattern), 0)
 
 
-def ngrams(words: Column, orders: tuple[int, ...] = ORDERS) -> Column:
+def ngrams(words: Column, orders: tuple[int, ...] = ORDERS, carried: Column | None = None) -> Column:
     """Every run of n consecutive words for each n in ``orders``.
 
     Returns ``array<struct<n int, ngram string>>``; overlapping runs all appear and
-    a sentence shorter than n gives none of order n.
+    a sentence shorter than n gives none of order n.  Runs within the first ``carried``
+    words, if given, are left out; there must be more words than these.
     """
     lengths = F.filter(F.array(*[F.lit(n) for n in orders]), lambda n: n <= F.size(words))
+    first = lambda n: F.lit(1) if carried is None else F.greatest(F.lit(1), carried - n + 2)
     return F.flatten(
         F.transform(
             lengths,
             lambda n: F.transform(
-                F.sequence(F.lit(1), F.size(words) - n + 1),
+                F.sequence(first(n), F.size(words) - n + 1),
                 lambda i: F.struct(n.cast("int").alias("n"), F.array_join(F.slice(words, i, n), " ").alias("ngram")),
             ),
         )

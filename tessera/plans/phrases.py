@@ -1,19 +1,24 @@
 """Phrase job: the most frequent 1- to 5-word phrases of a book corpus.
 
-book lines -> paragraphs (runs of non-empty lines) -> sentences (split at a period
-and a space) -> lower-case ASCII words -> every n-gram of n = 1..5 in one pass ->
-counts with map-side partial aggregation -> top k per n.
+book lines -> sentences (split at a period and a space, and at an empty line) ->
+lower-case ASCII words -> every n-gram of n = 1..5 in one pass -> counts with
+map-side partial aggregation -> top k per n.
+
+A phrase may run over the end of a line.  So each line is counted together with the last
+words of the lines before it, and a paragraph never has to be put together: a book without
+a single empty line is still counted by many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.text import ORDERS, ngrams, normalize_words, split_sentences
+from tessera.functions.text import ORDERS, SENTENCE_BREAK, ngrams, normalize_words, split_sentences
+from tessera.operators.scan import DEFAULT_BLOCK, running_count
 from tessera.operators.topk import top_k_per_group
 from tessera.sources.tables import read_table
-from tessera.sources.text import paragraphs
+from tessera.sources.text import paragraphs, read_lines
 
 # Rows kept per order in the top-phrase reports.
 TOP_K = 5
@@ -35,6 +40,38 @@ def ngram_occurrences(sents: DataFrame, orders: tuple[int, ...] = ORDERS) -> Dat
     return sents.filter(F.size("words") > 0).select(F.inline(ngrams(F.col("words"), orders)))
 
 
+def line_ngrams(lines: DataFrame, orders: tuple[int, ...] = ORDERS, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """One row (n, ngram) per n-gram occurrence in the sentences of ``lines`` (book_id, line_no, text).
+
+    The same n-grams as those of the paragraphs' sentences: an empty line ends a sentence,
+    other lines go on with it.  Lines are dealt in blocks of ``block``, each with the few
+    lines before it that its first phrases may begin in.
+    """
+    reach = max(orders) - 1
+    parts = F.transform(F.split("text", SENTENCE_BREAK, -1), lambda sentence: normalize_words(sentence))
+    ends = (F.col("text") == "") | (F.size("parts") > 1)
+    kept = lines.select("book_id", "line_no", "text", parts.alias("parts")).select("book_id", "line_no", "parts", ends.alias("ends"))
+    # Every line left ends a sentence or has a word, so phrases reach back over ``reach`` of them at most.
+    kept = kept.filter(F.col("ends") | (F.size(F.col("parts")[0]) > 0))
+    placed = running_count(kept, ["book_id"], "line_no", F.lit(True), "place", block)
+    own, offset = F.floor(F.col("place") / block), F.col("place") % block
+    both = F.when(offset >= block - reach, F.array(own, own + 1)).otherwise(F.array(own))
+    dealt = placed.select("*", F.explode(both).alias("block")).withColumn("own", F.col("block") == own)
+    last = F.element_at("parts", -1)
+    dealt = dealt.withColumn("tail", F.slice(last, F.greatest(F.size(last) - reach + 1, F.lit(1)), reach))
+    before = Window.partitionBy("book_id", "block").orderBy("place")
+    none = F.array().cast("array<string>")
+    carried: Column = none
+    for back in range(reach, 0, -1):
+        tail, ended = (F.lag(c, back).over(before) for c in ("tail", "ends"))
+        carried = F.when(tail.isNull(), none).when(ended, tail).otherwise(F.concat(carried, tail))
+    rows = dealt.select("own", "parts", carried.alias("carried")).filter("own")
+    rows = rows.withColumn("carried", F.slice("carried", F.greatest(F.size("carried") - reach + 1, F.lit(1)), reach))
+    first = F.when(F.size(F.col("parts")[0]) > 0, ngrams(F.concat("carried", F.col("parts")[0]), orders, F.size("carried"))).otherwise(F.array())
+    others = F.flatten(F.transform(F.slice("parts", 2, F.greatest(F.size("parts") - 1, F.lit(0))), lambda words: ngrams(words, orders)))
+    return rows.select(F.inline(F.concat(first, others)))
+
+
 def count_ngrams(occurrences: DataFrame) -> DataFrame:
     return occurrences.groupBy("n", "ngram").agg(F.count(F.lit(1)).alias("cnt"))
 
@@ -60,13 +97,18 @@ def book_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return count_ngrams(ngram_occurrences(book_sentences(spark, data_dir)))
+    return count_ngrams(line_ngrams(read_table(spark, data_dir, "book_lines")))
 
 
 def top_phrases(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     return top_ngrams(ngram_counts(spark, data_dir), k)
 
 
+def phrases_of_files(spark: SparkSession, path: str, k: int = TOP_K) -> DataFrame:
+    """The most frequent phrases of the text files at ``path``, each of them a book."""
+    return top_ngrams(count_ngrams(line_ngrams(read_lines(spark, path))), k)
+
+
 def distinct_ngrams_per_order(spark: SparkSession, data_dir: str, orders: tuple[int, ...] = ORDERS) -> DataFrame:
     per_order = ngram_counts(spark, data_dir).groupBy("n").agg(
         F.count(F.lit(1)).alias("distinct_ngrams"), F.sum("cnt").alias("total_ngrams")

@@ -22,6 +22,7 @@ from tessera.operators.topk import top_k, top_k_per_group
 from tessera.sources import posts as P
 from tessera.sources.posts import MANIFEST_CTE, POSTS_CTE
 from tessera.sources.tables import read_table
+from tessera.sources.text import read_manifest
 
 # Group of users missing from the registry.
 DEFAULT_GROUP = 7
@@ -116,6 +117,11 @@ def manifest_vocabularies(
     return rank_vocabulary(popularity(counts, min_users, ("manifest",)), k, ("manifest",))
 
 
+def vocabulary_of_files(spark: SparkSession, manifest_path: str, folder: str, groups: DataFrame) -> DataFrame:
+    """Each group's most characteristic tokens, from the JSON files under ``folder`` that a manifest file lists."""
+    return vocabulary(P.posts(read_manifest(spark, manifest_path, folder)), groups)
+
+
 # Queries over a folder of tables ----------------------------------------------------
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:

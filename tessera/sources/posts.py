@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The first character of a JSON object, after white space.
+OBJECT_START = r"\A[ \t\r\n]*\{"
 # Blanks, tabs, carriage returns and line feeds around a hand-typed path.
 PATH_PADDING = r"^[ \t\r\n]+|[ \t\r\n]+$"
 
@@ -40,13 +42,14 @@ def with_parsed(lines: DataFrame) -> DataFrame:
 
     Parsers stop after a complete value and ignore what follows.  So the line is parsed
     as the first item of a list that goes on with the line's own hash: the hash is found
-    behind it only if the line holds one whole value.  A repeated member name makes
-    a line unreadable.
+    behind it only if the line holds one whole value.  Of a repeated member name the last
+    value counts.
 
     The parse sits in a one-element generator: filters on ``j`` cannot be pushed
     below it, so the optimizer never copies the parse into each condition and
     every line is parsed once.
     """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     mark = F.xxhash64("value").cast("string")
     parsed = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit(',"'), mark, F.lit('"]')))
     v = F.col("_v")
@@ -57,13 +60,13 @@ def with_parsed(lines: DataFrame) -> DataFrame:
     def text(path: str) -> Column:
         return F.when(kind(path) == "STRING", F.try_variant_get(v, path, "string"))
 
-    whole = kind("$[0]").startswith("OBJECT") & (text("$[1]") == mark)
+    whole = F.col("value").rlike(OBJECT_START) & (text("$[1]") == mark)
     found = F.struct(
         text("$[0].id_str").alias("id_str"),
         text("$[0].created_at").alias("created_at"),
         text("$[0].text").alias("text"),
         F.struct(text("$[0].user.id_str").alias("id_str")).alias("user"),
-        (kind("$[0].delete").isNotNull() | kind("$[0].limit").isNotNull()).alias("notice"),
+        (F.try_variant_get(v, "$[0].delete", "variant").isNotNull() | F.try_variant_get(v, "$[0].limit", "variant").isNotNull()).alias("notice"),
     )
     return lines.select("*", F.explode(F.array(parsed)).alias("_v")).withColumn("j", F.when(whole, found)).drop("_v")
 

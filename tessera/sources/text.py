@@ -80,20 +80,42 @@ def paragraphs(lines: DataFrame) -> DataFrame:
     )
 
 
+def read_lines(spark: SparkSession, path: str, line_break: str = LINE_BREAK) -> DataFrame:
+    """The lines of the text files at ``path``: book_id (the file's path), line_no and text.
+
+    ``line_no`` grows along the file without being consecutive.  Large files are read by
+    several tasks; a line's number is that of the byte its task starts from, plus the
+    lines that the task has read before.
+    """
+    rows = spark.read.option("lineSep", line_break).option("recursiveFileLookup", "true").text(path)
+    rows = rows.select(F.col("_metadata.file_path").alias("book_id"), F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("id"), F.col("value").alias("text"))
+    firsts = rows.groupBy("book_id", "start").agg(F.min("id").alias("first"))  # one row a task and file
+    return rows.join(firsts, ["book_id", "start"]).select("book_id", (F.col("start") + F.col("id") - F.col("first")).alias("line_no"), "text")
+
+
 def read_records(spark: SparkSession, path: str, delimiter: str = LINE_BREAK + LINE_BREAK) -> DataFrame:
     """One row (value) per record of the text files at ``path``, records ending at ``delimiter``."""
     return spark.read.option("lineSep", delimiter).text(path)
 
 
-def read_manifest(spark: SparkSession, manifest_path: str) -> DataFrame:
-    """The lines of every file named in a manifest file, one path per line.
+def read_manifest(spark: SparkSession, manifest_path: str, folder: str | None = None) -> DataFrame:
+    """The lines (line_id, value) of every file named in a manifest file, one path per line.
 
-    Paths lose surrounding blanks, tabs and line breaks, and a path listed twice is
-    read once; the list of paths (not their lines) is held by the driver to plan the
-    scan.
+    Paths lose surrounding blanks, tabs and line breaks, and are relative to ``folder``
+    if given.  A path listed twice is read once, and a file that doesn't exist counts as
+    empty.  The list of paths (not their lines) is held by the driver to plan the scan, so
+    other files aren't opened.  ``line_id`` is unique, but not the same in every run.
     """
     from tessera.sources.posts import clean_path
 
     listed = spark.read.text(manifest_path).select(clean_path(F.col("value")).alias("path")).distinct()
-    paths = sorted(r.path for r in listed.collect() if r.path)
-    return spark.read.text(paths) if paths else spark.createDataFrame([], "value string")
+    paths = sorted(f"{folder.rstrip('/')}/{r.path}" if folder else r.path for r in listed.collect() if r.path)
+    found = [p for p in paths if _exists(spark, p)]
+    lines = spark.read.text(found) if found else spark.createDataFrame([], "value string")
+    return lines.select(F.monotonically_increasing_id().alias("line_id"), "value")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file at ``path`` in whatever store it names."""
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return file.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(file)

@@ -116,3 +116,47 @@ def test_manifest_and_record_readers(spark, scratch):
     with open(book, "w", newline="") as f:
         f.write("One\r\ntwo\r\n\r\nThree\r\n\r\n")
     assert [r.value for r in read_records(spark, book).collect()] == ["One\r\ntwo", "Three"]
+
+
+def test_line_ngrams_equal_those_of_paragraphs(spark):
+    import random
+
+    from tessera.plans.phrases import line_ngrams
+
+    draw = random.Random(6)
+    pieces = ["a", "b", "c. ", "d.", " ", "Éa", ". ", "e f g h", ""]
+    rows = [(1, no, " ".join(draw.choices(pieces, k=draw.randrange(4)))) for no in range(300)]
+    rows += [(2, no, f"w{no % 5}") for no in range(200)]  # a book without an empty line
+    lines = spark.createDataFrame(rows, "book_id long, line_no int, text string")
+    want = count_ngrams(ngram_occurrences(sentences(paragraphs(lines))))
+    for block in 7, 1 << 14:
+        found = count_ngrams(line_ngrams(lines, block=block))
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, want.collect()))
+    assert line_ngrams(lines.limit(0)).count() == 0
+
+
+def test_large_text_files_are_read_in_order_by_several_tasks(spark, scratch):
+    from tessera.sources.text import read_lines
+
+    with open(f"{scratch}/book.txt", "w", newline="") as f:
+        f.write("".join(f"line {i}\r\n" for i in range(5000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        lines = read_lines(spark, scratch)
+        assert lines.select("line_no").distinct().count() == 5000
+        assert [r.text for r in lines.orderBy("line_no").collect()] == [f"line {i}" for i in range(5000)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_manifest_files_lie_under_a_folder_and_may_be_missing(spark, scratch):
+    import os
+
+    from tessera.sources.text import read_manifest
+
+    os.makedirs(f"{scratch}/in/a")
+    for name, text in ("in/a/1.json", "one\n"), ("in/a/2.json", "two\n"), ("list", "a/1.json \n\na/1.json\na/none.json\n"):
+        with open(f"{scratch}/{name}", "w") as f:
+            f.write(text)
+    assert [r.value for r in read_manifest(spark, f"{scratch}/list", f"{scratch}/in").collect()] == ["one"]

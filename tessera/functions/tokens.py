@@ -39,9 +39,19 @@ TOKEN_PATTERN = "|".join(f"(?:{p})" for _, p in TOKEN_CLASSES)
 URL_PATTERN = dict(TOKEN_CLASSES)["url"]
 
 
+# Stands for a '<' that no '>' follows: as no tag can begin there, the text behind it needn't be searched for an end.
+OPEN = "\ue000"
+_OPEN_PATTERN = TOKEN_PATTERN.replace("[<>]?", f"[<>{OPEN}]?").replace("[A-Za-z!$-_]+", f"[A-Za-z!$-_{OPEN}]+")
+
+
 def tokenize(text: Column) -> Column:
     """Tokens of ``text`` in order, repeats kept, original case."""
-    return F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)
+    tail = F.substring_index(text, ">", -1)
+    marked = tail.contains("<") & ~text.contains(OPEN)
+    head = F.left(text, F.char_length(text) - F.char_length(tail))
+    tokens = F.regexp_extract_all(F.concat(head, F.replace(tail, F.lit("<"), F.lit(OPEN))), F.lit(_OPEN_PATTERN), 0)
+    restored = F.transform(tokens, lambda t: F.replace(t, F.lit(OPEN), F.lit("<")))
+    return F.when(marked, restored).otherwise(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0))
 
 
 def fold_case(tokens: Column, keep_pattern: str = URL_PATTERN, marker: str = "://") -> Column:

@@ -157,6 +157,8 @@ def seed_plus_plus(points: DataFrame, k: int, runs: int, seed: int, key: str = "
     cluster stays empty.
     """
     first = points.agg(*[F.min_by("features", uniform(seed, f"kmeans++:{r}:0", F.col(key))).alias(f"r{r}") for r in range(runs)]).collect()[0]
+    if first["r0"] is None:
+        raise ValueError("there are no points to cluster")
     chosen = [np.array([first[f"r{r}"]], dtype=float) for r in range(runs)]
     dim = chosen[0].shape[1]
     schema = T.StructType([T.StructField("features", T.ArrayType(T.DoubleType())), T.StructField("keys", T.ArrayType(T.DoubleType()))])

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from tessera.operators.moments import cross_moments, leading_components
 from tessera.operators.topk import top_k_per_group
 from tessera.plans import series as S
 from tessera.session import run_dir, shared_dir
-from tessera.sources.tables import read_table, write_table
+from tessera.sources.tables import read_table, table_path, write_table
 
 COMPONENTS = 10
 PROJECTED = 3
@@ -203,19 +204,16 @@ def projections(history: DataFrame, stations: DataFrame) -> DataFrame:
     return fit_and_project(history, stations)[1]
 
 
+def component_arrays(comps: DataFrame) -> DataFrame:
+    """The components as one row per measurement: arrays of eigenvalues and of vectors, in order."""
+    rows = comps.groupBy("measurement").agg(F.array_sort(F.collect_list(F.struct("component", "eigval", "vector"))).alias("c"))
+    return rows.select("measurement", F.transform("c", lambda x: x["eigval"]).alias("eigval"), F.transform("c", lambda x: x["vector"]).alias("eigvec"))
+
+
 def statistics(series: DataFrame, k: int = COMPONENTS) -> DataFrame:
     """One row per measurement: summary, tail bounds, daily profile arrays, leading components."""
     long = S.long_form(series)
-    comps = fit_model(series, k=k).components
-    comp_arrays = (
-        comps.groupBy("measurement")
-        .agg(F.array_sort(F.collect_list(F.struct("component", "eigval", "vector"))).alias("c"))
-        .select(
-            "measurement",
-            F.transform("c", lambda x: x["eigval"]).alias("eigval"),
-            F.transform("c", lambda x: x["vector"]).alias("eigvec"),
-        )
-    )
+    comp_arrays = component_arrays(fit_model(series, k=k).components)
     return (
         S.value_summary(long)
         .join(S.tail_bounds(long), "measurement")
@@ -341,18 +339,36 @@ def seasonal_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_statistics(spark, path).filter(F.col("measurement").isin(names))
 
 
+def stored_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statistics that an earlier job has stored for the history as it is now.
+
+    The store is marked with the size and time of the history's files.  Only if there is
+    none for these files are the statistics computed, and stored for later jobs.
+    """
+    marks = spark.read.parquet(table_path(data_dir, "station_history")).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    mark = hashlib.sha1(repr(sorted(map(str, marks.collect()))).encode()).hexdigest()[:12]  # one row a file
+    path = f"{statistics_path(spark, data_dir)}-{mark}"
+    try:
+        return read_statistics(spark, f"{path}/complete")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+    seasonal_statistics(spark, data_dir).coalesce(1).write.mode("overwrite").parquet(f"{path}/complete")
+    return read_statistics(spark, f"{path}/complete")
+
+
 def _new_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.all_series(read_table(spark, data_dir, "new_station_history"))
 
 
 def seasonal_statistics_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centre newly delivered series with the statistics that an earlier job stored."""
-    return center_with_statistics(_new_series(spark, data_dir), seasonal_statistics(spark, data_dir))
+    return center_with_statistics(_new_series(spark, data_dir), stored_statistics(spark, data_dir))
 
 
 def reconstruction_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild newly delivered series from stored statistics; the curves of the best and worst ones."""
-    stats = seasonal_statistics(spark, data_dir)
+    stats = stored_statistics(spark, data_dir)
     series = _new_series(spark, data_dir).persist()
     try:
         return _stored(rebuilt_extremes(series, stats), "reconstruction_curves")

@@ -37,9 +37,14 @@ def split_rows(df: DataFrame, key: str, train_fraction: float, seed: int, salt:
     return df.withColumn("split", F.when(uniform(seed, salt, F.col(key)) < F.lit(train_fraction), "train").otherwise("test"))
 
 
+def _fitted(m: ols.Moments | None) -> list[str]:
+    """The targets to fit: none without rows to fit them on."""
+    return TARGETS if m and m.n else []
+
+
 def fit_table(spark: SparkSession, m: ols.Moments) -> DataFrame:
     rows = []
-    for t in TARGETS:
+    for t in _fitted(m):
         f = ols.fit(m, INPUTS, t)
         rows.append((t, "intercept", float(f.intercept)))
         rows += [(t, a, float(f.weights[a])) for a in INPUTS]
@@ -47,13 +52,13 @@ def fit_table(spark: SparkSession, m: ols.Moments) -> DataFrame:
 
 
 def r2_table(spark: SparkSession, m: ols.Moments) -> DataFrame:
-    rows = [(t, int(m.n), ols.r2(m, ols.fit(m, INPUTS, t), t)) for t in TARGETS]
+    rows = [(t, int(m.n), ols.r2(m, ols.fit(m, INPUTS, t), t)) for t in _fitted(m)]
     return spark.createDataFrame(rows, "target string, n bigint, r2 double")
 
 
 def importance_table(spark: SparkSession, m: ols.Moments) -> DataFrame:
     rows = []
-    for t in TARGETS:
+    for t in _fitted(m):
         full = ols.r2(m, ols.fit(m, INPUTS, t), t)
         for a in INPUTS:
             rest = [x for x in INPUTS if x != a]
@@ -67,7 +72,7 @@ def split_scores(spark: SparkSession, by_split: dict) -> tuple[DataFrame, DataFr
     """Fits on the train moments scored on both splits; returns (scores, coefficients)."""
     train, test = by_split.get("train"), by_split.get("test")
     scores, coefs = [], []
-    for t in TARGETS:
+    for t in _fitted(train):
         for dropped in ["none", *INPUTS]:
             used = [x for x in INPUTS if x != dropped]
             f = ols.fit(train, used, t)
@@ -88,8 +93,11 @@ def seasonal_curves(stations: DataFrame, m: ols.Moments, model: SeriesModel) ->
     """(station, measurement, values): the yearly curve expected at every fully known location.
 
     The fits predict the location's coefficients; these weigh the leading components
-    around the daily mean.
+    around the daily mean.  Without rows to fit on there are no curves.
     """
+    if not _fitted(m):
+        return stations.sparkSession.createDataFrame([], "station string, measurement string, values array<double>")
+
     def predicted(target: str):
         f = ols.fit(m, INPUTS, target)
         return sum((F.lit(float(w)) * F.col(a) for a, w in f.weights.items()), F.lit(float(f.intercept)))

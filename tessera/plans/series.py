@@ -121,7 +121,11 @@ def tail_bounds(long: DataFrame, tails=TAILS) -> DataFrame:
     aggregation; the cumulative counts then come from a range-partitioned prefix
     sum, so no task holds all distinct values of a measurement.
     """
-    counts = long.groupBy("measurement", "value").agg(F.count(F.lit(1)).alias("c"))
+    return tail_bounds_of_counts(long.groupBy("measurement", "value").agg(F.count(F.lit(1)).alias("c")), tails)
+
+
+def tail_bounds_of_counts(counts: DataFrame, tails=TAILS) -> DataFrame:
+    """Exact tail quantiles of values given by how often (``c``) each occurs."""
     cum = ordered_cumsum(counts, "measurement", "value", "c")
     aggs = []
     for name, q in tails:
@@ -192,6 +196,25 @@ def center(series: DataFrame, slot_means: DataFrame) -> DataFrame:
     )
 
 
+def trends(series: DataFrame) -> DataFrame:
+    """Change per decade of each station's measurements against the season, with its standard error.
+
+    A series' anomaly is the mean of its present days less their seasonal means; the
+    anomalies' least-squares line over the years gives the trend.  It needs two years, the
+    error three.
+    """
+    present = F.filter("centered", lambda v: v.isNotNull())
+    anomaly = F.aggregate(present, F.lit(0.0), lambda a, v: a + v) / F.nullif(F.size(present), F.lit(0))
+    yearly = center(series, profile_arrays(profile(series))).select("station", "measurement", "year", anomaly.alias("anomaly")).filter("anomaly is not null")
+    n, year, y = F.col("years"), F.col("year"), F.col("anomaly")
+    fits = yearly.groupBy("station", "measurement").agg(
+        F.count(F.lit(1)).cast("int").alias("years"), (F.var_pop(year) * F.count(F.lit(1))).alias("q"), (F.var_pop(y) * F.count(F.lit(1))).alias("total"), F.covar_pop(year, y).alias("cov")
+    )
+    slope = F.when((n > 1) & (F.col("q") > 0), F.col("cov") * n / F.col("q"))
+    residual = F.greatest(F.col("total") - slope * slope * F.col("q"), F.lit(0.0))
+    return fits.select("station", "measurement", "years", (10 * slope).alias("trend"), F.when(n > 2, 10 * F.sqrt(residual / (n - 2) / F.col("q"))).alias("std_error"))
+
+
 # Queries over a folder of tables ----------------------------------------------------
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,6 +258,10 @@ def restricted_histogram(spark: SparkSession, data_dir: str, width: float = BIN_
     return histogram(long, tail_bounds(long), width)
 
 
+def station_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends(all_series(_history(spark, data_dir)))
+
+
 def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile(all_series(_history(spark, data_dir)))
 

@@ -51,3 +51,21 @@ def test_entity_two_pass_rule(spark):
 def test_null_text_stays_null(spark):
     df = spark.createDataFrame([(None,)], "t string")
     assert df.select(post_tokens(decode_entities(F.col("t"))).alias("x")).collect()[0].x is None
+
+
+def test_open_brackets_are_tokens_of_their_own(spark):
+    import time
+
+    from tessera.functions import tokens as K
+
+    texts = ["a <b c> <d :< <", "<< x", "http://a.b/<c <e", "<a> >:) 8<", "<" * 50 + ">" + "<" * 50, " < a", ":)< b", "<"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    plain = df.select(F.regexp_extract_all("t", F.lit(K.TOKEN_PATTERN), 0).alias("k")).collect()
+    assert [r.k for r in df.select(K.tokenize(F.col("t")).alias("k")).collect()] == [r.k for r in plain]
+    took = []
+    for mark in ".", "<":
+        long = spark.createDataFrame([(mark + " x" + mark * 100_000,)], "t string")
+        start = time.time()
+        assert long.select(F.size(K.tokenize(F.col("t"))).alias("n")).first().n > 0
+        took.append(time.time() - start)
+    assert took[1] < 5 * took[0] + 3

@@ -38,6 +38,8 @@ PARALLEL_FITS = 4
 POSITIVE_COVER = 2.0
 COVER_STEP = 0.4
 COLLISION_STEP = 0.6
+# Depth of the forest that tells all cover types apart.
+CONFUSION_DEPTH = 20
 # Names of the forest cover types, by label.
 COVER_NAMES = {
     1.0: "Spruce/Fir",
@@ -146,6 +148,11 @@ def scores(model, examples: DataFrame) -> DataFrame:
     return model.transform(as_vectors(examples)).select("row_id", "split", "label", "prediction")
 
 
+def confusion(scored: DataFrame) -> DataFrame:
+    """How often each label got each prediction, by split."""
+    return scored.groupBy("split", "label", "prediction").agg(F.count(F.lit(1)).alias("cnt"))
+
+
 # Queries over a folder of tables ----------------------------------------------------
 
 def _examples(spark: SparkSession, data_dir: str, table: str, layout: CsvLayout, job: str) -> DataFrame:
@@ -222,6 +229,15 @@ def forest_scores(spark: SparkSession, data_dir: str, depth: int = 20) -> DataFr
     return scores(model, examples)
 
 
+def cover_type_confusion(spark: SparkSession, data_dir: str, depth: int = CONFUSION_DEPTH) -> DataFrame:
+    """Predict every cell's cover type with one forest, write the predictions and count them against the actual types."""
+    examples = with_split(_examples(spark, data_dir, "forest_cells", COVER, "cover_type_confusion"), TRAIN_FRACTION, SEED)
+    model = forest(depth).fit(as_vectors(examples.filter(F.col("split") == "train")))
+    path = run_dir(spark, "cover_types")
+    write_table(scores(model, examples), path)
+    return confusion(spark.read.parquet(path))
+
+
 def tree_model_roundtrip(spark: SparkSession, data_dir: str, depth: int = 20) -> DataFrame:
     """Fit the forest, store it, reload it in a new session and score the test rows with both."""
     out = run_dir(spark, "tree_model_roundtrip")

@@ -37,9 +37,11 @@ def manifest_lines(lines: DataFrame, manifests: DataFrame, manifest: str) -> Dat
     return lines.join(paths, "source_file", "left_semi")
 
 
-def with_parsed(lines: DataFrame) -> DataFrame:
+def with_parsed(lines: DataFrame, **members: str) -> DataFrame:
     """Add ``j``: the members of a line that is exactly one JSON object (all null otherwise).
 
+    ``members`` names further string members by their path in the object.
+
     Parsers stop after a complete value and ignore what follows.  So the line is parsed
     as the first item of a list that goes on with the line's own hash: the hash is found
     behind it only if the line holds one whole value.  Of a repeated member name the last
@@ -66,6 +68,7 @@ def with_parsed(lines: DataFrame) -> DataFrame:
         text("$[0].created_at").alias("created_at"),
         text("$[0].text").alias("text"),
         F.struct(text("$[0].user.id_str").alias("id_str")).alias("user"),
+        *(text(f"$[0].{path}").alias(name) for name, path in members.items()),
         (F.try_variant_get(v, "$[0].delete", "variant").isNotNull() | F.try_variant_get(v, "$[0].limit", "variant").isNotNull()).alias("notice"),
     )
     return lines.select("*", F.explode(F.array(parsed)).alias("_v")).withColumn("j", F.when(whole, found)).drop("_v")
@@ -102,10 +105,11 @@ def parse_created_at(text: Column) -> Column:
     return F.when(text.rlike(CREATED_AT), F.timestamp_add("MINUTE", -offset_min, wall))
 
 
-def posts(lines: DataFrame, *more: str) -> DataFrame:
-    """Post lines as (line_id, post_id, user_id, text) and the columns ``more``; other lines are dropped."""
+def posts(lines: DataFrame, *more: str, **members: str) -> DataFrame:
+    """Post lines as (line_id, post_id, user_id, text), the columns ``more`` and the further string
+    ``members``, given by their path; other lines are dropped."""
     return (
-        with_parsed(lines)
+        with_parsed(lines, **members)
         .filter(is_post())
         .select(
             "line_id",
@@ -113,6 +117,7 @@ def posts(lines: DataFrame, *more: str) -> DataFrame:
             F.col("j.user.id_str").alias("user_id"),
             F.col("j.text").alias("text"),
             *more,
+            *(F.col(f"j.{name}").alias(name) for name in members),
         )
     )
 

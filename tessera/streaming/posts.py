@@ -7,9 +7,9 @@ without losing or repeating lines.  Results are written per micro-batch with
 ``foreachBatch``; every write is keyed by the batch id, so a batch replayed after
 a failure overwrites its own output instead of adding to it.
 
-``ingest_stream`` keeps the posts table keyed by post id: batch n merges its posts
-into the table version left by earlier batches and writes version n; a small log
-records committed versions, and the latest one is the table.
+``ingest_stream`` keeps the posts table keyed by post id.  The table lies in buckets of
+post ids: batch n merges its posts into the buckets they belong to and writes only these
+anew; a small log records which batch wrote each bucket last.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ from tessera.sources import posts as P
 from tessera.session import run_dir
 from tessera.sources.tables import SCHEMAS, read_table, table_pattern
 
-LOG_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("path", T.StringType())])
+LOG_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("bucket", T.IntegerType())])
+POST_BUCKETS = 64
 
 
 def post_line_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
@@ -38,44 +39,49 @@ def run_to_end(query_writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def latest_version(spark: SparkSession, out: str, before: int | None = None) -> str | None:
+def _bucket_paths(spark: SparkSession, out: str, before: int | None = None) -> dict[int, str]:
+    """Where each bucket of the posts table lies, as the batches (``before`` that one) have left it."""
     log = I.read_if_present(spark, f"{out}/log", LOG_SCHEMA)
     if before is not None:
         log = log.filter(F.col("batch_id") < before)
-    row = log.orderBy(F.col("batch_id").desc()).limit(1).collect()
-    return row[0]["path"] if row else None
+    latest = log.groupBy("bucket").agg(F.max("batch_id").alias("batch_id")).collect()  # at most one row a bucket
+    return {r["bucket"]: f"{out}/posts/v={r['batch_id']:012d}/bucket={r['bucket']}" for r in latest}
+
+
+def _read_posts(spark: SparkSession, paths: list[str]) -> DataFrame:
+    schema = T.StructType([f for f in I.STAGED_SCHEMA if f.name in I.POST_COLUMNS])
+    return (spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)).select(*I.POST_COLUMNS)
 
 
 # Posts table ---------------------------------------------------------------------
 
-def _ingest_batch(out: str):
+def _ingest_batch(out: str, buckets: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         staged = I.classify(batch).persist()
         try:
-            posts = I.earliest_posts(staged.filter(F.col("kind") == "post"))
+            posts = I.earliest_posts(staged.filter(F.col("kind") == "post")).persist()
             staged.select("line_id", "kind").write.mode("overwrite").parquet(f"{out}/lines/batch_id={batch_id}")
-            previous = latest_version(spark, out, before=batch_id)
-            table = posts if previous is None else I.merge(spark.read.parquet(previous), posts)
-            path = f"{out}/posts/v={batch_id:012d}"
-            table.write.mode("overwrite").parquet(path)
+            bucket = F.pmod(F.xxhash64("post_id"), F.lit(buckets)).cast("int")
+            touched = [r[0] for r in posts.select(bucket).distinct().collect()]
+            previous = _bucket_paths(spark, out, before=batch_id)
+            table = I.merge(_read_posts(spark, [previous[b] for b in touched if b in previous]), posts)
+            table.withColumn("bucket", bucket).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{out}/posts/v={batch_id:012d}")
+            posts.unpersist()
         finally:
             staged.unpersist()
-        spark.createDataFrame([(batch_id, path)], LOG_SCHEMA).write.mode("append").parquet(f"{out}/log")
+        spark.createDataFrame([(batch_id, b) for b in touched], LOG_SCHEMA).write.mode("append").parquet(f"{out}/log")
 
     return handle
 
 
-def ingest_stream(lines: DataFrame, out: str) -> None:
-    """Keep ``out``'s posts table current with a stream of post lines."""
-    run_to_end(lines.writeStream.foreachBatch(_ingest_batch(out)), f"{out}/checkpoint")
+def ingest_stream(lines: DataFrame, out: str, buckets: int = POST_BUCKETS) -> None:
+    """Keep ``out``'s posts table current with a stream of post lines; a table keeps its number of buckets."""
+    run_to_end(lines.writeStream.foreachBatch(_ingest_batch(out, buckets)), f"{out}/checkpoint")
 
 
 def current_posts(spark: SparkSession, out: str) -> DataFrame:
-    path = latest_version(spark, out)
-    if path is None:
-        return spark.createDataFrame([], I.STAGED_SCHEMA).select(*I.POST_COLUMNS)
-    return spark.read.parquet(path)
+    return _read_posts(spark, list(_bucket_paths(spark, out).values()))
 
 
 def current_rejections(spark: SparkSession, out: str) -> DataFrame:

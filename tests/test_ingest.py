@@ -105,6 +105,19 @@ def test_upsert_equals_one_pass(spark):
     assert merged.groupBy("post_id").count().filter("count > 1").count() == 0
 
 
+def test_a_small_batch_leaves_other_buckets_alone(spark, scratch):
+    row = lambda i, text: (i, "f/a", T0, f'{{"id_str": "{i % 100}", "text": "{text}", "user": {{"id_str": "u"}}}}')
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    kinds = "line_id long, source_file string, received_at timestamp_ntz, value string"
+    for part, rows in enumerate([[row(i, "first") for i in range(100)], [row(100, "again")]]):
+        spark.createDataFrame(rows, kinds).coalesce(1).write.parquet(f"{landing}/part={part}")
+        ST.ingest_stream(ST.post_line_stream(spark, f"{landing}/*"), out, buckets=8)
+    written = [len([d for d in os.listdir(f"{out}/posts/v={n:012d}") if d.startswith("bucket=")]) for n in range(2)]
+    assert written == [8, 1]
+    posts = ST.current_posts(spark, out).collect()
+    assert len(posts) == 100 and {r.text for r in posts} == {"first"}
+
+
 def test_stream_ingest_survives_restart(spark, scratch):
     lines = _lines(spark)
     landing = os.path.join(scratch, "landing")

@@ -259,11 +259,17 @@ def _found(path: str, name: str, buckets: int, keys: np.ndarray) -> Iterator[tup
     """For each bucket: its number, which ``keys`` it holds, their places in it, and its arrays."""
     order = np.argsort(keys)
     keys = keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    first = np.flatnonzero(new)  # equal keys are looked up once
+    times, keys = np.diff(first, append=len(keys)), keys[first]
     present, starts = np.unique(_bucket(keys, buckets), return_index=True)
     for bucket, start, end in zip(present.tolist(), starts, np.append(starts[1:], len(keys))):
         if (stored := _mapped(path, name, bucket)) is not None:
             hit, places = _find(stored, keys[start:end], buckets)
-            yield bucket, order[start:end][hit], places, stored
+            n = times[start:end][hit]
+            rows = np.repeat(first[start:end][hit] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            yield bucket, order[rows], np.repeat(places, n), stored
 
 
 def _size(n: np.ndarray) -> np.ndarray:

@@ -1,7 +1,8 @@
 """Seasonal series: yearly daily series per station, their profile and tail statistics.
 
-Copies of a station row are dropped with a map-side combined de-duplication, so even
-a row copied into a third of the table leaves each task once.  Repeated items and
+Of the copies of a station row the first in the files stays: only station names and row
+positions are grouped for that, and the yearly series are neither sorted nor, for a usual
+number of stations, moved.  Repeated items and
 TMAX/TMIN pairs are found within the station's row, whose size is bounded (a few
 measurements times the years recorded).
 """
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,12 +27,30 @@ BIN_WIDTH = 5.0
 TAILS = (("low1000", 0.001), ("low100", 0.01), ("high100", 0.99), ("high1000", 0.999))
 # Accuracy of the one-pass quantile sketch: rank error at most n / accuracy.
 SKETCH_ACCURACY = 100_000
+# Row positions that are sent to every task; each takes some hundred bytes.
+LISTED_STATIONS = 200_000
 
 
 def _missing_as_null(values: Column) -> Column:
     return F.transform(values, lambda v: F.nanvl(v, F.lit(None).cast("double")))
 
 
+def distinct_stations(history: DataFrame) -> DataFrame:
+    """``history`` with one row per station.
+
+    Rows read from files are chosen by their position there.  The list of positions goes to
+    every task if there are at most ``LISTED_STATIONS`` rows, and is hash-joined otherwise.
+    Other tables have no positions; theirs are de-duplicated as whole rows.
+    """
+    try:
+        rows = history.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    except AnalysisException:
+        return history.dropDuplicates(["station"])
+    first = rows.groupBy("station").agg(F.min(F.struct("_file", "_row")).alias("first")).select("first.*")
+    hint = "broadcast" if history.count() <= LISTED_STATIONS else "shuffle_hash"
+    return rows.join(first.hint(hint), ["_file", "_row"], "left_semi").select(history.columns)
+
+
 def _station_items(history: DataFrame, days: int = DAYS) -> DataFrame:
     """(station, items): each station's distinct series, found within its own row."""
     name = lambda x: F.struct(x["measurement"].alias("measurement"), x["year"].alias("year"))
@@ -41,7 +61,7 @@ def _station_items(history: DataFrame, days: int = DAYS) -> DataFrame:
     # The names are wrapped in an array of one, so that they are listed once a station, not once an item.
     items = F.element_at(F.transform(F.array(F.transform("obs", name)), firsts), 1)
     clean = lambda x: F.struct(x["measurement"].alias("measurement"), x["year"].alias("year"), _missing_as_null(x["values"]).alias("values"))
-    return history.dropDuplicates(["station"]).select("station", F.transform(items, clean).alias("items"))
+    return distinct_stations(history).select("station", F.transform(items, clean).alias("items"))
 
 
 def flatten(history: DataFrame, days: int = DAYS) -> DataFrame:

@@ -6,9 +6,13 @@ every member, and malformed lines come back as nulls instead of errors.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.sources.tables import SCHEMAS
+
 # The first character of a JSON object, after white space.
 OBJECT_START = r"\A[ \t\r\n]*\{"
 # Blanks, tabs, carriage returns and line feeds around a hand-typed path.
@@ -37,10 +41,37 @@ def manifest_lines(lines: DataFrame, manifests: DataFrame, manifest: str) -> Dat
     return lines.join(paths, "source_file", "left_semi")
 
 
-def with_parsed(lines: DataFrame, **members: str) -> DataFrame:
+def store_lines(lines: DataFrame, path: str) -> None:
+    """Add post lines to the store at ``path``, which keeps each ``source_file`` in a folder of its own.
+
+    Jobs that name the files they need then open no others.  The lines of a large file are
+    written by several tasks, and those of small files together.  Store each file once.
+    """
+    lines.hint("rebalance", "source_file").write.mode("append").partitionBy("source_file").parquet(path)
+
+
+def stored_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The post lines that ``store_lines`` has written to ``path``."""
+    schema = SCHEMAS["post_lines"]
+    return spark.read.schema(schema).parquet(path).select(schema.names)
+
+
+def hashtags(post: Column) -> Column:
+    """The distinct lower-case hashtags that a post (a variant) lists, without those of a post inside it; null without a list."""
+    listed = F.try_variant_get(post, "$.entities.hashtags", "array<variant>")
+
+    def text(item: Column) -> Column:
+        is_text = F.schema_of_variant(F.try_variant_get(item, "$.text", "variant")) == "STRING"
+        return F.when(is_text, F.lower(F.try_variant_get(item, "$.text", "string")))
+
+    return F.array_distinct(F.filter(F.transform(listed, text), lambda t: t != ""))
+
+
+def with_parsed(lines: DataFrame, **members: str | Callable[[Column], Column]) -> DataFrame:
     """Add ``j``: the members of a line that is exactly one JSON object (all null otherwise).
 
-    ``members`` names further string members by their path in the object.
+    ``members`` names further string members by their path in the object, or by a function
+    that makes them from the object as a variant.
 
     Parsers stop after a complete value and ignore what follows.  So the line is parsed
     as the first item of a list that goes on with the line's own hash: the hash is found
@@ -68,7 +99,7 @@ def with_parsed(lines: DataFrame, **members: str) -> DataFrame:
         text("$[0].created_at").alias("created_at"),
         text("$[0].text").alias("text"),
         F.struct(text("$[0].user.id_str").alias("id_str")).alias("user"),
-        *(text(f"$[0].{path}").alias(name) for name, path in members.items()),
+        *((text(f"$[0].{of}") if isinstance(of, str) else of(F.try_variant_get(v, "$[0]", "variant"))).alias(name) for name, of in members.items()),
         (F.try_variant_get(v, "$[0].delete", "variant").isNotNull() | F.try_variant_get(v, "$[0].limit", "variant").isNotNull()).alias("notice"),
     )
     return lines.select("*", F.explode(F.array(parsed)).alias("_v")).withColumn("j", F.when(whole, found)).drop("_v")
@@ -105,9 +136,9 @@ def parse_created_at(text: Column) -> Column:
     return F.when(text.rlike(CREATED_AT), F.timestamp_add("MINUTE", -offset_min, wall))
 
 
-def posts(lines: DataFrame, *more: str, **members: str) -> DataFrame:
-    """Post lines as (line_id, post_id, user_id, text), the columns ``more`` and the further string
-    ``members``, given by their path; other lines are dropped."""
+def posts(lines: DataFrame, *more: str, **members: str | Callable[[Column], Column]) -> DataFrame:
+    """Post lines as (line_id, post_id, user_id, text), the columns ``more`` and the further
+    ``members``, given as in ``with_parsed``; other lines are dropped."""
     return (
         with_parsed(lines, **members)
         .filter(is_post())

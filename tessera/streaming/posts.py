@@ -18,14 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.operators.topk import top_k_per_group
 from tessera.plans import ingest as I
 from tessera.plans import vocabulary as V
 from tessera.sources import posts as P
+from tessera.sources.posts import POSTS_CTE
 from tessera.session import run_dir
 from tessera.sources.tables import SCHEMAS, read_table, table_pattern
 
 LOG_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("bucket", T.IntegerType())])
 POST_BUCKETS = 64
+HASHTAGS_PER_DAY = 10
 
 
 def post_line_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
@@ -200,6 +203,26 @@ def vocabulary_result(spark: SparkSession, out: str, min_users: int = V.MIN_USER
     return V.rank_vocabulary(V.popularity(counts, min_users), k)
 
 
+def hashtag_stream(lines: DataFrame, out: str) -> None:
+    """Running number of distinct users per day and hashtag.
+
+    A post counts on the UTC day it was written, however late it arrives, so the state
+    store keeps every (day, hashtag, user) seen; repeated lines add nothing.
+    """
+    posts = P.posts(lines, "j.created_at", hashtags=P.hashtags)
+    uses = posts.select(P.parse_created_at(F.col("created_at")).cast("date").alias("day"), F.explode("hashtags").alias("hashtag"), "user_id")
+    seen = uses.filter(F.col("day").isNotNull()).dropDuplicates(["day", "hashtag", "user_id"])
+    count = lambda b: b.groupBy("day", "hashtag").agg(F.count(F.lit(1)).alias("users"))
+    run_to_end(seen.writeStream.foreachBatch(_write_increments(f"{out}/increments", count)), f"{out}/checkpoint")
+
+
+def daily_hashtags(spark: SparkSession, out: str, k: int = HASHTAGS_PER_DAY) -> DataFrame:
+    """The ``k`` hashtags with the most users of each day so far, ties to the one first by code point."""
+    inc = _increments(spark, f"{out}/increments", "day date, hashtag string, users bigint")
+    counts = inc.groupBy("day", "hashtag").agg(F.sum("users").cast("long").alias("users"))
+    return top_k_per_group(counts, ["day"], [F.desc("users"), F.asc("hashtag")], k).select("day", "rnk", "hashtag", "users")
+
+
 # Queries over a folder of tables ----------------------------------------------------
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,3 +264,22 @@ def stream_post_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_post_rejections")
     ingest_stream(post_line_stream(spark, table_pattern(data_dir, "post_lines")), out)
     return current_rejections(spark, out)
+
+
+def stream_daily_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most used hashtags of each day, from the whole post table read as a stream."""
+    out = run_dir(spark, "stream_daily_hashtags")
+    hashtag_stream(_lines(spark, data_dir), out)
+    return daily_hashtags(spark, out)
+
+
+DAILY_HASHTAGS_SQL = "WITH " + POSTS_CTE + """,
+listed AS (
+  SELECT p.user_id, CAST(timezone('UTC', try_strptime(p.created_at, '%a %b %d %H:%M:%S %z %Y')) AS DATE) AS day,
+         unnest(json_extract(t.js, '$.entities.hashtags[*].text')) AS item
+  FROM posts p JOIN typed t USING (line_id)
+),
+uses AS (SELECT DISTINCT day, lower(item->>'$') AS hashtag, user_id FROM listed WHERE day IS NOT NULL AND json_type(item) = 'VARCHAR'),
+counts AS (SELECT day, hashtag, COUNT(*) AS users FROM uses WHERE hashtag <> '' GROUP BY ALL)
+SELECT day, CAST(ROW_NUMBER() OVER (PARTITION BY day ORDER BY users DESC, hashtag) AS INTEGER) AS rnk, hashtag, users
+FROM counts QUALIFY rnk <= 10"""

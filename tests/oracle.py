@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -32,6 +33,8 @@ def _norm(v):
         return v.to_pydatetime().replace(tzinfo=None)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
+    if type(v) is dt.date:  # DuckDB's frames hold days as times
+        return dt.datetime(v.year, v.month, v.day)
     try:
         if pd.isna(v):
             return None

@@ -4,12 +4,15 @@ All post lines here are made up for the test, including the broken ones.
 """
 
 import datetime as dt
+import glob
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import ingest as I
+from tessera.sources import posts as P
 from tessera.sources.tables import SCHEMAS
 from tessera.streaming import posts as ST
 
@@ -63,6 +66,19 @@ def test_only_listed_files_are_read(spark, scratch):
     assert sorted(r.line_id for r in posts.collect()) == [1, 2]
 
 
+def test_a_step_opens_only_its_own_files(spark, scratch):
+    P.store_lines(_lines(spark), f"{scratch}/lines")
+    stored = P.stored_lines(spark, f"{scratch}/lines")
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, _lines(spark).collect()))
+    for name in glob.glob(f"{scratch}/lines/source_file=f%2F[cd]/*.parquet"):
+        with open(name, "wb") as file:
+            file.write(b"made up for the test: no Parquet file, so reading it fails")
+    posts = I.ingest_files(stored, _files(spark, ["f/a", "f/b"]), f"{scratch}/out", files_per_step=1)
+    assert sorted(r.line_id for r in posts.collect()) == [1, 2]
+    with pytest.raises(Exception, match="PARQUET|parquet"):
+        I.ingest_files(stored, _files(spark, ["f/c"]), f"{scratch}/out")
+
+
 def test_restart_replaces_partial_output(spark, scratch):
     lines = _lines(spark)
     files = ["f/a", "f/b", "f/c", "f/d"]
@@ -136,6 +152,24 @@ def test_stream_ingest_survives_restart(spark, scratch):
     assert sorted(map(tuple, ST.current_rejections(spark, out).collect())) == reasons
 
 
+def test_hashtags_count_users_on_the_day_of_writing(spark, scratch):
+    def post(user, tags, day=1, **more):
+        user = {"id_str": user}
+        return json.dumps({"created_at": f"Fri Jun {day:02d} 23:30:00 +0000 2029", "id_str": "p", "text": "x", "user": user, "entities": {"hashtags": tags}, **more})
+
+    tag = lambda *names: [{"text": n} for n in names]
+    batches = [
+        [post("a", tag("Sun", "sun", "")), post("a", tag("SUN")), post("b", tag("sea"), 2), post("b", None), post("b", [7, "sun", {}, {"text": 5}, {"text": None}])],
+        [post("b", tag("sun", "air")), post("a", tag("Sun")), post("c", [], retweeted_status={"entities": {"hashtags": tag("no")}}), post("c", tag("no"), created_at="soon")],
+    ]
+    for part, values in enumerate(batches):
+        rows = [(10 * part + i, "f", T0, v) for i, v in enumerate(values)]
+        spark.createDataFrame(rows, SCHEMAS["post_lines"]).coalesce(1).write.parquet(f"{scratch}/landing/part={part}")
+        ST.hashtag_stream(ST.post_line_stream(spark, f"{scratch}/landing/*"), f"{scratch}/out")
+    got = sorted((r.day.day, r.rnk, r.hashtag, r.users) for r in ST.daily_hashtags(spark, f"{scratch}/out").collect())
+    assert got == [(1, 1, "sun", 2), (1, 2, "air", 1), (2, 1, "sea", 1)]
+
+
 def test_stream_counts_survive_restart(spark, scratch):
     lines = _lines(spark)
     groups = spark.createDataFrame([("u1", 0), ("u2", 3)], "user_id string, group_id int")

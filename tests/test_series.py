@@ -1,6 +1,8 @@
 import math
+import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import series as S
@@ -23,6 +25,18 @@ def test_flatten_dedups_copies_and_first_items(spark):
     assert got == [("s1", "TMAX", 2000, (1.0, None, None)), ("s1", "TMIN", 2001, (0.0, 0.0, 0.0))]
 
 
+@pytest.mark.parametrize("listed", [S.LISTED_STATIONS, 1])
+def test_copies_of_stations_go_without_sorting_series(spark, scratch, monkeypatch, capsys, listed):
+    monkeypatch.setattr(S, "LISTED_STATIONS", listed)
+    rows = [(f"s{i % 4}", [("TMAX", 2000, [float(i % 4)] * 3)]) for i in range(40)] + [("only", None)]
+    _history(spark, rows).repartition(5).write.parquet(f"{scratch}/history")
+    stations = S.distinct_stations(spark.read.parquet(f"{scratch}/history"))
+    assert sorted((r.station, r.obs and r.obs[0]["values"][0]) for r in stations.collect()) == [("only", None), ("s0", 0.0), ("s1", 1.0), ("s2", 2.0), ("s3", 3.0)]
+    stations.explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    assert not [s for s in steps if re.match(r"\(\d+\) Sort", s.strip()) and "obs#" in s]
+
+
 def test_mid_range_is_null_where_a_day_is_missing(spark):
     series = spark.createDataFrame(
         [("s", "TMAX", 2000, [10.0, None, 4.0]), ("s", "TMIN", 2000, [0.0, 1.0, 2.0]), ("s", "TMAX", 2001, [1.0, 1.0, 1.0])],

@@ -9,7 +9,11 @@ since no phrase can occur in it.
 
 from __future__ import annotations
 
+import os
+import pickle
+import uuid
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +21,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.fm_index import FMIndex
-from tessera.llm.text_udf import apply_to_texts
+from tessera.llm.text_udf import apply_to_texts, mounted
 from tessera.llm.words import LETTERS_AND_DIGITS, Words, covered, sums_between, word_blocks
+from tessera.session import run_dir
 from tessera.sources.tables import read_table
 
 WINDOW_WORDS = 13
-#: Benchmark text searched in one pass over the documents; more text takes more passes.
+#: Benchmark text that a worker searches for at a time.
 PHRASE_BYTES = 8 << 20
 #: Training text under one index.
 INDEX_BYTES = 2 << 20
@@ -84,8 +89,8 @@ def _occurrences(words: Words, phrases: Phrases) -> tuple[np.ndarray, np.ndarray
     return at[index.locate(rows)], phrase
 
 
-def _search(phrases: Phrases) -> Callable[[Iterator[tuple[pa.Array, pa.Array]]], Iterator[pa.Array]]:
-    def block(words: Words, before: list[dict | None]) -> list[dict]:
+def _search(path: str, blocks: list[int], window: int) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+    def block(words: Words, before: list[dict | None], phrases: Phrases) -> list[dict]:
         first, phrase = _occurrences(words, phrases)
         hit = covered(first, phrases.lengths[phrase], len(words.hashes))
         items: list[set[str]] = [set((b or {}).get("items") or ()) for b in before]
@@ -106,25 +111,40 @@ def _search(phrases: Phrases) -> Callable[[Iterator[tuple[pa.Array, pa.Array]]],
                 out[t]["spans"].append({"first": first_word, "last": last_word, "start": int(letters[start]), "end": int(letters[end])})
         return out
 
-    def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, before in batches:
-            before, out = before.to_pylist(), []
-            for words in word_blocks(texts, SEPARATORS, True, INDEX_BYTES):
-                out += block(words, before[len(out) : len(out) + len(words)])
-            yield pa.array(out, _FOUND)
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            found: list[dict | None] = [None] * len(texts)
+            for phrases in (_stored_phrases(path, n) for n in blocks) if blocks else [Phrases([], window)]:
+                before, found = found, []
+                for words in word_blocks(texts, SEPARATORS, True, INDEX_BYTES):
+                    found += block(words, before[len(found) : len(found) + len(words)], phrases)
+            yield pa.array(found, _FOUND)
 
     return run
 
 
-def _phrase_blocks(items: DataFrame, window: int, most_bytes: int) -> Iterator[Phrases]:
-    block, size = [], 0
-    for item, text in items.toLocalIterator():
-        if block and size + len(text or "") > most_bytes:
-            yield Phrases(block, window)
-            block, size = [], 0
-        block.append((item, text))
-        size += len(text or "")
-    yield Phrases(block, window)
+@lru_cache(maxsize=1)
+def _stored_phrases(path: str, block: int) -> Phrases:
+    with open(f"{path}/{block}", "rb") as file:
+        return pickle.load(file)
+
+
+def _store_phrases(items: DataFrame, path: str, window: int, most_bytes: int) -> list[int]:
+    """Write the phrases of ``items`` (item, text) to one file for each ``most_bytes`` of text, and return the files' numbers."""
+
+    def store(rows: pa.Table) -> pa.Table:
+        block = rows["block"][0].as_py()
+        os.makedirs(path, exist_ok=True)
+        unfinished = f"{path}/{block}-{uuid.uuid4().hex}"
+        with open(unfinished, "wb") as file:
+            pickle.dump(Phrases(list(zip(rows["item"].to_pylist(), rows["text"].to_pylist())), window), file)
+        os.replace(unfinished, f"{path}/{block}")  # a repeated task writes the same phrases
+        return pa.table({"block": [block]})
+
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    block = F.pmod(F.xxhash64("item", "text"), F.lit(size // most_bytes + 1))
+    stored = items.distinct().withColumn("block", block).groupBy("block").applyInArrow(store, "block: bigint")
+    return sorted(r["block"] for r in stored.collect())
 
 
 def find_passages(
@@ -140,14 +160,13 @@ def find_passages(
     character), ``items`` the ids of the items found, as sorted strings.  A null text has
     no words; an item whose id is null marks words but isn't listed.
 
-    The items pass through the driver in blocks of ``phrase_bytes``; each block is
-    one more pass over the documents without a shuffle.
+    Tasks write the phrases to the shared folder, in blocks of about ``phrase_bytes`` of
+    benchmark text.  Workers search each batch of documents for one block after another, so
+    they hold one at a time; the documents are read once, without a shuffle.
     """
-    found: Column = F.lit(None).cast(f"struct<{FOUND_TYPE}>")
-    for phrases in _phrase_blocks(items.select(F.col(item_id).cast("string"), item_text), window, phrase_bytes):
-        docs = docs.withColumn(out, apply_to_texts(_search(phrases), FOUND_TYPE, F.col(text), found))
-        found = F.col(out)
-    return docs
+    path = f"{mounted(run_dir(docs.sparkSession, 'benchmark'))}/phrases"
+    blocks = _store_phrases(items.select(F.col(item_id).cast("string").alias("item"), F.col(item_text).alias("text")), path, window, phrase_bytes)
+    return docs.withColumn(out, apply_to_texts(_search(path, blocks, window), FOUND_TYPE, F.col(text)))
 
 
 def is_contaminated(found: Column) -> Column:

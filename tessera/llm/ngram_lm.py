@@ -31,7 +31,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.text_udf import apply_to_texts
+from tessera.llm.text_udf import apply_to_texts, mounted
 from tessera.llm.words import SPACES, Words, mix, sums_between, word_blocks
 from tessera.session import run_dir
 from tessera.sources.tables import read_table
@@ -247,14 +247,6 @@ def _discounts(few: list[int]) -> tuple[float, ...]:
     return tuple(min(max(k - (k + 1) * y * few[k] / few[k - 1], 0.1), float(k)) if few[k - 1] else 0.5 * k for k in (1, 2, 3))
 
 
-def _mounted(path: str) -> str:
-    """The shared folder as a path that files can be mapped from."""
-    local = path.removeprefix("file://").removeprefix("file:")
-    if "://" in local:
-        raise ValueError(f"{path} is not mounted as a folder; its files can't be mapped into memory")
-    return local
-
-
 def _found(path: str, name: str, buckets: int, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, dict[str, np.ndarray]]]:
     """For each bucket: its number, which ``keys`` it holds, their places in it, and its arrays."""
     order = np.argsort(keys)
@@ -400,7 +392,7 @@ def _train(spark: SparkSession, texts: DataFrame, text: str, bucket_bytes: int,
     texts = texts.select(F.col(text).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-size // bucket_bytes))
-    path = _mounted(run_dir(spark, "ngram-model")) + "/arrays"
+    path = mounted(run_dir(spark, "ngram-model")) + "/arrays"
     os.makedirs(path)
     words = _count_words(texts, path, buckets)
 

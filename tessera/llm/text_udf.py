@@ -1,4 +1,4 @@
-"""Arrow functions over columns of texts."""
+"""Arrow functions over columns of texts, and files that they share."""
 
 from __future__ import annotations
 
@@ -24,3 +24,11 @@ def apply_to_texts(run: Callable, kind: str, *columns: Column | str) -> Column:
     """
     limit_batches(SparkSession.active())
     return arrow_udf(run, kind).asNondeterministic()(*columns)
+
+
+def mounted(path: str) -> str:
+    """The shared folder as a path that files can be mapped from."""
+    local = path.removeprefix("file://").removeprefix("file:")
+    if "://" in local:
+        raise ValueError(f"{path} is not mounted as a folder; its files can't be mapped into memory")
+    return local

@@ -73,9 +73,13 @@ def fitting_groups(ments: DataFrame, authors: DataFrame, groups: DataFrame, min_
 
     Naive Bayes over whether an author used each token that at least ``min_users`` authors used.
     ``ments`` has the distinct pairs of token and user_id.  Ties go to the smallest group.
+
+    Authors, the registry and the vocabulary all grow with the posts, and take many times
+    their stored size in memory.  So their joins are merge joins, which send none of them
+    whole to every task.
     """
-    spark = authors.sparkSession
-    listed = authors.join(groups, "user_id").select("user_id", "group_id")
+    spark, groups = authors.sparkSession, groups.hint("merge")
+    listed = authors.join(groups, "user_id").select("user_id", "group_id").hint("merge")
     sizes = {r.group_id: r["count"] for r in listed.groupBy("group_id").count().collect()}  # one row a group
     if not sizes:
         return spark.createDataFrame([], "user_id string, group_id int, score double")
@@ -84,13 +88,13 @@ def fitting_groups(ments: DataFrame, authors: DataFrame, groups: DataFrame, min_
     used = ments.join(listed, "user_id").groupBy("token", "group_id").agg(F.count(F.lit(1)).alias("users"))
     p = (F.coalesce("users", F.lit(0)) + 1) / (F.col("base") + 2)
     path = run_dir(spark, "token-weights")
-    features.select("token", each(sizes)).join(used, ["token", "group_id"], "left").select("token", "group_id", F.log(p).alias("yes"), F.log(1 - p).alias("no")).write.parquet(path)
+    features.select("token", each(sizes)).join(used.hint("merge"), ["token", "group_id"], "left").select("token", "group_id", F.log(p).alias("yes"), F.log(1 - p).alias("no")).write.parquet(path)
     weights = spark.read.parquet(path)
     absent = {r.group_id: r.no for r in weights.groupBy("group_id").agg(F.sum("no").alias("no")).collect()}
     bases = {g: log(n / sum(sizes.values())) + absent.get(g, 0.0) for g, n in sizes.items()}
-    unlisted = authors.join(groups, "user_id", "left_anti")
-    found = ments.join(unlisted, "user_id").join(weights, "token").groupBy("user_id", "group_id").agg(F.sum(F.col("yes") - F.col("no")).alias("more"))
-    scores = unlisted.select("user_id", each(bases)).join(found, ["user_id", "group_id"], "left").withColumn("score", F.col("base") + F.coalesce("more", F.lit(0.0)))
+    unlisted = authors.join(groups, "user_id", "left_anti").hint("merge")
+    found = ments.join(unlisted, "user_id").join(weights.hint("merge"), "token").groupBy("user_id", "group_id").agg(F.sum(F.col("yes") - F.col("no")).alias("more"))
+    scores = unlisted.select("user_id", each(bases)).join(found.hint("merge"), ["user_id", "group_id"], "left").withColumn("score", F.col("base") + F.coalesce("more", F.lit(0.0)))
     best = scores.groupBy("user_id").agg(F.max(F.struct("score", (-F.col("group_id")).alias("g"))).alias("b"))
     return best.select("user_id", (-F.col("b.g")).cast("int").alias("group_id"), "b.score")
 
@@ -102,6 +106,13 @@ def repost_influence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unlisted_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place every author missing from the registry in the group whose vocabulary fits theirs best."""
-    posts = P.posts(read_table(spark, data_dir, "post_lines"))
-    return fitting_groups(V.mentions(V.tokenized(posts)), posts.select("user_id").distinct(), read_table(spark, data_dir, "user_groups"))
+    """Place every author missing from the registry in the group whose vocabulary fits theirs best.
+
+    Who used which token is stored once, since several steps read it; authors without any
+    token have a null there.
+    """
+    tokens = V.tokenized(P.posts(read_table(spark, data_dir, "post_lines")))
+    path = run_dir(spark, "author-tokens")
+    tokens.select(F.explode_outer(F.array_distinct("tokens")).alias("token"), "user_id").distinct().write.parquet(path)
+    used = spark.read.parquet(path)
+    return fitting_groups(used.filter("token is not null"), used.select("user_id").distinct(), read_table(spark, data_dir, "user_groups"))

@@ -47,3 +47,11 @@ def test_unlisted_authors_join_the_group_that_talks_like_them(spark):
         assert found[u] == (best, pytest.approx(score(best, said[u])))
     assert set(found) == {"u", "v"}
     assert users.fitting_groups(ments, authors, groups.limit(0), 2).count() == 0
+
+
+def test_growing_tables_are_not_sent_whole_to_every_task(spark, capsys):
+    ments = spark.createDataFrame([("snow", "a"), ("snow", "u")], "token string, user_id string")  # made-up users
+    groups = spark.createDataFrame([("a", 0)], "user_id string, group_id int")
+    users.fitting_groups(ments, ments.select("user_id"), groups, 1).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -134,6 +134,12 @@ def test_a_small_batch_leaves_other_buckets_alone(spark, scratch):
     assert len(posts) == 100 and {r.text for r in posts} == {"first"}
 
 
+def test_small_files_share_a_batch(spark, scratch):
+    _lines(spark).repartition(3).write.parquet(f"{scratch}/landing")
+    ST.token_reach_stream(ST.post_line_stream(spark, f"{scratch}/landing"), f"{scratch}/out")
+    assert len(glob.glob(f"{scratch}/out/increments/batch_id=*")) == 1
+
+
 def test_stream_ingest_survives_restart(spark, scratch):
     lines = _lines(spark)
     landing = os.path.join(scratch, "landing")

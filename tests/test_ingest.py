@@ -134,6 +134,19 @@ def test_a_small_batch_leaves_other_buckets_alone(spark, scratch):
     assert len(posts) == 100 and {r.text for r in posts} == {"first"}
 
 
+def test_batches_write_each_post_a_few_times_only(spark, scratch):
+    row = lambda i, at: (i, "f/a", T0 + dt.timedelta(minutes=at), f'{{"id_str": "{i % 50}", "text": "{i}", "user": {{"id_str": "u"}}}}')
+    kinds, batches = "line_id long, source_file string, received_at timestamp_ntz, value string", 6
+    for n in range(batches):  # each batch has ten new posts and an earlier line of a post that came before
+        rows = [row(i, 100 + i) for i in range(10 * n, 10 * n + 10) if i < 50] + [row(100 + n, -n)]
+        spark.createDataFrame(rows, kinds).coalesce(1).write.parquet(f"{scratch}/landing/part={n}")
+    ST.ingest_stream(ST.post_line_stream(spark, f"{scratch}/landing/*", files_per_batch=1), f"{scratch}/out", buckets=1)
+    written = [spark.read.parquet(f"{scratch}/out/posts/v={n:012d}").count() for n in range(batches)]
+    assert max(written[2], written[4]) <= 11 and sum(written) <= 120
+    posts = {r.post_id: r.text for r in ST.current_posts(spark, f"{scratch}/out").collect()}
+    assert posts == {str(i): str(100 + i if i < batches else i) for i in range(50)}
+
+
 def test_small_files_share_a_batch(spark, scratch):
     _lines(spark).repartition(3).write.parquet(f"{scratch}/landing")
     ST.token_reach_stream(ST.post_line_stream(spark, f"{scratch}/landing"), f"{scratch}/out")

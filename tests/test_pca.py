@@ -1,7 +1,12 @@
+import tracemalloc
+from types import SimpleNamespace
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import moments
 from tessera.plans import pca
 from tessera.plans import series as S
 
@@ -76,3 +81,18 @@ def test_extremes_are_distinct_and_ranked(spark):
         ("M", "high", 1, "e"), ("M", "high", 2, "a"), ("M", "low", 1, "b"), ("M", "low", 2, "c"),
         ("N", "high", 1, "a"), ("N", "low", 1, "a"),
     ]
+
+
+def test_moments_of_a_full_batch_need_no_copies_of_it(monkeypatch):
+    monkeypatch.setattr(moments, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    x = np.random.default_rng(1).normal(size=(10_000, 300))
+    vec = pa.ListArray.from_arrays(np.arange(0, x.size + 1, 300, dtype=np.int32), x.ravel())
+    batch = pa.RecordBatch.from_arrays([pa.array(["M"] * len(x)), vec], names=["key", "vec"])
+    tracemalloc.start()
+    try:
+        parts = list(moments._partial_moments([batch], 300, 300))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.array(parts[0].column("s")[0].as_py()).reshape(300, 300) == pytest.approx(x.T @ x)
+    assert peak < x.nbytes

@@ -78,9 +78,9 @@ def with_parsed(lines: DataFrame, **members: str | Callable[[Column], Column]) -
     behind it only if the line holds one whole value.  Of a repeated member name the last
     value counts.
 
-    The parse sits in a one-element generator: filters on ``j`` cannot be pushed
-    below it, so the optimizer never copies the parse into each condition and
-    every line is parsed once.
+    The parse and ``j`` each sit in a one-element generator: filters on ``j`` cannot be
+    pushed below it, so the optimizer never copies them into each condition, and every
+    line is parsed and taken apart once.
     """
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     mark = F.xxhash64("value").cast("string")
@@ -102,7 +102,7 @@ def with_parsed(lines: DataFrame, **members: str | Callable[[Column], Column]) -
         *((text(f"$[0].{of}") if isinstance(of, str) else of(F.try_variant_get(v, "$[0]", "variant"))).alias(name) for name, of in members.items()),
         (F.try_variant_get(v, "$[0].delete", "variant").isNotNull() | F.try_variant_get(v, "$[0].limit", "variant").isNotNull()).alias("notice"),
     )
-    return lines.select("*", F.explode(F.array(parsed)).alias("_v")).withColumn("j", F.when(whole, found)).drop("_v")
+    return lines.select("*", F.explode(F.array(parsed)).alias("_v")).select(*lines.columns, F.explode(F.array(F.when(whole, found))).alias("j"))
 
 
 def is_post() -> Column:

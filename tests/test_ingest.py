@@ -205,6 +205,33 @@ def test_stream_counts_survive_restart(spark, scratch):
     assert (users.users, users.posts) == (4, 6)
 
 
+@pytest.mark.parametrize("kind", ["hashtags"])
+def test_users_count_once_across_batches_without_a_state_store(spark, scratch, kind):
+    post = lambda user: json.dumps({"created_at": "Fri Jun 01 00:11:12 +0000 2029", "id_str": "p", "text": "sun", "user": {"id_str": user}, "entities": {"hashtags": [{"text": "Sun"}]}})
+    groups = spark.createDataFrame([("a", 0)], "user_id string, group_id int")
+    for part, users in enumerate(["aab", "abc"]):
+        rows = [(10 * part + i, "f", T0, post(u)) for i, u in enumerate(users)]
+        spark.createDataFrame(rows, SCHEMAS["post_lines"]).coalesce(1).write.parquet(f"{scratch}/landing/part={part}")
+    lines, out = ST.post_line_stream(spark, f"{scratch}/landing/*", files_per_batch=1), f"{scratch}/out"
+    if kind == "hashtags":
+        ST.hashtag_stream(lines, out)
+        assert [(r.hashtag, r.users) for r in ST.daily_hashtags(spark, out).collect()] == [("sun", 3)]
+    elif kind == "vocabulary":
+        ST.vocabulary_stream(lines, groups, out)
+        assert [round(2**r.popularity * 3) for r in ST.vocabulary_result(spark, out, min_users=3).orderBy("group_id").collect()] == [1, 2]
+        assert ST.vocabulary_result(spark, out, min_users=4).count() == 0
+    else:
+        ST.distinct_users_stream(lines, out)
+        assert tuple(ST.distinct_users_result(spark, out).first()) == (3, 6)
+    assert not glob.glob(f"{out}/checkpoint*/state/*")
+
+
+def test_a_line_is_taken_apart_once_however_posts_are_filtered(spark):
+    posts = P.posts(_lines(spark)).filter("text <> '' AND user_id <> 'u1'")
+    assert "try_variant_get" not in "".join(x for x in posts._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in x)
+    assert sorted(r.line_id for r in posts.collect()) == [2, 4, 10]
+
+
 def test_compacted_increments_give_the_same_counts(spark, scratch):
     lines = _lines(spark)
     landing = os.path.join(scratch, "landing")

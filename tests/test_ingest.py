@@ -205,7 +205,7 @@ def test_stream_counts_survive_restart(spark, scratch):
     assert (users.users, users.posts) == (4, 6)
 
 
-@pytest.mark.parametrize("kind", ["hashtags", "vocabulary"])
+@pytest.mark.parametrize("kind", ["hashtags", "vocabulary", "users"])
 def test_users_count_once_across_batches_without_a_state_store(spark, scratch, kind):
     post = lambda user: json.dumps({"created_at": "Fri Jun 01 00:11:12 +0000 2029", "id_str": "p", "text": "sun", "user": {"id_str": user}, "entities": {"hashtags": [{"text": "Sun"}]}})
     groups = spark.createDataFrame([("a", 0)], "user_id string, group_id int")

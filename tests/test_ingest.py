@@ -226,6 +226,13 @@ def test_users_count_once_across_batches_without_a_state_store(spark, scratch, k
     assert not glob.glob(f"{out}/checkpoint*/state/*")
 
 
+def test_rejections_are_found_without_reading_texts(spark, scratch):
+    _lines(spark).write.parquet(f"{scratch}/landing")
+    ST.ingest_stream(ST.post_line_stream(spark, f"{scratch}/landing"), f"{scratch}/out", buckets=2)
+    plan = ST.current_rejections(spark, f"{scratch}/out")._jdf.queryExecution().sparkPlan().toString()
+    assert "post_id:string" in plan and "text:string" not in plan
+
+
 def test_a_line_is_taken_apart_once_however_posts_are_filtered(spark):
     posts = P.posts(_lines(spark)).filter("text <> '' AND user_id <> 'u1'")
     assert "try_variant_get" not in "".join(x for x in posts._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in x)

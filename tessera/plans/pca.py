@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.moments import cross_moments, leading_components
+from tessera.operators.moments import cross_moments, leading_components, small_batches
 from tessera.operators.topk import top_k_per_group
 from tessera.plans import series as S
 from tessera.session import run_dir, shared_dir
@@ -171,7 +171,8 @@ def fit_model(series: DataFrame, days: int = S.DAYS, k: int = COMPONENTS) -> Ser
         slot_means = spark.createDataFrame(means, "measurement string, slot_mean array<double>")
         centered = S.center(cached, slot_means)
         mom = cross_moments(centered, "measurement", "centered", days).withColumnRenamed("key", "measurement")
-        comps = [tuple(r) for r in components(mom, k).select("measurement", "component", "eigval", "share", "vector").collect()]
+        with small_batches(spark):
+            comps = [tuple(r) for r in components(mom, k).select("measurement", "component", "eigval", "share", "vector").collect()]
     finally:
         if owned:
             cached.unpersist()

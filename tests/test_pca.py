@@ -96,3 +96,18 @@ def test_moments_of_a_full_batch_need_no_copies_of_it(monkeypatch):
         tracemalloc.stop()
     assert np.array(parts[0].column("s")[0].as_py()).reshape(300, 300) == pytest.approx(x.T @ x)
     assert peak < x.nbytes
+
+
+def test_workers_get_no_more_vectors_at_once_than_they_work_on(spark):
+    import pyarrow as pa
+
+    from tessera.operators.moments import BATCH_ROWS, ROWS_AT_ONCE, small_batches
+
+    def sizes(batches):
+        for b in batches:
+            yield pa.RecordBatch.from_pydict({"id": [b.num_rows]})
+
+    before = spark.conf.get(BATCH_ROWS)
+    with small_batches(spark):
+        got = [r.id for r in spark.range(0, 2000, 1, 1).mapInArrow(sizes, "id long").collect()]
+    assert sum(got) == 2000 and max(got) <= ROWS_AT_ONCE and spark.conf.get(BATCH_ROWS) == before

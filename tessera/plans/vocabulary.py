@@ -58,10 +58,10 @@ def mentions(tokens: DataFrame) -> DataFrame:
 def with_groups(df: DataFrame, groups: DataFrame, default: int = DEFAULT_GROUP) -> DataFrame:
     """Attach group_id by exact user_id; unknown users get ``default``.
 
-    The registry is a dimension that does not grow with the posts, so the planner
-    broadcasts it whenever its size is under the broadcast threshold.
+    The registry grows with the posts, so it is merge joined: a broadcast would collect it
+    in the driver, in a stream once for every batch.
     """
-    g = groups.select("user_id", "group_id")
+    g = groups.select("user_id", "group_id").hint("merge")
     return df.join(g, "user_id", "left").withColumn(
         "group_id", F.coalesce(F.col("group_id"), F.lit(default)).cast("int")
     )

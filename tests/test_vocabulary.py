@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from tessera.plans.posts import posts_per_group_of, user_counts
-from tessera.plans.vocabulary import group_reach, mentions, popularity, rank_vocabulary, reach, tokenized, vocabulary
+from tessera.plans.vocabulary import group_reach, mentions, popularity, rank_vocabulary, reach, tokenized, vocabulary, with_groups
 
 
 def _posts(spark):
@@ -40,3 +40,8 @@ def test_posts_per_group_counts_repeats(spark):
     totals = user_counts(_posts(spark)).collect()[0]
     assert (totals.users, totals.posts) == (4, 6)
     assert sum(got.values()) == totals.posts
+
+
+def test_the_registry_is_not_broadcast(spark):
+    plan = with_groups(_posts(spark), _groups(spark))._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -111,3 +111,23 @@ def test_workers_get_no_more_vectors_at_once_than_they_work_on(spark):
     with small_batches(spark):
         got = [r.id for r in spark.range(0, 2000, 1, 1).mapInArrow(sizes, "id long").collect()]
     assert sum(got) == 2000 and max(got) <= ROWS_AT_ONCE and spark.conf.get(BATCH_ROWS) == before
+
+
+def test_sums_of_products_are_sent_in_blocks(monkeypatch):
+    monkeypatch.setattr(moments, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    x = np.arange(700.0)
+    batch = pa.RecordBatch.from_pydict({"key": ["M"], "vec": [x]})
+    tracemalloc.start()
+    try:
+        rows = sum(part.num_rows for part in moments._partial_moments([batch], 700, 32))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 22 and peak < 4 * 700 * x.nbytes
+
+
+def test_blocks_of_many_tasks_are_added_in_levels(spark):
+    rows = spark.range(0, 90, 1, 45).select(F.lit("M").alias("key"), F.array(F.col("id").cast("double"), F.lit(1.0)).alias("vec"))
+    found = moments.cross_moments(rows, "key", "vec", 2)
+    assert found._jdf.queryExecution().sparkPlan().toString().count("FlatMapGroupsInPandas") == 2
+    assert sorted((r.i, r.s, r.n) for r in found.collect()) == [(1, [238965.0, 4005.0], [90, 90]), (2, [4005.0, 90.0], [90, 90])]

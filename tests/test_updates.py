@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from tessera.operators.moments import BATCH_ROWS, ROWS_AT_ONCE
 from tessera.plans import gaps, pca, updates
 from tessera.plans import series as S
 
@@ -46,6 +47,13 @@ def test_updated_statistics_equal_those_of_all_series(spark, scratch):
     assert sorted(updates.add_series(store, new).table("statistics").collect()) == before  # applied twice
 
 
+def test_updates_send_workers_few_series_at_once(spark, scratch, monkeypatch):
+    sizes, added = [], updates._added
+    monkeypatch.setattr(updates, "_added", lambda *sums: sizes.append(int(spark.conf.get(BATCH_ROWS))) or added(*sums))
+    updates.add_series(updates.open_store(spark, scratch), made_up_series(spark, [2000], "a", ("TMAX",)))
+    assert sizes == [ROWS_AT_ONCE]
+
+
 def test_delivered_series_are_checked_against_stored_bounds(spark):
     stats = spark.createDataFrame([("TMAX", 0.0, 10.0)], "measurement string, low1000 double, high1000 double")
     values = [None, None, 0.0, -1.0, 11.0, 12.0, None, 10.0]

@@ -92,9 +92,11 @@ def gbt(depth: int, step: float, seed: int = SEED) -> GBTClassifier:
 
 
 def forest(depth: int, seed: int = SEED) -> RandomForestClassifier:
+    """Each example's tree nodes stay cached while training: otherwise every pass sends all
+    trees grown so far to every task and walks each example down from the root."""
     return RandomForestClassifier(
         featuresCol="vec", labelCol="label", numTrees=FOREST_TREES, maxDepth=depth, impurity="gini",
-        featureSubsetStrategy="auto", maxBins=32, seed=seed,
+        featureSubsetStrategy="auto", maxBins=32, seed=seed, cacheNodeIds=True,
     )
 
 

@@ -37,6 +37,13 @@ def test_forest_roundtrip(spark, scratch):
     assert a == b
 
 
+def test_forest_keeps_the_nodes_of_examples_and_its_trees(spark):
+    data = as_vectors(_planted(spark))
+    estimator = forest(8)
+    assert estimator.getCacheNodeIds()
+    assert estimator.fit(data).toDebugString.split("\n")[1:] == estimator.copy().setCacheNodeIds(False).fit(data).toDebugString.split("\n")[1:]
+
+
 def test_statistics_rerun_replaces_only_its_measurements(spark, scratch):
     cols = "measurement string, n long, mean double"
     path = os.path.join(scratch, "stats")

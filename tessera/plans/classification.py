@@ -109,7 +109,8 @@ def errors(scored: DataFrame) -> DataFrame:
 
 def _fit_grid(examples: DataFrame, step: float, seed: int, parallelism: int) -> list[tuple]:
     """(model, depth, split, n, error, seconds of training) of boosted trees and forests at each
-    depth; up to ``parallelism`` models train at once over the same cached examples."""
+    depth; up to ``parallelism`` models train at once over the same cached examples, the
+    deepest first, so that the longest fit doesn't start when the others have ended."""
     data = as_vectors(examples).persist()
     try:
         train = data.filter(F.col("split") == "train")
@@ -123,7 +124,8 @@ def _fit_grid(examples: DataFrame, step: float, seed: int, parallelism: int) ->
             return [(name, depth, r["split"], int(r["n"]), float(r["error"]), seconds) for r in errors(model.transform(data)).collect()]
 
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            return [row for result in pool.map(run, grid) for row in result]
+            fits = {item[:2]: pool.submit(run, item) for item in sorted(grid, key=lambda item: -item[1])}
+            return [row for item in grid for row in fits[item[:2]].result()]
     finally:
         data.unpersist()
 

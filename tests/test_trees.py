@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import functions as F
 
+from tessera.plans import classification
 from tessera.plans.classification import as_vectors, errors, forest, gbt, with_split
 from tessera.plans.pca import read_statistics, write_statistics
 
@@ -44,6 +45,26 @@ def test_forest_keeps_the_nodes_of_examples_and_its_trees(spark):
     assert estimator.fit(data).toDebugString.split("\n")[1:] == estimator.copy().setCacheNodeIds(False).fit(data).toDebugString.split("\n")[1:]
 
 
+def test_sweep_trains_the_deepest_models_first(spark, monkeypatch):
+    started = []
+
+    class Noted:
+        def __init__(self, estimator):
+            self.estimator = estimator
+
+        def fit(self, data):
+            started.append(self.estimator.getMaxDepth())
+            return self.estimator.fit(data)
+
+    monkeypatch.setattr(classification, "GBT_DEPTHS", (1, 3))
+    monkeypatch.setattr(classification, "FOREST_DEPTHS", (2, 4))
+    monkeypatch.setattr(classification, "gbt", lambda *args: Noted(gbt(*args)))
+    monkeypatch.setattr(classification, "forest", lambda *args: Noted(forest(*args)))
+    rows = classification.sweep(spark, _planted(spark), 0.4, parallelism=1).collect()
+    assert started == [4, 3, 2, 1]
+    assert list(dict.fromkeys((r.model, r.depth) for r in rows)) == [("gbt", 1), ("gbt", 3), ("forest", 2), ("forest", 4)]
+
+
 def test_statistics_rerun_replaces_only_its_measurements(spark, scratch):
     cols = "measurement string, n long, mean double"
     path = os.path.join(scratch, "stats")
